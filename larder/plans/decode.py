@@ -211,3 +211,68 @@ def courier_records_typed(records: DataFrame) -> DataFrame:
     d = decode("body", COURIER)
     return (records.select("fetched_at", "body", d.alias("d")).where(decoded_ok(F.col("d")))
             .select("fetched_at", "body", F.col("d._id").alias("courier_key"), F.col("d.name").alias("courier_name")))
+
+
+# --- reference SQL (DuckDB over the raw tables registered as views) -------------------
+
+# Current version of each order (valid JSON), kept when its status is final.
+FINAL_ORDERS_SQL = """
+WITH ranked AS (
+    SELECT object_id, doc,
+           row_number() OVER (PARTITION BY object_id ORDER BY update_ts DESC, ingested_at DESC, doc DESC) AS rn
+    FROM order_docs WHERE json_valid(doc)
+)
+SELECT object_id AS order_key,
+       json_extract_string(doc, '$.final_status') AS final_status,
+       CAST(replace(replace(json_extract_string(doc, '$.date."$date"'), 'T', ' '), 'Z', '') AS TIMESTAMP) AS order_ts,
+       json_extract_string(doc, '$.restaurant.id."$oid"') AS restaurant_key,
+       json_extract_string(doc, '$.user.id."$oid"') AS user_key,
+       CAST(round(TRY_CAST(json_extract_string(doc, '$.cost') AS DECIMAL(38,18)), 2) AS DECIMAL(14,2)) AS cost
+FROM ranked
+WHERE rn = 1 AND json_extract_string(doc, '$.final_status') IN ('CLOSED', 'CANCELLED')
+"""
+
+# One row per payment line of every valid bonus transaction.
+PAYMENT_LINES_SQL = """
+WITH ev AS (
+    SELECT id, CAST(event_value AS JSON) AS v FROM outbox
+    WHERE event_type = 'bonus_transaction' AND json_valid(event_value) AND json_type(event_value) = 'OBJECT'
+), lines AS (
+    SELECT id, v, unnest(range(CAST(coalesce(json_array_length(v, '$.product_payments'), 0) AS BIGINT))) AS pos FROM ev
+)
+SELECT id AS event_id, CAST(pos AS INTEGER) AS position,
+       json_extract_string(v, '$.order_id') AS order_key,
+       TRY_CAST(json_extract_string(v, '$.user_id') AS BIGINT) AS user_id,
+       TRY_CAST(json_extract_string(v, '$.order_date') AS TIMESTAMP) AS order_date,
+       json_extract_string(v, '$.product_payments[' || pos || '].product_id') AS product_key,
+       json_extract_string(v, '$.product_payments[' || pos || '].product_name') AS product_name,
+       CAST(round(TRY_CAST(json_extract_string(v, '$.product_payments[' || pos || '].price') AS DECIMAL(38,18)), 2)
+            AS DECIMAL(14,2)) AS price,
+       TRY_CAST(json_extract_string(v, '$.product_payments[' || pos || '].quantity') AS INTEGER) AS count,
+       CAST(round(TRY_CAST(json_extract_string(v, '$.product_payments[' || pos || '].product_cost') AS DECIMAL(38,18)), 2)
+            AS DECIMAL(14,2)) AS total_sum,
+       CAST(round(TRY_CAST(json_extract_string(v, '$.product_payments[' || pos || '].bonus_payment') AS DECIMAL(38,18)), 2)
+            AS DECIMAL(14,2)) AS bonus_payment,
+       CAST(round(TRY_CAST(json_extract_string(v, '$.product_payments[' || pos || '].bonus_grant') AS DECIMAL(38,18)), 2)
+            AS DECIMAL(14,2)) AS bonus_grant
+FROM lines
+"""
+
+# One row per menu element of every restaurant version (valid JSON).
+MENU_ITEMS_SQL = """
+WITH versions AS (
+    SELECT object_id, update_ts, doc,
+           row_number() OVER (PARTITION BY object_id, update_ts ORDER BY ingested_at DESC, doc DESC) AS rn
+    FROM restaurant_docs WHERE json_valid(doc)
+), items AS (
+    SELECT object_id, update_ts, doc, unnest(range(CAST(coalesce(json_array_length(doc, '$.menu'), 0) AS BIGINT))) AS pos
+    FROM versions WHERE rn = 1
+)
+SELECT object_id AS restaurant_key, update_ts, CAST(pos AS INTEGER) AS position,
+       json_extract_string(doc, '$.menu[' || pos || ']._id."$oid"') AS product_key,
+       json_extract_string(doc, '$.menu[' || pos || '].name') AS product_name,
+       CAST(round(TRY_CAST(json_extract_string(doc, '$.menu[' || pos || '].price') AS DECIMAL(38,18)), 2)
+            AS DECIMAL(14,2)) AS price,
+       json_extract_string(doc, '$.menu[' || pos || '].category') AS category
+FROM items
+"""

@@ -53,7 +53,8 @@ def sales_from_events(accepted: DataFrame, lines: DataFrame) -> DataFrame:
     """Sales rows of accepted events: per (order, product) the line of the latest event, last position winning."""
     acc_lines = lines.join(accepted.select("event_id"), "event_id", "left_semi")
     return latest_per_key(acc_lines.select("order_key", "product_key", "event_id", "position", *SALES_COLUMNS[2:]),
-                          ["order_key", "product_key"], ["event_id", "position"]).select(*SALES_COLUMNS, "event_id")
+                          ["order_key", "product_key"], ["event_id", "position"]).select(
+        *SALES_COLUMNS, "event_id", "position")
 
 
 def build_fact_product_sales(outbox: DataFrame, orders: DataFrame, products: DataFrame,

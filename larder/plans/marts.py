@@ -232,3 +232,166 @@ def courier_ledger_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries, couriers, _ = _delivery_inputs(spark, data_dir)
     facts = build_fact_deliveries_corrected(deliveries, couriers)
     return build_ledger_backfill(facts, couriers).select(*LEDGER_COLUMNS)
+
+
+# --- reference SQL (DuckDB over the raw tables registered as views) -------------------
+
+_STAGED_DELIVERIES_SQL = """
+    staged AS (
+        SELECT order_id, body FROM (
+            SELECT json_extract_string(body, '$.order_id') AS order_id, body,
+                   row_number() OVER (PARTITION BY json_extract_string(body, '$.order_id')
+                                      ORDER BY fetched_at DESC, body DESC) AS rn
+            FROM delivery_records
+            WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_extract_string(body, '$.order_id') IS NOT NULL
+        ) WHERE rn = 1
+    ), typed AS (
+        SELECT order_id, json_extract_string(body, '$.delivery_id') AS delivery_id,
+               json_extract_string(body, '$.courier_id') AS courier_key,
+               TRY_CAST(json_extract_string(body, '$.rate') AS DECIMAL(20,10)) AS rate_exact,
+               TRY_CAST(json_extract_string(body, '$.rate') AS DOUBLE) AS rate,
+               CAST(round(TRY_CAST(json_extract_string(body, '$.sum') AS DECIMAL(38,18)), 6) AS DECIMAL(14,6)) AS order_sum,
+               CAST(round(TRY_CAST(json_extract_string(body, '$.tip_sum') AS DECIMAL(38,18)), 6) AS DECIMAL(14,6)) AS tip_sum,
+               json_extract_string(body, '$.delivery_ts') AS delivery_ts_text
+        FROM staged
+    ), paid AS (
+        SELECT *,
+               CASE WHEN rate_exact < 4 AND order_sum * 0.05 > 100 THEN order_sum * 0.05
+                    WHEN rate_exact < 4 AND order_sum * 0.05 < 100 THEN 100
+                    WHEN rate_exact < 4.5 AND order_sum * 0.07 > 150 THEN order_sum * 0.07
+                    WHEN rate_exact < 4.5 AND order_sum * 0.07 < 150 THEN 150
+                    WHEN rate_exact < 4.9 AND order_sum * 0.08 > 175 THEN order_sum * 0.08
+                    WHEN rate_exact < 4.9 AND order_sum * 0.08 < 175 THEN 175
+                    WHEN rate_exact >= 4.9 AND order_sum * 0.10 > 200 THEN order_sum * 0.10
+                    ELSE 200 END AS pay_ref,
+               CASE WHEN rate_exact < 4 THEN greatest(coalesce(order_sum * 0.05, 100), 100)
+                    WHEN rate_exact < 4.5 THEN greatest(coalesce(order_sum * 0.07, 150), 150)
+                    WHEN rate_exact < 4.9 THEN greatest(coalesce(order_sum * 0.08, 175), 175)
+                    ELSE greatest(coalesce(order_sum * 0.10, 200), 200) END AS pay_fix
+        FROM typed
+    )"""
+
+# Courier pay of every staged delivery under both tier rules.
+COURIER_DELIVERY_PAY_SQL = "WITH" + _STAGED_DELIVERIES_SQL + """
+SELECT order_id, delivery_id, rate, order_sum,
+       CAST(round(pay_ref, 2) AS DECIMAL(14,2)) AS pay_reference,
+       CAST(round(pay_fix, 2) AS DECIMAL(14,2)) AS pay_corrected
+FROM paid
+"""
+
+# Corrected ledger for June 2025 (the month before 2025-07-01).
+COURIER_LEDGER_CORRECTED_SQL = "WITH" + _STAGED_DELIVERIES_SQL + """, couriers AS (
+        SELECT courier_key, courier_name FROM (
+            SELECT json_extract_string(body, '$._id') AS courier_key, json_extract_string(body, '$.name') AS courier_name,
+                   row_number() OVER (PARTITION BY json_extract_string(body, '$._id') ORDER BY fetched_at, body) AS rn
+            FROM courier_records
+            WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_extract_string(body, '$._id') IS NOT NULL
+              AND json_extract_string(body, '$.name') IS NOT NULL
+        ) WHERE rn = 1
+    ), facts AS (
+        SELECT p.*, CAST(p.delivery_ts_text AS TIMESTAMP) AS delivery_ts
+        FROM paid p
+        WHERE regexp_matches(p.delivery_ts_text, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?$')
+          AND p.rate_exact IS NOT NULL AND p.order_sum IS NOT NULL
+    )
+SELECT f.courier_key, c.courier_name, 2025 AS settlement_year, 6 AS settlement_month,
+       CAST(count(*) AS INTEGER) AS orders_count,
+       CAST(round(sum(order_sum), 2) AS DECIMAL(14,2)) AS orders_total_sum,
+       CAST(round(avg(rate_exact), 2) AS DECIMAL(14,2)) AS rate_avg,
+       CAST(round(sum(order_sum) * 0.25, 2) AS DECIMAL(14,2)) AS order_processing_fee,
+       CAST(round(sum(pay_fix), 2) AS DECIMAL(14,2)) AS courier_order_sum,
+       CAST(round(coalesce(sum(tip_sum), 0), 2) AS DECIMAL(14,2)) AS courier_tips_sum,
+       CAST(round(sum(pay_fix) + coalesce(sum(tip_sum), 0) * 0.95, 2) AS DECIMAL(14,2)) AS courier_reward_sum
+FROM facts f JOIN couriers c USING (courier_key)
+WHERE f.delivery_ts >= TIMESTAMP '2025-06-01 00:00:00' AND f.delivery_ts < TIMESTAMP '2025-07-01 00:00:00'
+GROUP BY f.courier_key, c.courier_name
+"""
+
+# Daily settlement per restaurant over CLOSED orders, from the raw exports.
+RESTAURANT_SETTLEMENT_SQL = """
+WITH latest_orders AS (
+    SELECT object_id, doc FROM (
+        SELECT object_id, doc, row_number() OVER (PARTITION BY object_id
+                                                  ORDER BY update_ts DESC, ingested_at DESC, doc DESC) AS rn
+        FROM order_docs WHERE json_valid(doc)) WHERE rn = 1
+), final_orders AS (
+    SELECT object_id AS order_key, json_extract_string(doc, '$.final_status') AS status,
+           json_extract_string(doc, '$.restaurant.id."$oid"') AS restaurant_key,
+           json_extract_string(doc, '$.user.id."$oid"') AS user_key,
+           CAST(replace(replace(json_extract_string(doc, '$.date."$date"'), 'T', ' '), 'Z', '') AS TIMESTAMP) AS order_ts
+    FROM latest_orders WHERE json_extract_string(doc, '$.final_status') IN ('CLOSED', 'CANCELLED')
+), latest_users AS (
+    SELECT object_id, update_ts, doc FROM (
+        SELECT object_id, update_ts, doc, row_number() OVER (PARTITION BY object_id
+                                                             ORDER BY update_ts DESC, ingested_at DESC, doc DESC) AS rn
+        FROM user_docs WHERE json_valid(doc)) WHERE rn = 1
+), login_holders AS (
+    SELECT object_id AS user_id, json_extract_string(doc, '$.name') AS user_name,
+           row_number() OVER (PARTITION BY json_extract_string(doc, '$.login')
+                              ORDER BY update_ts DESC, object_id DESC) AS rn
+    FROM latest_users
+    WHERE json_extract_string(doc, '$.login') IS NOT NULL AND json_extract_string(doc, '$.name') IS NOT NULL
+), dim_users AS (
+    SELECT DISTINCT user_id FROM login_holders WHERE rn = 1
+), restaurant_versions AS (
+    SELECT object_id, update_ts, doc FROM (
+        SELECT object_id, update_ts, doc, row_number() OVER (PARTITION BY object_id, update_ts
+                                                             ORDER BY ingested_at DESC, doc DESC) AS rn
+        FROM restaurant_docs WHERE json_valid(doc)) WHERE rn = 1
+), dim_restaurants AS (
+    SELECT restaurant_key, restaurant_name FROM (
+        SELECT object_id AS restaurant_key, json_extract_string(doc, '$.name') AS restaurant_name,
+               row_number() OVER (PARTITION BY object_id ORDER BY update_ts) AS rn
+        FROM restaurant_versions) WHERE rn = 1
+), menu AS (
+    SELECT json_extract_string(doc, '$.menu[' || pos || ']._id."$oid"') AS product_key,
+           CAST(round(TRY_CAST(json_extract_string(doc, '$.menu[' || pos || '].price') AS DECIMAL(38,18)), 2)
+                AS DECIMAL(14,2)) AS price
+    FROM (SELECT doc, unnest(range(CAST(coalesce(json_array_length(doc, '$.menu'), 0) AS BIGINT))) AS pos FROM restaurant_versions)
+), dim_products AS (
+    SELECT DISTINCT product_key FROM menu
+    WHERE product_key IS NOT NULL AND price IS NOT NULL AND price >= 0 AND price <= 999000000.99
+), dim_orders AS (
+    SELECT o.* FROM final_orders o
+    WHERE o.user_key IN (SELECT user_id FROM dim_users)
+      AND o.restaurant_key IN (SELECT restaurant_key FROM dim_restaurants)
+), events AS (
+    SELECT id AS event_id, CAST(event_value AS JSON) AS v FROM outbox
+    WHERE event_type = 'bonus_transaction' AND json_valid(event_value) AND json_type(event_value) = 'OBJECT'
+), lines AS (
+    SELECT event_id, json_extract_string(v, '$.order_id') AS order_key, pos AS position,
+           json_extract_string(v, '$.product_payments[' || pos || '].product_id') AS product_key,
+           CAST(round(TRY_CAST(json_extract_string(v, '$.product_payments[' || pos || '].product_cost')
+                               AS DECIMAL(38,18)), 2) AS DECIMAL(14,2)) AS total_sum,
+           CAST(round(TRY_CAST(json_extract_string(v, '$.product_payments[' || pos || '].bonus_payment')
+                               AS DECIMAL(38,18)), 2) AS DECIMAL(14,2)) AS bonus_payment,
+           CAST(round(TRY_CAST(json_extract_string(v, '$.product_payments[' || pos || '].bonus_grant')
+                               AS DECIMAL(38,18)), 2) AS DECIMAL(14,2)) AS bonus_grant
+    FROM (SELECT event_id, v, unnest(range(CAST(coalesce(json_array_length(v, '$.product_payments'), 0) AS BIGINT))) AS pos
+          FROM events)
+), resolved_events AS (
+    SELECT e.event_id FROM events e
+    WHERE json_extract_string(e.v, '$.order_id') IN (SELECT order_key FROM dim_orders)
+      AND NOT EXISTS (SELECT 1 FROM lines l WHERE l.event_id = e.event_id
+                      AND (l.product_key IS NULL OR l.product_key NOT IN (SELECT product_key FROM dim_products)))
+), sales AS (
+    SELECT order_key, product_key, total_sum, bonus_payment, bonus_grant FROM (
+        SELECT l.*, row_number() OVER (PARTITION BY order_key, product_key
+                                       ORDER BY event_id DESC, position DESC) AS rn
+        FROM lines l WHERE l.event_id IN (SELECT event_id FROM resolved_events)) WHERE rn = 1
+), per_order AS (
+    SELECT s.order_key, o.restaurant_key, CAST(o.order_ts AS DATE) AS settlement_date,
+           sum(s.total_sum) AS total, sum(s.bonus_payment) AS paid, sum(s.bonus_grant) AS granted
+    FROM sales s JOIN dim_orders o USING (order_key)
+    WHERE o.status = 'CLOSED' AND CAST(o.order_ts AS DATE) > DATE '2022-01-01'
+    GROUP BY s.order_key, o.restaurant_key, CAST(o.order_ts AS DATE)
+)
+SELECT p.restaurant_key, r.restaurant_name, p.settlement_date, CAST(count(*) AS INTEGER) AS orders_count,
+       CAST(round(sum(total), 2) AS DECIMAL(14,2)) AS orders_total_sum,
+       CAST(round(sum(paid), 2) AS DECIMAL(14,2)) AS orders_bonus_payment_sum,
+       CAST(round(sum(granted), 2) AS DECIMAL(14,2)) AS orders_bonus_granted_sum,
+       CAST(round(sum(total) * 0.25, 2) AS DECIMAL(14,2)) AS order_processing_fee,
+       CAST(round(sum(total) - sum(total) * 0.25 - sum(paid), 2) AS DECIMAL(14,2)) AS restaurant_reward_sum
+FROM per_order p JOIN dim_restaurants r USING (restaurant_key)
+GROUP BY p.restaurant_key, r.restaurant_name, p.settlement_date
+"""

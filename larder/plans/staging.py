@@ -243,3 +243,55 @@ def next_order_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def catch_up_document_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of a 10,000-version copy of the order collection from the initial cursor to the end."""
     return catch_up_runs(read_table(spark, data_dir, "order_docs"))
+
+
+# --- reference SQL (DuckDB over the raw tables registered as views) -------------------
+
+# The rank table copied as it is, one row per id.
+BONUS_RANKS_SQL = """
+SELECT DISTINCT id, name, bonus_percent, min_payment_threshold FROM ranks
+"""
+
+# The bonus user table copied as it is, one row per id.
+BONUS_USERS_SQL = """
+SELECT DISTINCT id, order_user_id FROM bonus_users
+"""
+
+# Outbox events strictly inside the 8 days before 2025-07-01.
+OUTBOX_IN_HORIZON_SQL = """
+SELECT id, event_ts, event_type, event_value FROM outbox
+WHERE event_ts > TIMESTAMP '2025-07-01 00:00:00' - INTERVAL 8 DAY
+"""
+
+# Latest version per document of each collection, with first arrival and counts.
+LATEST_DOCUMENT_VERSIONS_SQL = """
+WITH all_docs AS (
+    SELECT 'restaurants' AS collection, object_id, update_ts, ingested_at, doc FROM restaurant_docs
+    UNION ALL SELECT 'users', object_id, update_ts, ingested_at, doc FROM user_docs
+    UNION ALL SELECT 'orders', object_id, update_ts, ingested_at, doc FROM order_docs
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY collection, object_id
+                                 ORDER BY update_ts DESC, ingested_at DESC, doc DESC) AS rn
+    FROM all_docs
+), stats AS (
+    SELECT collection, object_id, min(ingested_at) AS first_ingested_at,
+           count(DISTINCT update_ts) AS versions, count(*) AS row_count
+    FROM all_docs GROUP BY collection, object_id
+)
+SELECT r.collection, r.object_id, r.update_ts, r.doc, s.first_ingested_at,
+       CAST(s.versions AS BIGINT) AS versions, CAST(s.row_count AS BIGINT) AS row_count
+FROM ranked r JOIN stats s USING (collection, object_id)
+WHERE r.rn = 1
+"""
+
+# The first 10,000 order versions after the initial cursor, in cursor order.
+NEXT_ORDER_BATCH_SQL = """
+WITH ranked AS (
+    SELECT object_id, update_ts, doc,
+           row_number() OVER (PARTITION BY object_id, update_ts ORDER BY ingested_at DESC, doc DESC) AS rn
+    FROM order_docs
+    WHERE (update_ts, object_id) > (TIMESTAMP '2022-01-01 00:00:00', '')
+)
+SELECT object_id, update_ts, doc FROM ranked WHERE rn = 1
+ORDER BY update_ts, object_id LIMIT 10000
+"""
