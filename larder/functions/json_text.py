@@ -18,7 +18,7 @@ from larder.schemas import CORRUPT
 
 # {"$oid": "<hex>"} -> "<hex>". A JSON string cannot contain an unescaped
 # quote, so the pattern never matches inside string values.
-_OID = r'\{\s*"\$oid"\s*:\s*("(?:[^"\\]|\\.)*")\s*\}'
+_OID = r'\{\s*"\$oid"\s*:\s*("[^"\\]*(?:\\.[^"\\]*)*")\s*\}'
 # {"$date": "2024-06-01T05:54:41.820Z"} -> "2024-06-01 05:54:41"
 _DATE = r'\{\s*"\$date"\s*:\s*"(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})[^"]*"\s*\}'
 

@@ -25,14 +25,21 @@ def _open_end():
 
 # --- users -------------------------------------------------------------------
 
-def build_dim_users(user_docs: DataFrame) -> DataFrame:
+def _with_ids(rows: DataFrame, order: list[str], columns: list[str], with_ids: bool) -> DataFrame:
+    """Add surrogate ids in ``order`` when asked; analytics paths join on natural keys and skip them."""
+    if with_ids:
+        return assign_surrogate_keys(rows, order).select("id", *columns)
+    return rows.select(*columns)
+
+
+def build_dim_users(user_docs: DataFrame, with_ids: bool = True) -> DataFrame:
     """One row per exact login: the latest staged user holding it (update_ts, then object_id)."""
     users = staged_users(user_docs)
     loadable = users.where(F.col("user_login").isNotNull() & F.col("user_name").isNotNull())
     per_login = latest_per_key(loadable, ["user_login"], ["update_ts", "user_id"],
                                extra={"first_ingested_at": F.min("first_ingested_at")})
-    return assign_surrogate_keys(per_login, ["first_ingested_at", "user_login"]).select(
-        "id", "user_id", "user_name", "user_login")
+    return _with_ids(per_login, ["first_ingested_at", "user_login"], ["user_id", "user_name", "user_login"],
+                     with_ids)
 
 
 def rejected_users(user_docs: DataFrame) -> DataFrame:
@@ -47,7 +54,7 @@ def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- restaurants -------------------------------------------------------------
 
-def build_dim_restaurants(restaurant_docs: DataFrame) -> DataFrame:
+def build_dim_restaurants(restaurant_docs: DataFrame, with_ids: bool = True) -> DataFrame:
     """Reference restaurant dimension: the first version opens the row, the second only closes it.
 
     Per restaurant the first version (smallest update_ts) gives name and
@@ -66,11 +73,11 @@ def build_dim_restaurants(restaurant_docs: DataFrame) -> DataFrame:
         F.col("restaurant_key").alias("restaurant_id"), "restaurant_name",
         to_second("first_ts").alias("active_from"),
         F.coalesce(to_second("second_ts"), _open_end()).alias("active_to"), "first_ts")
-    return assign_surrogate_keys(rows, ["first_ts", "restaurant_id"]).select(
-        "id", "restaurant_id", "restaurant_name", "active_from", "active_to")
+    return _with_ids(rows, ["first_ts", "restaurant_id"],
+                     ["restaurant_id", "restaurant_name", "active_from", "active_to"], with_ids)
 
 
-def build_dim_restaurants_history(restaurant_docs: DataFrame) -> DataFrame:
+def build_dim_restaurants_history(restaurant_docs: DataFrame, with_ids: bool = True) -> DataFrame:
     """Full type-2 restaurant dimension: one row per version second, valid until the next version."""
     v = restaurant_versions(restaurant_docs).select(
         "restaurant_key", to_second("update_ts").alias("active_from"), "update_ts", "ingested_at", "name")
@@ -78,8 +85,8 @@ def build_dim_restaurants_history(restaurant_docs: DataFrame) -> DataFrame:
     nxt = F.lead("active_from").over(Window.partitionBy("restaurant_key").orderBy("active_from"))
     rows = per_second.select(F.col("restaurant_key").alias("restaurant_id"), F.col("name").alias("restaurant_name"),
                              "active_from", F.coalesce(nxt, _open_end()).alias("active_to"))
-    return assign_surrogate_keys(rows, ["active_from", "restaurant_id"]).select(
-        "id", "restaurant_id", "restaurant_name", "active_from", "active_to")
+    return _with_ids(rows, ["active_from", "restaurant_id"],
+                     ["restaurant_id", "restaurant_name", "active_from", "active_to"], with_ids)
 
 
 def current_versions(history: DataFrame) -> DataFrame:
@@ -100,27 +107,28 @@ def dim_restaurants_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_restaurant_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of every restaurant in the type-2 dimension."""
-    cur = current_versions(build_dim_restaurants_history(read_table(spark, data_dir, "restaurant_docs")))
+    cur = current_versions(build_dim_restaurants_history(read_table(spark, data_dir, "restaurant_docs"),
+                                                         with_ids=False))
     return cur.select(F.col("restaurant_id").alias("restaurant_key"), "restaurant_name", "active_from", "active_to")
 
 
 # --- time ----------------------------------------------------------------------
 
-def build_dim_timestamps(final: DataFrame) -> DataFrame:
+def build_dim_timestamps(final: DataFrame, with_ids: bool = True) -> DataFrame:
     """Reference time dimension: one calendar row per final order (not merged per second)."""
     rows = final.select("order_key", "first_ingested_at", to_second("order_ts").alias("ts"))
     rows = rows.select("order_key", "first_ingested_at", "ts", *calendar_parts("ts"))
-    return assign_surrogate_keys(rows, ["first_ingested_at", "order_key"]).select(
-        "id", "order_key", "ts", "year", "month", "day", "time", "date")
+    return _with_ids(rows, ["first_ingested_at", "order_key"],
+                     ["order_key", "ts", "year", "month", "day", "time", "date"], with_ids)
 
 
-def build_dim_timestamps_with_deliveries(final: DataFrame, deliveries: DataFrame) -> DataFrame:
+def build_dim_timestamps_with_deliveries(final: DataFrame, deliveries: DataFrame, with_ids: bool = True) -> DataFrame:
     """Deduplicated time dimension: every second of a final order or a staged delivery."""
     seconds = (final.select(to_second("order_ts").alias("ts"))
                .unionByName(deliveries.select(to_second("delivery_ts_full").alias("ts")))
                .where(F.col("ts").isNotNull()).distinct())
-    return assign_surrogate_keys(seconds.select("ts", *calendar_parts("ts")), ["ts"]).select(
-        "id", "ts", "year", "month", "day", "time", "date")
+    return _with_ids(seconds.select("ts", *calendar_parts("ts")), ["ts"],
+                     ["ts", "year", "month", "day", "time", "date"], with_ids)
 
 
 def dim_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +150,7 @@ def price_ok():
     return p.isNotNull() & (p >= F.lit(0)) & (p <= F.lit(PRICE_MAX).cast("decimal(14,2)"))
 
 
-def build_dim_products(restaurant_docs: DataFrame) -> DataFrame:
+def build_dim_products(restaurant_docs: DataFrame, with_ids: bool = True) -> DataFrame:
     """Products at their first appearance on any menu, never updated.
 
     Versions apply in update_ts order; a tie goes to the smaller restaurant
@@ -154,8 +162,9 @@ def build_dim_products(restaurant_docs: DataFrame) -> DataFrame:
                                        "price"), ["product_key"], ["update_ts", "restaurant_key", "position"])
     rows = first.select("restaurant_key", "product_key", "product_name", F.col("price").alias("product_price"),
                         to_second("update_ts").alias("active_from"), _open_end().alias("active_to"), "update_ts")
-    return assign_surrogate_keys(rows, ["update_ts", "product_key"]).select(
-        "id", "restaurant_key", "product_key", "product_name", "product_price", "active_from", "active_to")
+    return _with_ids(rows, ["update_ts", "product_key"],
+                     ["restaurant_key", "product_key", "product_name", "product_price", "active_from", "active_to"],
+                     with_ids)
 
 
 def rejected_menu_items(restaurant_docs: DataFrame) -> DataFrame:
@@ -170,12 +179,12 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- couriers ------------------------------------------------------------------
 
-def build_dim_couriers(courier_records: DataFrame) -> DataFrame:
+def build_dim_couriers(courier_records: DataFrame, with_ids: bool = True) -> DataFrame:
     """Couriers by exact _id with the name of the earliest-fetched named record (later renames ignored)."""
     recs = courier_records_typed(courier_records).where(
         F.col("courier_key").isNotNull() & F.col("courier_name").isNotNull())
     first = first_per_key(recs, ["courier_key"], ["fetched_at", "body"])
-    return assign_surrogate_keys(first, ["fetched_at", "courier_key"]).select("id", "courier_key", "courier_name")
+    return _with_ids(first, ["fetched_at", "courier_key"], ["courier_key", "courier_name"], with_ids)
 
 
 def dim_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,28 +194,35 @@ def dim_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- orders --------------------------------------------------------------------
 
+def reduce_dimension(dim: DataFrame, key: str, alias: str, sid: str) -> DataFrame:
+    """One row per natural key: the smallest surrogate id, or just a presence marker without ids."""
+    agg = F.min("id") if "id" in dim.columns else F.lit(True)
+    return dim.groupBy(F.col(key).alias(alias)).agg(agg.alias(sid))
+
+
 def resolve_orders(final: DataFrame, users: DataFrame, restaurants: DataFrame, times: DataFrame) -> DataFrame:
-    """Final orders with their user, restaurant and time surrogates and a ``resolved`` flag.
+    """Final orders with their user, restaurant and time lookups and a ``resolved`` flag.
 
-    Each dimension is reduced to one id per natural key (smallest id wins)
-    before the join, so no order is multiplied.
+    Each dimension is reduced to one row per natural key (the smallest id wins
+    when ids exist) before the join, so no order is multiplied.
     """
-    u = users.groupBy(F.col("user_id").alias("user_key")).agg(F.min("id").alias("user_sid"))
-    r = restaurants.groupBy(F.col("restaurant_id").alias("restaurant_key")).agg(F.min("id").alias("restaurant_sid"))
-    t = times.groupBy("order_key").agg(F.min("id").alias("timestamp_sid"))
+    u = reduce_dimension(users, "user_id", "user_key", "user_sid")
+    r = reduce_dimension(restaurants, "restaurant_id", "restaurant_key", "restaurant_sid")
+    t = reduce_dimension(times, "order_key", "order_key", "timestamp_sid")
     o = (final.select("order_key", "final_status", "order_ts", "user_key", "restaurant_key", "first_ingested_at")
          .join(u, "user_key", "left").join(r, "restaurant_key", "left").join(t, "order_key", "left"))
     return o.withColumn("resolved", F.col("user_sid").isNotNull() & F.col("restaurant_sid").isNotNull()
                         & F.col("timestamp_sid").isNotNull())
 
 
-def _order_rows(accepted: DataFrame) -> DataFrame:
+def _order_rows(accepted: DataFrame, with_ids: bool) -> DataFrame:
     rows = accepted.select("order_key", F.col("final_status").alias("order_status"), "user_key", "restaurant_key",
                            "user_sid", "restaurant_sid", "timestamp_sid", "order_ts", "first_ingested_at")
-    return assign_surrogate_keys(rows, ["first_ingested_at", "order_key"])
+    return assign_surrogate_keys(rows, ["first_ingested_at", "order_key"]) if with_ids else rows
 
 
-def build_dim_orders(resolved: DataFrame, hold_unresolved: bool = True) -> tuple[DataFrame, DataFrame]:
+def build_dim_orders(resolved: DataFrame, hold_unresolved: bool = True,
+                     with_ids: bool = True) -> tuple[DataFrame, DataFrame]:
     """Order dimension and its held orders.
 
     ``hold_unresolved=False`` follows the original loader: orders load in
@@ -217,17 +233,17 @@ def build_dim_orders(resolved: DataFrame, hold_unresolved: bool = True) -> tuple
         accepted, held = resolved.where("resolved"), resolved.where("NOT resolved")
     else:
         accepted, held = gate_until_first_miss(resolved, ["first_ingested_at", "order_key"], "resolved")
-    return _order_rows(accepted), held
+    return _order_rows(accepted, with_ids), held
 
 
 ORDER_COLUMNS = ["id", "order_key", "order_status", "user_key", "restaurant_key"]
 
 
-def _orders_inputs(spark: SparkSession, data_dir: str):
+def _orders_inputs(spark: SparkSession, data_dir: str, with_ids: bool = False):
     final = final_orders_of(read_table(spark, data_dir, "order_docs"))
-    users = build_dim_users(read_table(spark, data_dir, "user_docs"))
-    rests = build_dim_restaurants(read_table(spark, data_dir, "restaurant_docs"))
-    times = build_dim_timestamps(final)
+    users = build_dim_users(read_table(spark, data_dir, "user_docs"), with_ids)
+    rests = build_dim_restaurants(read_table(spark, data_dir, "restaurant_docs"), with_ids)
+    times = build_dim_timestamps(final, with_ids)
     return resolve_orders(final, users, rests, times)
 
 
@@ -245,7 +261,7 @@ def dim_orders_hold_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_waiting_for_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final orders the first-miss gate holds back, with whether each could resolve on its own."""
-    resolved = _orders_inputs(spark, data_dir)
+    resolved = _orders_inputs(spark, data_dir, with_ids=False)
     _, held = gate_until_first_miss(resolved, ["first_ingested_at", "order_key"], "resolved")
     blocking = resolved.where(~F.col("resolved")).select(
         F.min(F.struct("first_ingested_at", "order_key"))).scalar()

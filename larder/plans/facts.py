@@ -12,8 +12,8 @@ from larder.operators.dedup import latest_per_key
 from larder.operators.resolve import gate_until_first_miss
 from larder.plans.decode import bonus_transactions, payment_lines_of, staged_deliveries
 from larder.plans.decode import final_orders_of
-from larder.plans.dimensions import (build_dim_couriers, build_dim_orders, build_dim_products, build_dim_restaurants,
-                                     build_dim_timestamps, build_dim_users, resolve_orders)
+from larder.plans.dimensions import (reduce_dimension, build_dim_couriers, build_dim_orders, build_dim_products,
+                                     build_dim_restaurants, build_dim_timestamps, build_dim_users, resolve_orders)
 from larder.sources.tables import read_table
 
 SALES_COLUMNS = ["order_key", "product_key", "count", "price", "total_sum", "bonus_payment", "bonus_grant"]
@@ -73,33 +73,33 @@ def build_fact_product_sales(outbox: DataFrame, orders: DataFrame, products: Dat
     return sales_from_events(accepted, lines), pending
 
 
-def _sales_inputs(spark: SparkSession, data_dir: str, hold_unresolved: bool):
+def sales_inputs(spark: SparkSession, data_dir: str, hold_unresolved: bool, with_ids: bool = False):
     final = final_orders_of(read_table(spark, data_dir, "order_docs"))
-    users = build_dim_users(read_table(spark, data_dir, "user_docs"))
-    rests = build_dim_restaurants(read_table(spark, data_dir, "restaurant_docs"))
-    times = build_dim_timestamps(final)
-    orders, _ = build_dim_orders(resolve_orders(final, users, rests, times), hold_unresolved)
-    products = build_dim_products(read_table(spark, data_dir, "restaurant_docs"))
+    users = build_dim_users(read_table(spark, data_dir, "user_docs"), with_ids)
+    rests = build_dim_restaurants(read_table(spark, data_dir, "restaurant_docs"), with_ids)
+    times = build_dim_timestamps(final, with_ids)
+    orders, _ = build_dim_orders(resolve_orders(final, users, rests, times), hold_unresolved, with_ids)
+    products = build_dim_products(read_table(spark, data_dir, "restaurant_docs"), with_ids)
     return read_table(spark, data_dir, "outbox"), orders, products, users, rests, times
 
 
 def fact_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales fact loaded in event order up to the first unresolvable event."""
-    outbox, orders, products, *_ = _sales_inputs(spark, data_dir, hold_unresolved=False)
+    outbox, orders, products, *_ = sales_inputs(spark, data_dir, hold_unresolved=False)
     sales, _ = build_fact_product_sales(outbox, orders, products, hold_unresolved=False)
     return sales.select(*SALES_COLUMNS)
 
 
 def fact_product_sales_hold_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales fact from every resolvable event; unresolved events are held."""
-    outbox, orders, products, *_ = _sales_inputs(spark, data_dir, hold_unresolved=True)
+    outbox, orders, products, *_ = sales_inputs(spark, data_dir, hold_unresolved=True)
     sales, _ = build_fact_product_sales(outbox, orders, products, hold_unresolved=True)
     return sales.select(*SALES_COLUMNS)
 
 
 def unresolved_payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bonus transactions that cannot enter the sales fact, with the reason."""
-    outbox, orders, products, *_ = _sales_inputs(spark, data_dir, hold_unresolved=True)
+    outbox, orders, products, *_ = sales_inputs(spark, data_dir, hold_unresolved=True)
     ev, _ = resolve_events(outbox, orders, products)
     return ev.where(F.col("reason").isNotNull()).select("event_id", "order_key", "reason", "unknown_products")
 
@@ -120,9 +120,10 @@ def build_fact_deliveries(deliveries: DataFrame, times: DataFrame, couriers: Dat
     d = (deliveries.where(F.col("reason").isNull()
                           & (F.col("delivery_ts_full") > F.lit(cursor).cast("timestamp_ntz")))
          .withColumn("delivery_ts", to_second("delivery_ts_full")))
-    c = couriers.groupBy("courier_key").agg(F.min("id").alias("courier_sid"))
+    c = reduce_dimension(couriers, "courier_key", "courier_key", "courier_sid")
+    sid = F.col("id") if "id" in times.columns else F.lit(None).cast("bigint")
     t = times.select(F.col("ts").alias("delivery_ts"), F.col("order_key").alias("time_order_key"),
-                     F.col("id").alias("delivery_ts_sid"), "year", "month")
+                     sid.alias("delivery_ts_sid"), "year", "month")
     return d.join(c, "courier_key").join(t, "delivery_ts")
 
 
@@ -136,7 +137,7 @@ def build_fact_deliveries_corrected(deliveries: DataFrame, couriers: DataFrame,
     d = (deliveries.where(F.col("order_id").isNotNull() & F.col("delivery_ts_full").isNotNull()
                           & F.col("numeric_ok"))
          .withColumn("delivery_ts", to_second("delivery_ts_full")))
-    c = couriers.groupBy("courier_key").agg(F.min("id").alias("courier_sid"))
+    c = reduce_dimension(couriers, "courier_key", "courier_key", "courier_sid")
     fact = d.join(c, "courier_key")
     if times is not None:
         t = times.select(F.col("ts").alias("delivery_ts"), F.col("id").alias("delivery_ts_sid"))
@@ -144,21 +145,21 @@ def build_fact_deliveries_corrected(deliveries: DataFrame, couriers: DataFrame,
     return fact
 
 
-def _delivery_inputs(spark: SparkSession, data_dir: str):
+def delivery_inputs(spark: SparkSession, data_dir: str, with_ids: bool = False):
     deliveries = staged_deliveries(read_table(spark, data_dir, "delivery_records"))
-    couriers = build_dim_couriers(read_table(spark, data_dir, "courier_records"))
+    couriers = build_dim_couriers(read_table(spark, data_dir, "courier_records"), with_ids)
     final = final_orders_of(read_table(spark, data_dir, "order_docs"))
     return deliveries, couriers, final
 
 
 def fact_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery fact as the original load builds it."""
-    deliveries, couriers, final = _delivery_inputs(spark, data_dir)
-    fact = build_fact_deliveries(deliveries, build_dim_timestamps(final), couriers)
+    deliveries, couriers, final = delivery_inputs(spark, data_dir)
+    fact = build_fact_deliveries(deliveries, build_dim_timestamps(final, with_ids=False), couriers)
     return fact.select(*DELIVERY_COLUMNS, "time_order_key")
 
 
 def fact_deliveries_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery fact with one row per staged delivery."""
-    deliveries, couriers, _ = _delivery_inputs(spark, data_dir)
+    deliveries, couriers, _ = delivery_inputs(spark, data_dir)
     return build_fact_deliveries_corrected(deliveries, couriers).select(*DELIVERY_COLUMNS)

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from larder.operators.dedup import latest_per_key
 from larder.operators.keys import assign_surrogate_keys
 from larder.operators.merge import append_log, upsert_by_key
-from larder.plans.marts import SINCE, closed_order_sales, settlement_amounts, settlement_sums
+from larder.plans.marts import SINCE, closed_order_sales, restaurant_names, settlement_amounts, settlement_sums
 from larder.functions.json_text import canonical_json
-from larder.plans.staging import (DEFAULT_AS_OF, INITIAL_TS, OUTBOX_HORIZON_DAYS, _api_records, latest_documents,
+from larder.plans.staging import (DEFAULT_AS_OF, INITIAL_TS, OUTBOX_HORIZON_DAYS, api_records, latest_documents,
                                   outbox_window, versions_after)
 from larder.schemas import API_RECORDS, COURIER, DELIVERY, DOC_EXPORT
 from larder.sources.store import TableStore
@@ -54,7 +54,7 @@ def merge_documents(current: DataFrame | None, versions: DataFrame) -> DataFrame
     A version older than the staged one never replaces it; the first id of an
     object is kept.
     """
-    cand = latest_documents(versions)
+    cand = latest_documents(versions).withColumn("object_value", canonical_json("doc"))
     if current is None:
         return assign_surrogate_keys(cand, ["first_ingested_at", "object_id"])
     both = current.drop("id").unionByName(cand)
@@ -121,7 +121,7 @@ def land_outbox(store: TableStore, outbox: DataFrame, as_of=DEFAULT_AS_OF,
 def merge_api_records(current: DataFrame | None, records: DataFrame, schema, key_field: str,
                       as_of) -> tuple[DataFrame, DataFrame]:
     """Staging after a batch of API records: per key the record fetched last (ties: greater body)."""
-    recs = _api_records(records, schema, key_field)
+    recs = api_records(records, schema, key_field)
     good = recs.where(F.col("_key").isNotNull()).select(
         F.col("_key").alias("object_id"), "fetched_at", "body", F.col("fetched_at").alias("first_fetched_at"))
     rejects = recs.where(F.col("_key").isNull()).select("fetched_at", "body")
@@ -166,8 +166,7 @@ def settle_touched_days(mart: DataFrame | None, touched: DataFrame, sales: DataF
     days = touched.select("restaurant_key", "settlement_date").distinct()
     affected = per_order.join(days, ["restaurant_key", "settlement_date"], "left_semi")
     sums = settlement_sums(affected, ["restaurant_key", "settlement_date"])
-    names = restaurants.select(F.col("restaurant_id").alias("restaurant_key"), "restaurant_name")
-    g = sums.join(names, "restaurant_key")
+    g = sums.join(restaurant_names(restaurants), "restaurant_key")
     fresh = g.select("restaurant_key", "restaurant_name", "settlement_date", *settlement_amounts(g))
     if mart is None:
         return fresh
@@ -177,9 +176,9 @@ def settle_touched_days(mart: DataFrame | None, touched: DataFrame, sales: DataF
 
 def touched_days(new_sales: DataFrame, orders: DataFrame, times: DataFrame) -> DataFrame:
     """Restaurant-days of the orders that new or changed sales rows belong to."""
-    o = orders.select("order_key", "restaurant_key", "timestamp_sid")
-    t = times.select(F.col("id").alias("timestamp_sid"), F.col("date").alias("settlement_date"))
-    return new_sales.select("order_key").distinct().join(o, "order_key").join(t, "timestamp_sid").select(
+    o = orders.select("order_key", "restaurant_key")
+    t = times.select("order_key", F.col("date").alias("settlement_date"))
+    return new_sales.select("order_key").distinct().join(o, "order_key").join(t, "order_key").select(
         "restaurant_key", "settlement_date").distinct()
 
 
@@ -210,6 +209,5 @@ def reference_cursor_settlement(sales: DataFrame, events: DataFrame, orders: Dat
                .select("settlement_date", "first_run"))
     visible = per_order.join(settled, "settlement_date").where(F.col("run") <= F.col("first_run"))
     sums = settlement_sums(visible, ["restaurant_key", "settlement_date"])
-    names = restaurants.select(F.col("restaurant_id").alias("restaurant_key"), "restaurant_name")
-    g = sums.join(names, "restaurant_key")
+    g = sums.join(restaurant_names(restaurants), "restaurant_key")
     return g.select("restaurant_key", "restaurant_name", "settlement_date", *settlement_amounts(g))

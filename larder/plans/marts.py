@@ -16,7 +16,7 @@ from larder.functions.money import round_money
 from larder.functions.pay import pay_corrected, pay_reference
 from larder.plans.decode import staged_deliveries
 from larder.plans.dimensions import build_dim_restaurants_history, build_dim_couriers, build_dim_timestamps
-from larder.plans.facts import (_delivery_inputs, _sales_inputs, build_fact_deliveries,
+from larder.plans.facts import (delivery_inputs, sales_inputs, build_fact_deliveries,
                                 build_fact_deliveries_corrected, build_fact_product_sales)
 from larder.sources.tables import read_table
 
@@ -45,10 +45,10 @@ def closed_order_sales(sales: DataFrame, orders: DataFrame, times: DataFrame, si
     per_order = sales.groupBy("order_key").agg(
         F.sum("total_sum").alias("total"), F.sum("bonus_payment").alias("bonus_paid"),
         F.sum("bonus_grant").alias("bonus_granted"))
-    o = orders.where(F.col("order_status") == "CLOSED").select("order_key", "restaurant_key", "timestamp_sid")
-    t = times.select(F.col("id").alias("timestamp_sid"), F.col("date").alias("settlement_date"), "ts")
+    o = orders.where(F.col("order_status") == "CLOSED").select("order_key", "restaurant_key")
+    t = times.select("order_key", F.col("date").alias("settlement_date"), "ts")
     t = t.where(F.col("settlement_date") > F.lit(since).cast("date")) if since is not None else t
-    return per_order.join(o, "order_key").join(t, "timestamp_sid")
+    return per_order.join(o, "order_key").join(t, "order_key")
 
 
 def settlement_amounts(grouped: DataFrame) -> list[Column]:
@@ -73,11 +73,18 @@ def build_settlement(sales: DataFrame, orders: DataFrame, times: DataFrame, rest
     """Daily settlement per restaurant over CLOSED orders dated after ``since``."""
     per_order = closed_order_sales(sales, orders, times, since)
     sums = settlement_sums(per_order, ["restaurant_key", "settlement_date"])
-    names = restaurants.select(F.col("restaurant_id").alias("restaurant_key"), "restaurant_name")
-    g = sums.join(names, "restaurant_key")
+    g = sums.join(restaurant_names(restaurants), "restaurant_key")
     return g.select("restaurant_key", "restaurant_name", "settlement_date", *settlement_amounts(g))
 
 
+def restaurant_names(restaurants: DataFrame) -> DataFrame:
+    """One name per restaurant key (the row with the smallest id when ids exist)."""
+    if "id" in restaurants.columns:
+        return restaurants.groupBy(F.col("restaurant_id").alias("restaurant_key")).agg(
+            F.min_by("restaurant_name", "id").alias("restaurant_name"))
+    return restaurants.select(F.col("restaurant_id").alias("restaurant_key"), "restaurant_name")
+
+
 def build_settlement_by_version(sales: DataFrame, orders: DataFrame, times: DataFrame,
                                 history: DataFrame) -> DataFrame:
     """Daily settlement per restaurant version valid at the order's second.
@@ -106,41 +113,39 @@ def build_bonus_cap_breaches(sales: DataFrame, orders: DataFrame, times: DataFra
         round_money(total - total * F.lit(FEE_SHARE) - paid).alias("restaurant_reward_sum"))
 
 
-def _settlement_inputs(spark: SparkSession, data_dir: str):
-    outbox, orders, products, users, rests, times = _sales_inputs(spark, data_dir, hold_unresolved=True)
+def settlement_inputs(spark: SparkSession, data_dir: str, with_ids: bool = False):
+    outbox, orders, products, users, rests, times = sales_inputs(spark, data_dir, True, with_ids)
     sales, _ = build_fact_product_sales(outbox, orders, products, hold_unresolved=True)
     return sales, orders, times, rests, users
 
 
 def mart_restaurant_settlement(spark: SparkSession, data_dir: str, since=SINCE) -> DataFrame:
     """Daily restaurant settlement over closed orders."""
-    sales, orders, times, rests, _ = _settlement_inputs(spark, data_dir)
+    sales, orders, times, rests, _ = settlement_inputs(spark, data_dir)
     return build_settlement(sales, orders, times, rests, since)
 
 
 def mart_restaurant_settlement_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily settlement credited to the restaurant version valid at order time."""
-    sales, orders, times, _, _ = _settlement_inputs(spark, data_dir)
-    history = build_dim_restaurants_history(read_table(spark, data_dir, "restaurant_docs"))
+    sales, orders, times, _, _ = settlement_inputs(spark, data_dir)
+    history = build_dim_restaurants_history(read_table(spark, data_dir, "restaurant_docs"), with_ids=False)
     return build_settlement_by_version(sales, orders, times, history)
 
 
 def check_settlement_bonus_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurant-days that would give a negative reward and must fail the settlement load."""
-    sales, orders, times, _, _ = _settlement_inputs(spark, data_dir)
+    sales, orders, times, _, _ = settlement_inputs(spark, data_dir)
     return build_bonus_cap_breaches(sales, orders, times)
 
 
 def build_sales_wide(sales: DataFrame, orders: DataFrame, times: DataFrame, restaurants: DataFrame,
                      users: DataFrame) -> DataFrame:
     """Sales rows with their order, time row, restaurant and user attributes."""
-    o = orders.select("order_key", "order_status", "restaurant_key", "user_key", "user_sid", "timestamp_sid")
-    t = times.select(F.col("id").alias("timestamp_sid"), F.col("ts").alias("order_ts"),
-                     F.col("date").alias("settlement_date"))
-    r = restaurants.groupBy(F.col("restaurant_id").alias("restaurant_key")).agg(
-        F.min_by("restaurant_name", "id").alias("restaurant_name"))
+    o = orders.select("order_key", "order_status", "restaurant_key", "user_key", "user_sid")
+    t = times.select("order_key", F.col("ts").alias("order_ts"), F.col("date").alias("settlement_date"))
     u = users.select(F.col("id").alias("user_sid"), "user_login")
-    w = sales.join(o, "order_key").join(t, "timestamp_sid").join(r, "restaurant_key").join(u, "user_sid")
+    w = (sales.join(o, "order_key").join(t, "order_key").join(restaurant_names(restaurants), "restaurant_key")
+         .join(u, "user_sid"))
     return w.select("order_key", "product_key", "order_status", "order_ts", "settlement_date", "restaurant_key",
                     "restaurant_name", "user_key", "user_login", "count", "price", "total_sum", "bonus_payment",
                     "bonus_grant")
@@ -148,7 +153,7 @@ def build_sales_wide(sales: DataFrame, orders: DataFrame, times: DataFrame, rest
 
 def sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact denormalised with order, time, restaurant and user attributes."""
-    sales, orders, times, rests, users = _settlement_inputs(spark, data_dir)
+    sales, orders, times, rests, users = settlement_inputs(spark, data_dir, with_ids=True)
     return build_sales_wide(sales, orders, times, rests, users)
 
 
@@ -175,7 +180,10 @@ def courier_delivery_pay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ledger(facts: DataFrame, couriers: DataFrame, keys: list[str], year: Column, month: Column,
             pay_col: str, tips_inside_commission: bool) -> DataFrame:
-    names = couriers.groupBy("courier_key").agg(F.min_by("courier_name", "id").alias("courier_name"))
+    if "id" in couriers.columns:
+        names = couriers.groupBy("courier_key").agg(F.min_by("courier_name", "id").alias("courier_name"))
+    else:
+        names = couriers.select("courier_key", "courier_name")
     g = facts.groupBy(*keys).agg(
         year.alias("settlement_year"), month.alias("settlement_month"),
         F.count(F.lit(1)).cast("int").alias("orders_count"), F.sum("order_sum").alias("total"),
@@ -215,21 +223,21 @@ def build_ledger_backfill(facts: DataFrame, couriers: DataFrame) -> DataFrame:
 
 def mart_courier_ledger(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Monthly courier ledger as the original mart computes it."""
-    deliveries, couriers, final = _delivery_inputs(spark, data_dir)
-    facts = build_fact_deliveries(deliveries, build_dim_timestamps(final), couriers)
+    deliveries, couriers, final = delivery_inputs(spark, data_dir)
+    facts = build_fact_deliveries(deliveries, build_dim_timestamps(final, with_ids=False), couriers)
     return build_ledger_reference(facts, couriers, as_of).select(*LEDGER_COLUMNS)
 
 
 def mart_courier_ledger_corrected(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Monthly courier ledger with floor-inclusive tiers and commission on tips only."""
-    deliveries, couriers, _ = _delivery_inputs(spark, data_dir)
+    deliveries, couriers, _ = delivery_inputs(spark, data_dir)
     facts = build_fact_deliveries_corrected(deliveries, couriers)
     return build_ledger_corrected(facts, couriers, as_of).select(*LEDGER_COLUMNS)
 
 
 def courier_ledger_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrected courier ledger for every month with deliveries."""
-    deliveries, couriers, _ = _delivery_inputs(spark, data_dir)
+    deliveries, couriers, _ = delivery_inputs(spark, data_dir)
     facts = build_fact_deliveries_corrected(deliveries, couriers)
     return build_ledger_backfill(facts, couriers).select(*LEDGER_COLUMNS)
 

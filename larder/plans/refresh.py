@@ -17,7 +17,7 @@ from larder.plans.decode import final_orders_of, staged_deliveries
 from larder.plans.dimensions import (build_dim_couriers, build_dim_orders, build_dim_products, build_dim_restaurants,
                                      build_dim_timestamps, build_dim_timestamps_with_deliveries, build_dim_users,
                                      resolve_orders)
-from larder.plans.facts import build_fact_deliveries_corrected, build_fact_product_sales
+from larder.plans.facts import build_fact_deliveries_corrected, build_fact_product_sales, sales_inputs
 from larder.plans.incremental import (carry_ids, land_api, land_by_id, land_documents, land_outbox,
                                       reference_cursor_settlement, settle_touched_days, source_log, touched_days)
 from larder.plans.marts import (SETTLEMENT_COLUMNS, build_bonus_cap_breaches, build_ledger_corrected,
@@ -123,9 +123,8 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
 
 # --- incremental settlement --------------------------------------------------------------
 
-def _settlement_inputs(spark: SparkSession, data_dir: str):
-    from larder.plans.facts import _sales_inputs
-    outbox, orders, products, users, rests, times = _sales_inputs(spark, data_dir, hold_unresolved=True)
+def outbox_and_settlement_inputs(spark: SparkSession, data_dir: str):
+    outbox, orders, products, users, rests, times = sales_inputs(spark, data_dir, hold_unresolved=True)
     sales, _ = build_fact_product_sales(outbox, orders, products, hold_unresolved=True)
     return outbox, sales, orders, times, rests
 
@@ -133,7 +132,7 @@ def _settlement_inputs(spark: SparkSession, data_dir: str):
 def incremental_settlement(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Settlement maintained over ``runs`` batches of sales facts split by event id, from an empty mart."""
     prepare(spark)
-    _, sales, orders, times, rests = _settlement_inputs(spark, data_dir)
+    _, sales, orders, times, rests = outbox_and_settlement_inputs(spark, data_dir)
     bounds = sales.agg(F.min("event_id"), F.max("event_id")).first()
     lo, hi = (bounds[0] or 0), (bounds[1] or 0)
     step = (hi - lo) // runs + 1
@@ -152,6 +151,6 @@ def incremental_settlement(spark: SparkSession, data_dir: str, runs: int = 2) ->
 
 def settlement_reference_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settlement a strict date cursor leaves after 15-minute runs, with late days frozen or lost."""
-    outbox, sales, orders, times, rests = _settlement_inputs(spark, data_dir)
+    outbox, sales, orders, times, rests = outbox_and_settlement_inputs(spark, data_dir)
     events = outbox.select(F.col("id").alias("event_id"), "event_ts")
     return reference_cursor_settlement(sales, events, orders, times, rests)

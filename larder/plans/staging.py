@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.json_text import canonical_json, decode, decoded_ok
+from larder.functions.json_text import canonical_json, decode, decoded_ok, is_json
 from larder.functions.time import parse_api_ts, to_second
 from larder.operators.dedup import latest_per_key
 from larder.operators.keys import assign_surrogate_keys
@@ -43,30 +43,32 @@ def document_versions(raw: DataFrame) -> DataFrame:
 
 
 def latest_documents(raw: DataFrame) -> DataFrame:
-    """Per object the latest JSON version (update_ts, then ingested_at, then doc) with its canonical text.
+    """Per object the latest JSON version (update_ts, then ingested_at, then doc).
 
-    Columns: object_id, update_ts, ingested_at, doc, object_value, first_ingested_at.
+    Columns: object_id, update_ts, ingested_at, doc, first_ingested_at.
     Texts that are not JSON are never staged.
     """
-    valid = (raw.select("object_id", "update_ts", "ingested_at", "doc")
-             .withColumn("object_value", canonical_json("doc"))
-             .where(F.col("object_value").isNotNull()))
+    valid = raw.select("object_id", "update_ts", "ingested_at", "doc").where(is_json("doc"))
     return latest_per_key(valid, ["object_id"], ["update_ts", "ingested_at", "doc"],
                           extra={"first_ingested_at": F.min("ingested_at")})
 
 
 def stage_documents(raw: DataFrame) -> DataFrame:
-    """Staging envelope for a collection: latest version per object, with a surrogate id in arrival order."""
-    return assign_surrogate_keys(latest_documents(raw), ["first_ingested_at", "object_id"])
+    """Staging envelope for a collection: latest version per object as canonical JSON, with a surrogate id.
+
+    Ids follow arrival order. Only the winning version of each object is
+    canonicalised.
+    """
+    latest = latest_documents(raw).withColumn("object_value", canonical_json("doc"))
+    return assign_surrogate_keys(latest, ["first_ingested_at", "object_id"])
 
 
 def canonical_versions(raw: DataFrame, collection: str) -> DataFrame:
     """Every JSON version of a collection as canonical text, tagged with the collection name."""
-    valid = (raw.select("object_id", "update_ts", "ingested_at", "doc")
-             .withColumn("object_value", canonical_json("doc"))
-             .where(F.col("object_value").isNotNull()))
+    valid = raw.select("object_id", "update_ts", "ingested_at", "doc").where(is_json("doc"))
     versions = latest_per_key(valid, ["object_id", "update_ts"], ["ingested_at", "doc"])
-    return versions.select(F.lit(collection).alias("collection"), "object_id", "update_ts", "object_value")
+    return versions.select(F.lit(collection).alias("collection"), "object_id", "update_ts",
+                           canonical_json("doc").alias("object_value"))
 
 
 def version_summary(raw: DataFrame, collection: str) -> DataFrame:
@@ -128,7 +130,7 @@ def outbox_window(outbox: DataFrame, as_of=DEFAULT_AS_OF, cursor_id: int = -1,
 
 # --- courier API -------------------------------------------------------------
 
-def _api_records(records: DataFrame, schema, key_field: str) -> DataFrame:
+def api_records(records: DataFrame, schema, key_field: str) -> DataFrame:
     decoded = records.select("fetched_at", "body", decode("body", schema).alias("p"))
     return decoded.withColumn("_key", F.when(decoded_ok(F.col("p")), F.col(f"p.{key_field}")))
 
@@ -140,7 +142,7 @@ def stage_api_records(records: DataFrame, schema, key_field: str, as_of=DEFAULT_
     as canonical JSON, stamped with ``as_of``. Rejects: distinct bodies that
     are not JSON or lack the key.
     """
-    recs = _api_records(records, schema, key_field)
+    recs = api_records(records, schema, key_field)
     good = recs.where(F.col("_key").isNotNull())
     latest = latest_per_key(good.select(F.col("_key").alias("object_id"), "fetched_at", "body"),
                             ["object_id"], ["fetched_at", "body"],
@@ -162,7 +164,7 @@ def stage_deliveries(records: DataFrame, as_of=DEFAULT_AS_OF) -> tuple[DataFrame
 
 def latest_deliveries(records: DataFrame) -> DataFrame:
     """Staged delivery bodies without ids: per order_id the record fetched last."""
-    recs = _api_records(records, DELIVERY, "order_id").where(F.col("_key").isNotNull())
+    recs = api_records(records, DELIVERY, "order_id").where(F.col("_key").isNotNull())
     return latest_per_key(recs.select(F.col("_key").alias("object_id"), "fetched_at", "body"),
                           ["object_id"], ["fetched_at", "body"])
 

@@ -43,7 +43,11 @@ def materialize(df: DataFrame) -> DataFrame:
     use this on deterministic plans, so recomputation yields the same rows.
     """
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+        # Cached first so that writing the checkpoint does not compute the plan a second time.
+        cached = df.persist()
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
     return df
 
 

@@ -11,10 +11,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Small exports often come as one row group, which Spark reads in a single
+    task; every JSON decode after it would then run on one core. Large inputs
+    already split into many partitions and pass through untouched, so no
+    extra shuffle happens at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table (``restaurant_docs``, ``outbox``, ...) from ``data_dir``."""
     reader = spark.read
     schema = RAW_TABLES.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    return balanced(reader.parquet(table_path(data_dir, name)))
