@@ -30,7 +30,8 @@ def decode_orders(docs: DataFrame) -> DataFrame:
     """Typed order attributes of document rows (``object_id``, ``update_ts``, ``doc`` plus any extra columns)."""
     extra = [c for c in docs.columns if c not in ("object_id", "update_ts", "doc", "object_value")]
     d = decode("doc", ORDER_DOC)
-    parsed = docs.select("object_id", "update_ts", *extra, d.alias("d")).where(decoded_ok(F.col("d")))
+    # Callers pass JSON documents only (see document_versions and latest_documents).
+    parsed = docs.select("object_id", "update_ts", *extra, d.alias("d"))
     return parsed.select(
         F.col("object_id").alias("order_key"), "update_ts", *extra,
         parse_doc_date(F.col("d.date.$date")).alias("order_ts"),
@@ -74,7 +75,7 @@ def staged_users(user_docs: DataFrame) -> DataFrame:
     """Current version of every staged user: user_id, name, login, update_ts, first_ingested_at."""
     latest = latest_documents(user_docs)
     d = decode("doc", USER_DOC)
-    return (latest.select("object_id", "update_ts", "first_ingested_at", d.alias("d")).where(decoded_ok(F.col("d")))
+    return (latest.select("object_id", "update_ts", "first_ingested_at", d.alias("d"))
             .select(F.col("object_id").alias("user_id"), F.col("d.name").alias("user_name"),
                     F.col("d.login").alias("user_login"), "update_ts", "first_ingested_at"))
 
@@ -83,7 +84,7 @@ def restaurant_versions(restaurant_docs: DataFrame) -> DataFrame:
     """Every JSON restaurant version: restaurant_key, update_ts, ingested_at, name, menu."""
     versions = document_versions(restaurant_docs)
     d = decode("doc", RESTAURANT_DOC)
-    return (versions.select("object_id", "update_ts", "ingested_at", d.alias("d")).where(decoded_ok(F.col("d")))
+    return (versions.select("object_id", "update_ts", "ingested_at", d.alias("d"))
             .select(F.col("object_id").alias("restaurant_key"), "update_ts", "ingested_at",
                     F.col("d.name").alias("name"), F.col("d.menu").alias("menu")))
 
@@ -113,9 +114,11 @@ def bonus_transactions(outbox: DataFrame) -> DataFrame:
 
 def payment_lines_of(outbox: DataFrame) -> DataFrame:
     """One typed row per payment line of every decodable bonus transaction, with its position."""
-    ev = bonus_transactions(outbox).where("decodes")
+    ev = bonus_transactions(outbox)
+    # Undecodable events explode a null list and give no lines (no filter to push into the scan).
+    payments = F.when(F.col("decodes"), F.col("p.product_payments"))
     lines = ev.select("event_id", "p.order_id", "p.user_id", "p.order_date",
-                      F.posexplode("p.product_payments").alias("position", "l"))
+                      F.posexplode(payments).alias("position", "l"))
     return lines.select(
         "event_id", F.col("position").cast("int").alias("position"), F.col("order_id").alias("order_key"),
         F.col("user_id").try_cast("bigint").alias("user_id"),

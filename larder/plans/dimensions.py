@@ -200,17 +200,23 @@ def reduce_dimension(dim: DataFrame, key: str, alias: str, sid: str) -> DataFram
     return dim.groupBy(F.col(key).alias(alias)).agg(agg.alias(sid))
 
 
-def resolve_orders(final: DataFrame, users: DataFrame, restaurants: DataFrame, times: DataFrame) -> DataFrame:
+def resolve_orders(final: DataFrame, users: DataFrame, restaurants: DataFrame,
+                   times: DataFrame | None) -> DataFrame:
     """Final orders with their user, restaurant and time lookups and a ``resolved`` flag.
 
     Each dimension is reduced to one row per natural key (the smallest id wins
-    when ids exist) before the join, so no order is multiplied.
+    when ids exist) before the join, so no order is multiplied. Without a
+    time dimension (``times=None``) the time row is the order's own: the time
+    dimension holds one row for every final order.
     """
     u = reduce_dimension(users, "user_id", "user_key", "user_sid")
     r = reduce_dimension(restaurants, "restaurant_id", "restaurant_key", "restaurant_sid")
-    t = reduce_dimension(times, "order_key", "order_key", "timestamp_sid")
     o = (final.select("order_key", "final_status", "order_ts", "user_key", "restaurant_key", "first_ingested_at")
-         .join(u, "user_key", "left").join(r, "restaurant_key", "left").join(t, "order_key", "left"))
+         .join(u, "user_key", "left").join(r, "restaurant_key", "left"))
+    if times is None:
+        o = o.withColumn("timestamp_sid", F.lit(True))
+    else:
+        o = o.join(reduce_dimension(times, "order_key", "order_key", "timestamp_sid"), "order_key", "left")
     return o.withColumn("resolved", F.col("user_sid").isNotNull() & F.col("restaurant_sid").isNotNull()
                         & F.col("timestamp_sid").isNotNull())
 
@@ -243,7 +249,7 @@ def _orders_inputs(spark: SparkSession, data_dir: str, with_ids: bool = False):
     final = final_orders_of(read_table(spark, data_dir, "order_docs"))
     users = build_dim_users(read_table(spark, data_dir, "user_docs"), with_ids)
     rests = build_dim_restaurants(read_table(spark, data_dir, "restaurant_docs"), with_ids)
-    times = build_dim_timestamps(final, with_ids)
+    times = build_dim_timestamps(final, with_ids) if with_ids else None
     return resolve_orders(final, users, rests, times)
 
 

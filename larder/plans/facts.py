@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.time import to_second
@@ -57,6 +57,29 @@ def sales_from_events(accepted: DataFrame, lines: DataFrame) -> DataFrame:
         *SALES_COLUMNS, "event_id", "position")
 
 
+ORDER_ATTRIBUTES = ["order_status", "restaurant_key", "order_ts"]
+
+
+def build_sales_with_orders(outbox: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales rows of every fully resolved event, carrying their order's status, restaurant and time.
+
+    Each payment line is joined once to the order dimension and the product
+    keys; an event is accepted when all its lines resolve (a window over the
+    event's lines, which are bounded by one payload). This gives the same
+    rows as :func:`build_fact_product_sales` with ``hold_unresolved=True``
+    while reading the order dimension once.
+    """
+    lines = payment_lines_of(outbox)
+    o = orders.select("order_key", *ORDER_ATTRIBUTES).withColumn("_order_known", F.lit(True))
+    p = products.select("product_key").distinct().withColumn("_product_known", F.lit(True))
+    x = lines.join(o, "order_key", "left").join(p, "product_key", "left")
+    ok = (F.col("_order_known").isNotNull() & F.col("_product_known").isNotNull()).cast("int")
+    x = x.withColumn("_event_ok", F.min(ok).over(Window.partitionBy("event_id")))
+    accepted = x.where(F.col("_event_ok") == 1).select(
+        "order_key", "product_key", "event_id", "position", *SALES_COLUMNS[2:], *ORDER_ATTRIBUTES)
+    return latest_per_key(accepted, ["order_key", "product_key"], ["event_id", "position"])
+
+
 def build_fact_product_sales(outbox: DataFrame, orders: DataFrame, products: DataFrame,
                              hold_unresolved: bool = True) -> tuple[DataFrame, DataFrame]:
     """The sales fact and the pending (unresolved or gated) events.
@@ -77,7 +100,7 @@ def sales_inputs(spark: SparkSession, data_dir: str, hold_unresolved: bool, with
     final = final_orders_of(read_table(spark, data_dir, "order_docs"))
     users = build_dim_users(read_table(spark, data_dir, "user_docs"), with_ids)
     rests = build_dim_restaurants(read_table(spark, data_dir, "restaurant_docs"), with_ids)
-    times = build_dim_timestamps(final, with_ids)
+    times = build_dim_timestamps(final, with_ids) if with_ids else None
     orders, _ = build_dim_orders(resolve_orders(final, users, rests, times), hold_unresolved, with_ids)
     products = build_dim_products(read_table(spark, data_dir, "restaurant_docs"), with_ids)
     return read_table(spark, data_dir, "outbox"), orders, products, users, rests, times
@@ -93,8 +116,7 @@ def fact_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_product_sales_hold_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales fact from every resolvable event; unresolved events are held."""
     outbox, orders, products, *_ = sales_inputs(spark, data_dir, hold_unresolved=True)
-    sales, _ = build_fact_product_sales(outbox, orders, products, hold_unresolved=True)
-    return sales.select(*SALES_COLUMNS)
+    return build_sales_with_orders(outbox, orders, products).select(*SALES_COLUMNS)
 
 
 def unresolved_payment_events(spark: SparkSession, data_dir: str) -> DataFrame:

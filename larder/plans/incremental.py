@@ -174,8 +174,13 @@ def settle_touched_days(mart: DataFrame | None, touched: DataFrame, sales: DataF
     return kept.unionByName(fresh)
 
 
-def touched_days(new_sales: DataFrame, orders: DataFrame, times: DataFrame) -> DataFrame:
-    """Restaurant-days of the orders that new or changed sales rows belong to."""
+def touched_days(new_sales: DataFrame, orders: DataFrame, times: DataFrame | None) -> DataFrame:
+    """Restaurant-days of the orders that new or changed sales rows belong to.
+
+    With ``times=None`` the sales rows carry their order's restaurant and time.
+    """
+    if times is None:
+        return new_sales.select("restaurant_key", F.to_date("order_ts").alias("settlement_date")).distinct()
     o = orders.select("order_key", "restaurant_key")
     t = times.select("order_key", F.col("date").alias("settlement_date"))
     return new_sales.select("order_key").distinct().join(o, "order_key").join(t, "order_key").select(

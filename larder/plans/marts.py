@@ -16,8 +16,9 @@ from larder.functions.money import round_money
 from larder.functions.pay import pay_corrected, pay_reference
 from larder.plans.decode import staged_deliveries
 from larder.plans.dimensions import build_dim_restaurants_history, build_dim_couriers, build_dim_timestamps
-from larder.plans.facts import (delivery_inputs, sales_inputs, build_fact_deliveries,
-                                build_fact_deliveries_corrected, build_fact_product_sales)
+from larder.plans.facts import (build_fact_deliveries, build_fact_deliveries_corrected, build_fact_product_sales,
+                                build_sales_with_orders, delivery_inputs, sales_inputs)
+from larder.functions.time import to_second
 from larder.sources.tables import read_table
 
 SINCE = dt.date(2022, 1, 1)
@@ -36,15 +37,24 @@ LEDGER_COLUMNS = ["courier_key", "courier_name", "settlement_year", "settlement_
 
 # --- settlement ------------------------------------------------------------------
 
-def closed_order_sales(sales: DataFrame, orders: DataFrame, times: DataFrame, since=SINCE) -> DataFrame:
+def closed_order_sales(sales: DataFrame, orders: DataFrame | None, times: DataFrame | None,
+                       since=SINCE) -> DataFrame:
     """Per CLOSED order dated after ``since``: restaurant, date and unrounded sums of its sales rows.
 
-    Sales are summed per order before the join (map-side partial aggregation),
-    so the join moves one row per order instead of one per line.
+    When ``sales`` already carries its order's status, restaurant and time
+    (see ``build_sales_with_orders``), no dimension is joined. Otherwise sales
+    are summed per order before joining the order and time tables, so the
+    joins move one row per order instead of one per line.
     """
-    per_order = sales.groupBy("order_key").agg(
-        F.sum("total_sum").alias("total"), F.sum("bonus_payment").alias("bonus_paid"),
-        F.sum("bonus_grant").alias("bonus_granted"))
+    sums = [F.sum("total_sum").alias("total"), F.sum("bonus_payment").alias("bonus_paid"),
+            F.sum("bonus_grant").alias("bonus_granted")]
+    if times is None:
+        closed = sales.where(F.col("order_status") == "CLOSED").withColumn("ts", to_second("order_ts"))
+        closed = closed.withColumn("settlement_date", F.to_date("ts"))
+        if since is not None:
+            closed = closed.where(F.col("settlement_date") > F.lit(since).cast("date"))
+        return closed.groupBy("order_key", "restaurant_key", "settlement_date", "ts").agg(*sums)
+    per_order = sales.groupBy("order_key").agg(*sums)
     o = orders.where(F.col("order_status") == "CLOSED").select("order_key", "restaurant_key")
     t = times.select("order_key", F.col("date").alias("settlement_date"), "ts")
     t = t.where(F.col("settlement_date") > F.lit(since).cast("date")) if since is not None else t
@@ -114,8 +124,16 @@ def build_bonus_cap_breaches(sales: DataFrame, orders: DataFrame, times: DataFra
 
 
 def settlement_inputs(spark: SparkSession, data_dir: str, with_ids: bool = False):
+    """Sales, orders, time rows, restaurants and users for the settlement jobs.
+
+    Without ids the sales rows carry their order attributes and ``times`` is
+    None (the analytics path); with ids the star-schema tables are returned.
+    """
     outbox, orders, products, users, rests, times = sales_inputs(spark, data_dir, True, with_ids)
-    sales, _ = build_fact_product_sales(outbox, orders, products, hold_unresolved=True)
+    if with_ids:
+        sales, _ = build_fact_product_sales(outbox, orders, products, hold_unresolved=True)
+    else:
+        sales = build_sales_with_orders(outbox, orders, products)
     return sales, orders, times, rests, users
 
 

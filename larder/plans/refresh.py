@@ -17,7 +17,8 @@ from larder.plans.decode import final_orders_of, staged_deliveries
 from larder.plans.dimensions import (build_dim_couriers, build_dim_orders, build_dim_products, build_dim_restaurants,
                                      build_dim_timestamps, build_dim_timestamps_with_deliveries, build_dim_users,
                                      resolve_orders)
-from larder.plans.facts import build_fact_deliveries_corrected, build_fact_product_sales, sales_inputs
+from larder.plans.facts import (build_fact_deliveries_corrected, build_fact_product_sales, build_sales_with_orders,
+                                sales_inputs)
 from larder.plans.incremental import (carry_ids, land_api, land_by_id, land_documents, land_outbox,
                                       reference_cursor_settlement, settle_touched_days, source_log, touched_days)
 from larder.plans.marts import (SETTLEMENT_COLUMNS, build_bonus_cap_breaches, build_ledger_corrected,
@@ -125,8 +126,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
 
 def outbox_and_settlement_inputs(spark: SparkSession, data_dir: str):
     outbox, orders, products, users, rests, times = sales_inputs(spark, data_dir, hold_unresolved=True)
-    sales, _ = build_fact_product_sales(outbox, orders, products, hold_unresolved=True)
-    return outbox, sales, orders, times, rests
+    return outbox, build_sales_with_orders(outbox, orders, products), orders, times, rests
 
 
 def incremental_settlement(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:

@@ -33,24 +33,32 @@ STAGED_COLUMNS = ["id", "object_id", "object_value", "update_ts"]
 
 # --- document collections -------------------------------------------------
 
+def _valid_first(raw: DataFrame) -> DataFrame:
+    # The JSON check is a column, not a filter: a filter on it would be pushed
+    # into the scan (below any rebalancing) and the parse would run twice.
+    return raw.select(is_json("doc").alias("_valid"), "object_id", "update_ts", "ingested_at", "doc")
+
+
 def document_versions(raw: DataFrame) -> DataFrame:
-    """One row per version ``(object_id, update_ts)``: the later ``ingested_at``, then the greater doc.
+    """One row per JSON version ``(object_id, update_ts)``: the later ``ingested_at``, then the greater doc.
 
-    Repeated export rows collapse into one.
+    Repeated export rows collapse into one; rows whose doc is not JSON are
+    never chosen, and a version with no JSON row is left out.
     """
-    return latest_per_key(raw.select("object_id", "update_ts", "ingested_at", "doc"),
-                          ["object_id", "update_ts"], ["ingested_at", "doc"])
+    picked = latest_per_key(_valid_first(raw), ["object_id", "update_ts"], ["_valid", "ingested_at", "doc"])
+    return picked.where(F.col("_valid")).drop("_valid")
 
 
 def latest_documents(raw: DataFrame) -> DataFrame:
     """Per object the latest JSON version (update_ts, then ingested_at, then doc).
 
     Columns: object_id, update_ts, ingested_at, doc, first_ingested_at.
-    Texts that are not JSON are never staged.
+    Texts that are not JSON are never staged. Validity leads the ordering and
+    is checked on the winner, after the aggregate.
     """
-    valid = raw.select("object_id", "update_ts", "ingested_at", "doc").where(is_json("doc"))
-    return latest_per_key(valid, ["object_id"], ["update_ts", "ingested_at", "doc"],
-                          extra={"first_ingested_at": F.min("ingested_at")})
+    picked = latest_per_key(_valid_first(raw), ["object_id"], ["_valid", "update_ts", "ingested_at", "doc"],
+                            extra={"first_ingested_at": F.min(F.when(F.col("_valid"), F.col("ingested_at")))})
+    return picked.where(F.col("_valid")).drop("_valid")
 
 
 def stage_documents(raw: DataFrame) -> DataFrame:
@@ -65,10 +73,8 @@ def stage_documents(raw: DataFrame) -> DataFrame:
 
 def canonical_versions(raw: DataFrame, collection: str) -> DataFrame:
     """Every JSON version of a collection as canonical text, tagged with the collection name."""
-    valid = raw.select("object_id", "update_ts", "ingested_at", "doc").where(is_json("doc"))
-    versions = latest_per_key(valid, ["object_id", "update_ts"], ["ingested_at", "doc"])
-    return versions.select(F.lit(collection).alias("collection"), "object_id", "update_ts",
-                           canonical_json("doc").alias("object_value"))
+    return document_versions(raw).select(F.lit(collection).alias("collection"), "object_id", "update_ts",
+                                         canonical_json("doc").alias("object_value"))
 
 
 def version_summary(raw: DataFrame, collection: str) -> DataFrame:
@@ -131,8 +137,20 @@ def outbox_window(outbox: DataFrame, as_of=DEFAULT_AS_OF, cursor_id: int = -1,
 # --- courier API -------------------------------------------------------------
 
 def api_records(records: DataFrame, schema, key_field: str) -> DataFrame:
+    """API records with their decoded key ``_key`` (null when the body is not JSON or lacks the key)."""
     decoded = records.select("fetched_at", "body", decode("body", schema).alias("p"))
-    return decoded.withColumn("_key", F.when(decoded_ok(F.col("p")), F.col(f"p.{key_field}")))
+    return decoded.select("fetched_at", "body", F.when(decoded_ok(F.col("p")), F.col(f"p.{key_field}")).alias("_key"))
+
+
+def _latest_keyed(recs: DataFrame) -> DataFrame:
+    # Keyless records group together under a null key and are dropped by a
+    # flag inside the winner, checked after the aggregate: a filter on the
+    # decoded key itself would be pushed into the scan and parse twice.
+    flagged = recs.select(F.col("_key").isNotNull().alias("_has_key"), F.col("_key").alias("object_id"),
+                          "fetched_at", "body")
+    latest = latest_per_key(flagged, ["object_id"], ["_has_key", "fetched_at", "body"],
+                            extra={"first_fetched_at": F.min("fetched_at")})
+    return latest.where(F.col("_has_key")).drop("_has_key")
 
 
 def stage_api_records(records: DataFrame, schema, key_field: str, as_of=DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
@@ -143,10 +161,7 @@ def stage_api_records(records: DataFrame, schema, key_field: str, as_of=DEFAULT_
     are not JSON or lack the key.
     """
     recs = api_records(records, schema, key_field)
-    good = recs.where(F.col("_key").isNotNull())
-    latest = latest_per_key(good.select(F.col("_key").alias("object_id"), "fetched_at", "body"),
-                            ["object_id"], ["fetched_at", "body"],
-                            extra={"first_fetched_at": F.min("fetched_at")})
+    latest = _latest_keyed(recs)
     staged = (latest.withColumn("object_value", canonical_json("body"))
               .withColumn("update_ts", F.lit(as_of).cast("timestamp_ntz")))
     staged = assign_surrogate_keys(staged, ["first_fetched_at", "object_id"])
@@ -164,9 +179,7 @@ def stage_deliveries(records: DataFrame, as_of=DEFAULT_AS_OF) -> tuple[DataFrame
 
 def latest_deliveries(records: DataFrame) -> DataFrame:
     """Staged delivery bodies without ids: per order_id the record fetched last."""
-    recs = api_records(records, DELIVERY, "order_id").where(F.col("_key").isNotNull())
-    return latest_per_key(recs.select(F.col("_key").alias("object_id"), "fetched_at", "body"),
-                          ["object_id"], ["fetched_at", "body"])
+    return _latest_keyed(api_records(records, DELIVERY, "order_id")).drop("first_fetched_at")
 
 
 def delivery_window_cursor(staged_bodies: DataFrame, previous=INITIAL_TS) -> DataFrame:

@@ -11,16 +11,29 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+MIN_BALANCE_BYTES = 1 << 20
+
+
+def _input_bytes(df: DataFrame) -> int:
+    jvm = df.sparkSession.sparkContext._jvm
+    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
 def balanced(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
     Small exports often come as one row group, which Spark reads in a single
     task; every JSON decode after it would then run on one core. Large inputs
     already split into many partitions and pass through untouched, so no
-    extra shuffle happens at scale.
+    extra shuffle happens at scale; inputs under a megabyte are not worth one.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    if df.rdd.getNumPartitions() < parallelism and _input_bytes(df) >= MIN_BALANCE_BYTES:
         return df.repartition(parallelism)
     return df
 
