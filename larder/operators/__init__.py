@@ -4,8 +4,9 @@ from larder.operators.dedup import first_per_key, latest_per_key
 from larder.operators.keys import assign_surrogate_keys
 from larder.operators.merge import append_log, conform, insert_if_absent, upsert_by_key, upsert_columns
 from larder.operators.resolve import gate_until_first_miss, lookup_surrogate
+from larder.operators.sequence import with_previous
 
 __all__ = [
     "first_per_key", "latest_per_key", "assign_surrogate_keys", "append_log", "conform", "insert_if_absent",
-    "upsert_by_key", "upsert_columns", "gate_until_first_miss", "lookup_surrogate",
+    "upsert_by_key", "upsert_columns", "gate_until_first_miss", "lookup_surrogate", "with_previous",
 ]
