@@ -55,7 +55,8 @@ def build_star(store: TableStore, spark: SparkSession, data_dir: str) -> None:
     users = _write_dim(store, "dm_users", build_dim_users(source_log(store, "user_docs")), "user_login",
                        ["id"])
     rests = _write_dim(store, "dm_restaurants", build_dim_restaurants(restaurants_log), "restaurant_id", ["id"])
-    final = final_orders_of(source_log(store, "order_docs"))
+    # Decoded once and written: the time, order and delivery-time dimensions all read it back.
+    final = store.write("stg_final_orders", final_orders_of(source_log(store, "order_docs")))
     times = _write_dim(store, "dm_timestamps", build_dim_timestamps(final), "order_key", ["id"])
     couriers = _write_dim(store, "dm_couriers", build_dim_couriers(source_log(store, "courier_records")),
                           "courier_key", ["id"])
@@ -64,7 +65,7 @@ def build_star(store: TableStore, spark: SparkSession, data_dir: str) -> None:
     orders, held = build_dim_orders(resolved, hold_unresolved=True)
     orders = _write_dim(store, "dm_orders", orders, "order_key", ["id"])
     store.write("dm_orders_pending", held.select("order_key", "first_ingested_at"))
-    deliveries = staged_deliveries(source_log(store, "delivery_records"))
+    deliveries = store.write("stg_typed_deliveries", staged_deliveries(source_log(store, "delivery_records")))
     delivery_times = _write_dim(store, "dm_delivery_timestamps",
                                 build_dim_timestamps_with_deliveries(final, deliveries), "ts", ["id"])
     fact_d = build_fact_deliveries_corrected(deliveries, couriers, delivery_times)
