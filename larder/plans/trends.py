@@ -9,9 +9,11 @@
 - ``courier_rating_trend``: per courier and calendar month, deliveries, mean
   rating and the change from the courier's previous month with deliveries,
   with the pay tier the mean rating falls in.
+- ``menu_price_changes``: per restaurant and product, the first appearance on
+  the menu and every later version whose price differs from the one before.
 
-All three are grouped aggregates and joins; the per-user rank history uses
-:func:`with_previous`, so one very active user does not land in one task.
+All are grouped aggregates, joins and windows; the rank and price histories
+use :func:`with_previous`, so one very active key does not land in one task.
 """
 
 from __future__ import annotations
@@ -23,9 +25,10 @@ from pyspark.sql import functions as F
 from larder.functions.json_text import decode, decoded_ok
 from larder.functions.money import to_money
 from larder.functions.pay import TIERS
+from larder.plans.decode import MENU_ITEMS_SQL
 from larder.operators.dedup import latest_per_key
 from larder.operators.sequence import with_previous
-from larder.plans.decode import staged_deliveries, staged_users
+from larder.plans.decode import menu_items_of, staged_deliveries, staged_users
 from larder.plans.dimensions import build_dim_couriers
 from larder.plans.facts import build_fact_deliveries_corrected
 from larder.schemas import USER_BALANCE, USER_RANK
@@ -36,6 +39,8 @@ RANK_CHANGE_COLUMNS = ["event_id", "event_ts", "user_id", "order_user_id", "rank
                        "previous_rank_name", "previous_bonus_percent", "change"]
 BALANCE_COLUMNS = ["user_id", "order_user_id", "user_name", "user_login", "balance_date", "balance",
                    "balance_change", "events_count", "last_event_id", "last_event_ts"]
+PRICE_CHANGE_COLUMNS = ["restaurant_key", "product_key", "product_name", "update_ts", "price", "previous_update_ts",
+                        "previous_price", "price_change", "change"]
 RATING_TREND_COLUMNS = ["courier_key", "courier_name", "year", "month", "deliveries_count", "rated_count",
                         "rating_mean", "previous_rating_mean", "rating_change", "pay_tier"]
 
@@ -163,6 +168,32 @@ def courier_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_courier_rating_trend(build_fact_deliveries_corrected(deliveries, couriers), couriers)
 
 
+# --- menu price history --------------------------------------------------------
+
+def build_menu_price_changes(menu_items: DataFrame) -> DataFrame:
+    """Menu rows that open or change a product's price at a restaurant.
+
+    Per (restaurant_key, product_key) the rows are taken in version order
+    (``update_ts``, then menu position). A row is kept when it is the first or
+    its price differs from the previous row's (a null price counts as a value).
+    ``change`` is ``new``, ``up``, ``down`` or null when either price is null.
+    Items without a product id cannot be followed and are left out.
+    """
+    items = menu_items.where(F.col("product_key").isNotNull())
+    x = with_previous(items, ["restaurant_key", "product_key"], ["update_ts", "position"], ["update_ts", "price"],
+                      F.to_date("update_ts"))
+    first = F.col("previous_update_ts").isNull()
+    price, before = F.col("price"), F.col("previous_price")
+    change = F.when(first, "new").when(price > before, "up").when(price < before, "down")
+    kept = x.where(first | ~price.eqNullSafe(before))
+    return kept.select(*PRICE_CHANGE_COLUMNS[:-2], (price - before).alias("price_change"), change.alias("change"))
+
+
+def menu_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price history of every product on every restaurant menu, over all restaurant versions."""
+    return build_menu_price_changes(menu_items_of(read_table(spark, data_dir, "restaurant_docs")))
+
+
 # --- reference SQL (DuckDB over the raw tables registered as views) -------------------
 
 # Rank events with their terms and the previous event of the same user by (event_ts, id).
@@ -277,3 +308,19 @@ SELECT courier_key, courier_name, year, month, deliveries_count, rated_count, ra
             WHEN rating_mean < 4.9 THEN 3 ELSE 4 END AS pay_tier
 FROM p
 """
+
+# First appearance and every price change of a product on a restaurant's menu, over the exploded menus.
+MENU_PRICE_CHANGES_SQL = """
+WITH items AS (
+""" + MENU_ITEMS_SQL + """
+), x AS (
+  SELECT *, lag(update_ts) OVER w AS previous_update_ts, lag(price) OVER w AS previous_price
+  FROM items WHERE product_key IS NOT NULL
+  WINDOW w AS (PARTITION BY restaurant_key, product_key ORDER BY update_ts, position)
+)
+SELECT restaurant_key, product_key, product_name, update_ts, price, previous_update_ts, previous_price,
+       price - previous_price AS price_change,
+       CASE WHEN previous_update_ts IS NULL THEN 'new' WHEN price > previous_price THEN 'up'
+            WHEN price < previous_price THEN 'down' END AS change
+FROM x WHERE previous_update_ts IS NULL OR price IS DISTINCT FROM previous_price
+"""

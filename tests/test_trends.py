@@ -1,4 +1,4 @@
-"""Rank, balance and rating histories: the previous-row operator against brute force, and the jobs against SQL."""
+"""Histories of ranks, balances, ratings and menu prices, against brute force and against SQL."""
 
 import datetime as dt
 import random
@@ -15,6 +15,7 @@ CASES = [
     ("rank_changes", trends.rank_changes, trends.RANK_CHANGES_SQL),
     ("user_balance_history", trends.user_balance_history, trends.USER_BALANCE_HISTORY_SQL),
     ("courier_rating_trend", trends.courier_rating_trend, trends.COURIER_RATING_TREND_SQL),
+    ("menu_price_changes", trends.menu_price_changes, trends.MENU_PRICE_CHANGES_SQL),
 ]
 
 
@@ -89,3 +90,29 @@ def test_pay_tier_bounds(spark):
                                   (Decimal("4.9"),), (Decimal("5"),)], "r decimal(5,2)")
     got = [r.t for r in rows.select(trends.pay_tier(F.col("r")).alias("t")).collect()]
     assert got == [None, 1, 2, 2, 3, 4, 4]
+
+
+def test_menu_price_changes_hand_built(spark):
+    # Made-up menu rows: a price rises, repeats, goes null, comes back lower; one item has no product id.
+    t = dt.datetime(2024, 3, 1, 9)
+    rows = [
+        ("r1", t, 0, "p1", "Soup", Decimal("100.00"), "hot"),
+        ("r1", t + dt.timedelta(days=1), 0, "p1", "Soup", Decimal("120.00"), "hot"),
+        ("r1", t + dt.timedelta(days=2), 0, "p1", "Soup", Decimal("120.00"), "hot"),
+        ("r1", t + dt.timedelta(days=5), 0, "p1", "Soup", None, "hot"),
+        ("r1", t + dt.timedelta(days=9), 1, "p1", "Soup", Decimal("90.00"), "hot"),
+        ("r1", t + dt.timedelta(days=9), 0, None, "Mystery", Decimal("1.00"), "hot"),
+        ("r2", t + dt.timedelta(days=2), 0, "p1", "Soup", Decimal("120.00"), "hot"),
+    ]
+    items = spark.createDataFrame(rows, "restaurant_key string, update_ts timestamp, position int, "
+                                        "product_key string, product_name string, price decimal(14,2), "
+                                        "category string")
+    got = sorted((r.restaurant_key, r.update_ts.day, r.price, r.previous_price, r.change)
+                 for r in trends.build_menu_price_changes(items).collect())
+    assert got == [
+        ("r1", 1, Decimal("100.00"), None, "new"),
+        ("r1", 2, Decimal("120.00"), Decimal("100.00"), "up"),
+        ("r1", 6, None, Decimal("120.00"), None),
+        ("r1", 10, Decimal("90.00"), None, None),
+        ("r2", 3, Decimal("120.00"), None, "new"),
+    ]
