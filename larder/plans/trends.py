@@ -11,6 +11,8 @@
   with the pay tier the mean rating falls in.
 - ``menu_price_changes``: per restaurant and product, the first appearance on
   the menu and every later version whose price differs from the one before.
+- ``order_status_durations``: per current order version, each step of its
+  status history with when it began, when the next began and the time between.
 
 All are grouped aggregates, joins and windows; the rank and price histories
 use :func:`with_previous`, so one very active key does not land in one task.
@@ -28,10 +30,12 @@ from larder.functions.pay import TIERS
 from larder.plans.decode import MENU_ITEMS_SQL
 from larder.operators.dedup import latest_per_key
 from larder.operators.sequence import with_previous
+from larder.functions.time import parse_doc_date
 from larder.plans.decode import menu_items_of, staged_deliveries, staged_users
 from larder.plans.dimensions import build_dim_couriers
 from larder.plans.facts import build_fact_deliveries_corrected
-from larder.schemas import USER_BALANCE, USER_RANK
+from larder.plans.staging import latest_documents
+from larder.schemas import ORDER_DOC, USER_BALANCE, USER_RANK
 from larder.sources.tables import read_table
 
 RANK_CHANGE_COLUMNS = ["event_id", "event_ts", "user_id", "order_user_id", "rank_id", "rank_name", "bonus_percent",
@@ -41,6 +45,8 @@ BALANCE_COLUMNS = ["user_id", "order_user_id", "user_name", "user_login", "balan
                    "balance_change", "events_count", "last_event_id", "last_event_ts"]
 PRICE_CHANGE_COLUMNS = ["restaurant_key", "product_key", "product_name", "update_ts", "price", "previous_update_ts",
                         "previous_price", "price_change", "change"]
+STATUS_STEP_COLUMNS = ["order_key", "restaurant_key", "final_status", "position", "status", "entered_at", "left_at",
+                       "seconds_in_status"]
 RATING_TREND_COLUMNS = ["courier_key", "courier_name", "year", "month", "deliveries_count", "rated_count",
                         "rating_mean", "previous_rating_mean", "rating_change", "pay_tier"]
 
@@ -194,6 +200,35 @@ def menu_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_menu_price_changes(menu_items_of(read_table(spark, data_dir, "restaurant_docs")))
 
 
+# --- order status steps --------------------------------------------------------
+
+def build_order_status_durations(order_docs: DataFrame) -> DataFrame:
+    """One row per status step of every order's current version, in array order.
+
+    ``left_at`` is the time of the next step (null for the last step), and
+    ``seconds_in_status`` the exact difference. The next step is read from the
+    same array, so no rows move between tasks after the latest version is picked.
+    """
+    latest = latest_documents(order_docs).select("object_id", decode("doc", ORDER_DOC).alias("d"))
+    orders = latest.select(F.col("object_id").alias("order_key"), F.col("d.restaurant.id.$oid").alias("restaurant_key"),
+                           F.col("d.final_status").alias("final_status"), F.col("d.statuses").alias("steps"))
+    steps = orders.select("order_key", "restaurant_key", "final_status", "steps",
+                          F.posexplode("steps").alias("position", "step"))
+    following = F.get(F.col("steps"), F.col("position") + 1)
+    entered = parse_doc_date(F.col("step.dttm.$date"))
+    left = parse_doc_date(following["dttm"]["$date"])
+    micros = F.timestamp_diff("MICROSECOND", entered, left)
+    seconds = (micros.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return steps.select("order_key", "restaurant_key", "final_status", F.col("position").cast("int").alias("position"),
+                        F.col("step.status").alias("status"), entered.alias("entered_at"), left.alias("left_at"),
+                        seconds.alias("seconds_in_status"))
+
+
+def order_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status steps of every staged order with the time spent in each."""
+    return build_order_status_durations(read_table(spark, data_dir, "order_docs"))
+
+
 # --- reference SQL (DuckDB over the raw tables registered as views) -------------------
 
 # Rank events with their terms and the previous event of the same user by (event_ts, id).
@@ -324,3 +359,29 @@ SELECT restaurant_key, product_key, product_name, update_ts, price, previous_upd
             WHEN price < previous_price THEN 'down' END AS change
 FROM x WHERE previous_update_ts IS NULL OR price IS DISTINCT FROM previous_price
 """
+
+# Status steps of each order's current version, with the next step's time and the seconds between.
+ORDER_STATUS_DURATIONS_SQL = """
+WITH latest AS (
+  SELECT object_id, doc FROM (
+    SELECT object_id, doc, row_number() OVER (PARTITION BY object_id
+                                              ORDER BY update_ts DESC, ingested_at DESC, doc DESC) AS rn
+    FROM order_docs WHERE json_valid(doc)) WHERE rn = 1
+), steps AS (
+  SELECT object_id, doc, unnest(range(CAST(coalesce(json_array_length(doc, '$.statuses'), 0) AS BIGINT))) AS pos
+  FROM latest
+), typed AS (
+  SELECT object_id AS order_key, json_extract_string(doc, '$.restaurant.id."$oid"') AS restaurant_key,
+         json_extract_string(doc, '$.final_status') AS final_status, CAST(pos AS INTEGER) AS position,
+         json_extract_string(doc, '$.statuses[' || pos || '].status') AS status,
+         TRY_CAST(replace(replace(json_extract_string(doc, '$.statuses[' || pos || '].dttm."$date"'), 'T', ' '), 'Z', '')
+                  AS TIMESTAMP) AS entered_at,
+         TRY_CAST(replace(replace(json_extract_string(doc, '$.statuses[' || (pos + 1) || '].dttm."$date"'), 'T', ' '),
+                          'Z', '') AS TIMESTAMP) AS left_at
+  FROM steps
+)
+SELECT order_key, restaurant_key, final_status, position, status, entered_at, left_at,
+       CAST(CAST(epoch_us(left_at) - epoch_us(entered_at) AS DECIMAL(20,0)) / 1000000 AS DECIMAL(18,6))
+         AS seconds_in_status
+FROM typed
+"""

@@ -1,4 +1,4 @@
-"""Histories of ranks, balances, ratings and menu prices, against brute force and against SQL."""
+"""Histories of ranks, balances, ratings, menu prices and order statuses, against brute force and SQL."""
 
 import datetime as dt
 import random
@@ -16,6 +16,7 @@ CASES = [
     ("user_balance_history", trends.user_balance_history, trends.USER_BALANCE_HISTORY_SQL),
     ("courier_rating_trend", trends.courier_rating_trend, trends.COURIER_RATING_TREND_SQL),
     ("menu_price_changes", trends.menu_price_changes, trends.MENU_PRICE_CHANGES_SQL),
+    ("order_status_durations", trends.order_status_durations, trends.ORDER_STATUS_DURATIONS_SQL),
 ]
 
 
@@ -116,3 +117,26 @@ def test_menu_price_changes_hand_built(spark):
         ("r1", 10, Decimal("90.00"), None, None),
         ("r2", 3, Decimal("120.00"), None, "new"),
     ]
+
+
+def test_order_status_durations_hand_built(spark):
+    # Made-up order documents: the newer version wins, one order has no status list, one has a single step.
+    t = dt.datetime(2024, 6, 1, 8)
+    docs = [
+        ("o1", t, t, '{"restaurant": {"id": {"$oid": "r1"}}, "final_status": "OPEN", "statuses": '
+                     '[{"status": "OPEN", "dttm": {"$date": "2024-06-01T08:00:00.000Z"}}]}'),
+        ("o1", t + dt.timedelta(hours=1), t, '{"restaurant": {"id": {"$oid": "r1"}}, "final_status": "CLOSED", '
+                                             '"statuses": [{"status": "OPEN", "dttm": {"$date": "2024-06-01T08:00:00.000Z"}}, '
+                                             '{"status": "CLOSED", "dttm": {"$date": "2024-06-01T08:30:00.250Z"}}]}'),
+        ("o2", t, t, '{"restaurant": {"id": {"$oid": "r2"}}, "final_status": "OPEN"}'),
+        ("o3", t, t, '{"final_status": "OPEN", "statuses": [{"status": "OPEN", "dttm": {"$date": "2024-06-01T09:00:00Z"}}]}'),
+        ("o4", t, t, "not json"),
+    ]
+    raw = spark.createDataFrame(docs, "object_id string, update_ts timestamp_ntz, ingested_at timestamp_ntz, doc string")
+    got = sorted((r.order_key, r.position, r.status, r.final_status, r.seconds_in_status)
+                 for r in trends.build_order_status_durations(raw).collect())
+    assert got == [
+        ("o1", 0, "OPEN", "CLOSED", Decimal("1800.250000")),
+        ("o1", 1, "CLOSED", "CLOSED", None),
+        ("o3", 0, "OPEN", "OPEN", None),
+    ]
