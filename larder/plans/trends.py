@@ -1,4 +1,4 @@
-"""Histories over the bonus system and the courier API: ranks, balances and rating trends.
+"""Histories and trends: ranks, balances, courier ratings, menu prices and order preparation.
 
 - ``rank_changes``: every decodable user_rank event with the rank's bonus
   percent and payment threshold from the staged rank table, the user's
@@ -13,25 +13,27 @@
   the menu and every later version whose price differs from the one before.
 - ``order_status_durations``: per current order version, each step of its
   status history with when it began, when the next began and the time between.
+- ``restaurant_prep_times``: per restaurant and day, how many orders were
+  cooked and the mean, median and longest seconds spent in COOKING.
 
 All are grouped aggregates, joins and windows; the rank and price histories
-use :func:`with_previous`, so one very active key does not land in one task.
+use :func:`with_previous` and the preparation median uses :func:`exact_median`,
+so one very active key does not land in one task.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.json_text import decode, decoded_ok
 from larder.functions.money import to_money
 from larder.functions.pay import TIERS
-from larder.plans.decode import MENU_ITEMS_SQL
+from larder.functions.time import parse_doc_date
 from larder.operators.dedup import latest_per_key
+from larder.operators.quantile import exact_median
 from larder.operators.sequence import with_previous
-from larder.functions.time import parse_doc_date
-from larder.plans.decode import menu_items_of, staged_deliveries, staged_users
+from larder.plans.decode import MENU_ITEMS_SQL, menu_items_of, staged_deliveries, staged_users
 from larder.plans.dimensions import build_dim_couriers
 from larder.plans.facts import build_fact_deliveries_corrected
 from larder.plans.staging import latest_documents
@@ -47,6 +49,7 @@ PRICE_CHANGE_COLUMNS = ["restaurant_key", "product_key", "product_name", "update
                         "previous_price", "price_change", "change"]
 STATUS_STEP_COLUMNS = ["order_key", "restaurant_key", "final_status", "position", "status", "entered_at", "left_at",
                        "seconds_in_status"]
+PREP_TIME_COLUMNS = ["restaurant_key", "prep_date", "orders_cooked", "mean_seconds", "median_seconds", "max_seconds"]
 RATING_TREND_COLUMNS = ["courier_key", "courier_name", "year", "month", "deliveries_count", "rated_count",
                         "rating_mean", "previous_rating_mean", "rating_change", "pay_tier"]
 
@@ -229,6 +232,31 @@ def order_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_order_status_durations(read_table(spark, data_dir, "order_docs"))
 
 
+def build_restaurant_prep_times(steps: DataFrame) -> DataFrame:
+    """Per restaurant and day a COOKING step began: count, mean, exact median and longest duration.
+
+    Only finished COOKING steps count (those followed by another step).
+    Steps of orders without a restaurant cannot be reported and are left out.
+    """
+    cooking = (steps.where((F.col("status") == "COOKING") & F.col("seconds_in_status").isNotNull()
+                           & F.col("restaurant_key").isNotNull())
+               .select("restaurant_key", F.to_date("entered_at").alias("prep_date"), "seconds_in_status"))
+    keys = ["restaurant_key", "prep_date"]
+    totals = cooking.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("int").alias("orders_cooked"),
+        F.round(F.avg("seconds_in_status"), 6).cast("decimal(18,6)").alias("mean_seconds"),
+        F.max("seconds_in_status").alias("max_seconds"))
+    medians = exact_median(cooking, keys, "seconds_in_status", "_median")
+    out = totals.join(medians, keys, "left")
+    return out.select("restaurant_key", "prep_date", "orders_cooked", "mean_seconds",
+                      F.col("_median").cast("decimal(19,7)").alias("median_seconds"), "max_seconds")
+
+
+def restaurant_prep_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily preparation times of every restaurant from its orders' status histories."""
+    return build_restaurant_prep_times(build_order_status_durations(read_table(spark, data_dir, "order_docs")))
+
+
 # --- reference SQL (DuckDB over the raw tables registered as views) -------------------
 
 # Rank events with their terms and the previous event of the same user by (event_ts, id).
@@ -385,3 +413,23 @@ SELECT order_key, restaurant_key, final_status, position, status, entered_at, le
          AS seconds_in_status
 FROM typed
 """
+
+# COOKING durations per restaurant and day, with the median taken from the middle one or two ranks.
+RESTAURANT_PREP_TIMES_SQL = """
+WITH steps AS (
+""" + ORDER_STATUS_DURATIONS_SQL + """
+), cooking AS (
+  SELECT restaurant_key, CAST(entered_at AS DATE) AS prep_date, seconds_in_status AS s
+  FROM steps WHERE status = 'COOKING' AND seconds_in_status IS NOT NULL AND restaurant_key IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY restaurant_key, prep_date ORDER BY s) AS rn,
+         count(*) OVER (PARTITION BY restaurant_key, prep_date) AS n
+  FROM cooking
+)
+SELECT restaurant_key, prep_date, CAST(count(*) AS INTEGER) AS orders_cooked,
+       CAST(round(avg(s), 6) AS DECIMAL(18,6)) AS mean_seconds,
+       CAST((CAST(max(s) FILTER (WHERE rn = (n + 1) // 2) AS DECIMAL(38,7))
+             + CAST(max(s) FILTER (WHERE rn = (n + 2) // 2) AS DECIMAL(38,7))) / 2 AS DECIMAL(19,7)) AS median_seconds,
+       max(s) AS max_seconds
+FROM ranked GROUP BY restaurant_key, prep_date
+"""

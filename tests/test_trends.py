@@ -1,4 +1,4 @@
-"""Histories of ranks, balances, ratings, menu prices and order statuses, against brute force and SQL."""
+"""Histories and trends of ranks, balances, ratings, prices and orders, against brute force and SQL."""
 
 import datetime as dt
 import random
@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from larder.operators.quantile import exact_median
 from larder.operators.sequence import with_previous
 from larder.plans import trends
 from tests.helpers import duckdb_rows, normalized, spark_rows
@@ -17,6 +18,7 @@ CASES = [
     ("courier_rating_trend", trends.courier_rating_trend, trends.COURIER_RATING_TREND_SQL),
     ("menu_price_changes", trends.menu_price_changes, trends.MENU_PRICE_CHANGES_SQL),
     ("order_status_durations", trends.order_status_durations, trends.ORDER_STATUS_DURATIONS_SQL),
+    ("restaurant_prep_times", trends.restaurant_prep_times, trends.RESTAURANT_PREP_TIMES_SQL),
 ]
 
 
@@ -140,3 +142,22 @@ def test_order_status_durations_hand_built(spark):
         ("o1", 1, "CLOSED", "CLOSED", None),
         ("o3", 0, "OPEN", "OPEN", None),
     ]
+
+
+def test_exact_median_matches_brute_force(spark):
+    rng = random.Random(11)
+    rows = []
+    # Group "hot" holds most rows (an even count, with ties); others are odd, single, or all null.
+    for group, n in [("hot", 800), ("odd", 7), ("one", 1), ("pair", 2)]:
+        rows += [(group, Decimal(rng.randrange(0, 5000)) / 100) for _ in range(n)]
+    rows += [("hot", None), ("nulls", None), ("nulls", None)]
+    df = spark.createDataFrame(rows, "g string, v decimal(10,2)").repartition(6)
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
+
+    want = {}
+    for group in {g for g, _ in rows}:
+        vals = sorted(v for g, v in rows if g == group and v is not None)
+        if vals:
+            n = len(vals)
+            want[group] = (vals[(n - 1) // 2] + vals[n // 2]) / 2
+    assert got == want
