@@ -174,7 +174,8 @@ def courier_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly rating trend of every courier over the staged deliveries."""
     couriers = build_dim_couriers(read_table(spark, data_dir, "courier_records"), with_ids=False)
     deliveries = staged_deliveries(read_table(spark, data_dir, "delivery_records"))
-    return build_courier_rating_trend(build_fact_deliveries_corrected(deliveries, couriers), couriers)
+    trend = build_courier_rating_trend(build_fact_deliveries_corrected(deliveries, couriers), couriers)
+    return trend.select(*RATING_TREND_COLUMNS)
 
 
 # --- menu price history --------------------------------------------------------
@@ -229,7 +230,7 @@ def build_order_status_durations(order_docs: DataFrame) -> DataFrame:
 
 def order_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status steps of every staged order with the time spent in each."""
-    return build_order_status_durations(read_table(spark, data_dir, "order_docs"))
+    return build_order_status_durations(read_table(spark, data_dir, "order_docs")).select(*STATUS_STEP_COLUMNS)
 
 
 def build_restaurant_prep_times(steps: DataFrame) -> DataFrame:
@@ -254,7 +255,8 @@ def build_restaurant_prep_times(steps: DataFrame) -> DataFrame:
 
 def restaurant_prep_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily preparation times of every restaurant from its orders' status histories."""
-    return build_restaurant_prep_times(build_order_status_durations(read_table(spark, data_dir, "order_docs")))
+    steps = build_order_status_durations(read_table(spark, data_dir, "order_docs"))
+    return build_restaurant_prep_times(steps).select(*PREP_TIME_COLUMNS)
 
 
 # --- reference SQL (DuckDB over the raw tables registered as views) -------------------
