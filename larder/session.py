@@ -6,6 +6,8 @@ entry point pins the session zone to UTC before building a plan.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,45 +21,49 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    ``spark.checkpoint.dir`` is read from the session; the folder is only
-    registered with the context when the context does not know it yet.
+    A session that runs in this process alone may leave it unset and gets a
+    temporary folder. A cluster must name one, because executors cannot see
+    the driver's own disk.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            if not re.fullmatch(r"local(\[.*\])?", sc.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            configured = tempfile.mkdtemp(prefix="larder-")
         sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint when one is configured.
+    """Cut the lineage of ``df``: write its rows once to the checkpoint folder and read them from there."""
+    checkpoint_dir(df.sparkSession)
+    # Cached first so that writing the checkpoint does not compute the plan a second time.
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
-    Without a checkpoint folder the plan is returned unchanged; callers only
-    use this on deterministic plans, so recomputation yields the same rows.
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the checkpoint folder and read it back.
+
+    Unlike a checkpoint, the table keeps its columns apart and its size is
+    known to the planner. The folder stays until the cluster clears its
+    checkpoints, because the returned frame reads from it.
     """
-    if checkpoint_dir(df.sparkSession):
-        # Cached first so that writing the checkpoint does not compute the plan a second time.
-        cached = df.persist()
-        out = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return out
-    return df
+    path = new_workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """A cluster-visible folder for tables that jobs write and read back.
-
-    The checkpoint folder is preferred; otherwise the SQL warehouse folder.
-    """
-    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    """A folder all executors see, for tables that jobs write and read back."""
+    return checkpoint_dir(spark).rstrip("/")
 
 
 def new_workspace(spark: SparkSession, name: str) -> str:
