@@ -76,10 +76,13 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
     """
     lines = stored(distinct_lines(docs, min_chars), "lines")
     per_document = lines.select("line", "doc_id").distinct()
-    repeated = per_document.groupBy("line").count().filter(F.col("count") >= min_documents).select("line")
+    # Stored, so that the join below deals out both sides itself and can split a line that most documents have.
+    repeated = stored(per_document.groupBy("line").count().filter(F.col("count") >= min_documents).select("line"),
+                      "repeated-lines")
     dropped = stored(lines.select("row_key", "line").join(repeated, "line")
-                     .groupBy("row_key").agg(F.collect_set("line").alias("repeated")), "repeated-lines")
-    keyed = docs.select(F.struct("*").alias("doc"), _row_key().alias("row_key")).join(dropped, "row_key", "left")
+                     .groupBy("row_key").agg(F.collect_set("line").alias("repeated")), "dropped-lines")
+    keyed = docs.select(F.struct("*").alias("doc"), _row_key().alias("row_key")).join(
+        dropped.hint("merge"), "row_key", "left")
     result = keyed.select("doc", without_lines(F.col("doc.text"), F.col("repeated"), min_chars).alias("lines"))
     return result.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != "lines"], "lines")
 
