@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -43,6 +43,12 @@ def features(word: str) -> list[str]:
     return [word + " ", *(word[:n] for n in STEM_LENGTHS if n < len(word))]
 
 
+def sentence_features(text: str) -> list[set[str]]:
+    """The features of each sentence."""
+    return [{feature for word in set(WORD.findall(sentence.lower())) for feature in features(word)}
+            for sentence in SENTENCE.findall(text)]
+
+
 class Model(NamedTuple):
     """Evidence per feature, and the chance that a document is toxic for no visible reason."""
 
@@ -83,29 +89,28 @@ def train(texts: list[str], labels: list[int], min_sentences: int = 3, penalty:
     toxic = np.asarray(labels, bool)
     if not toxic.any():
         return Model({}, min(0.1, 1 / (len(labels) + 1)))
-    in_sentences: dict[str, set[int]] = defaultdict(set)
-    in_documents = (Counter(), Counter())
-    bags = []
-    for text, label in zip(texts, toxic):
-        sentences = [{feature for word in set(WORD.findall(s.lower())) for feature in features(word)}
-                     for s in SENTENCE.findall(text)]
-        bags.append(sentences)
-        in_documents[int(label)].update(set().union(*sentences))
-        if label:
-            for sentence in sentences:
-                mark = hash(frozenset(sentence))
-                for feature in sentence:
-                    in_sentences[feature].add(mark)
+    different, in_sentences, in_documents = set(), Counter(), (Counter(), Counter())
+    for text in (text for text, label in zip(texts, toxic) if label):
+        sentences = sentence_features(text)
+        in_documents[1].update(set().union(*sentences))
+        for sentence in sentences:
+            mark = hash(frozenset(sentence))
+            if mark not in different:
+                different.add(mark)
+                in_sentences.update(sentence)
+    candidates = {feature for feature, n in in_sentences.items() if n >= min_sentences}
+    for text in (text for text, label in zip(texts, toxic) if not label):
+        in_documents[0].update(candidates & set().union(*sentence_features(text)))
     rates = [1 / max(1, (~toxic).sum()), 1 / toxic.sum()]
     vocabulary = {feature: i for i, feature in enumerate(sorted(
-        feature for feature, seen in in_sentences.items() if len(seen) >= min_sentences
-        and in_documents[1][feature] * rates[1] >= 2 * in_documents[0][feature] * rates[0]))}
+        feature for feature in candidates
+        if in_documents[1][feature] * rates[1] >= 2 * in_documents[0][feature] * rates[0]))}
     pairs, owners = [], []
-    for document, sentences in enumerate(bags):
-        for sentence in sentences:
-            known = [vocabulary[feature] for feature in sentence & vocabulary.keys()]
+    for document, text in enumerate(texts):
+        for sentence in sentence_features(text):
+            known = [vocabulary[feature] for feature in sentence if feature in vocabulary]
             if known:
-                pairs.extend((len(owners), word) for word in known)
+                pairs.extend((len(owners), feature) for feature in known)
                 owners.append(document)
     sentence_of, word_of = np.array(pairs, np.int64).reshape(-1, 2).T
     owners = np.array(owners, np.int64)
