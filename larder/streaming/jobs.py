@@ -68,8 +68,13 @@ def merge_sales(current: DataFrame | None, new: DataFrame) -> DataFrame:
     return latest_per_key(both, ["order_key", "product_key"], ["event_id", "position"])
 
 
-def process_outbox_batch(store: TableStore, batch: DataFrame) -> DataFrame:
-    """Resolve a batch plus pending events against the current dimensions; returns the new sales rows."""
+def process_outbox_batch(store: TableStore, batch: DataFrame,
+                         on_sales: Callable[[DataFrame], None] = lambda rows: None) -> None:
+    """Resolve a batch plus pending events against the current dimensions and merge the new sales rows.
+
+    ``on_sales`` takes the new rows before their events stop being pending, so
+    what it stores is complete even when the run stops right after it.
+    """
     pending = store.read(PENDING_EVENTS)
     events = batch.select("id", "event_ts", "event_type", "event_value").where(
         F.col("event_type") == "bonus_transaction")
@@ -79,8 +84,8 @@ def process_outbox_batch(store: TableStore, batch: DataFrame) -> DataFrame:
                                            hold_unresolved=True)
     new_rows = store.write(f"{SALES}_batch", sales.select(*SALES_COLUMNS, "event_id", "position"))
     store.write(SALES, merge_sales(store.read(SALES), new_rows))
+    on_sales(new_rows)
     store.write(PENDING_EVENTS, events.join(held.select(F.col("event_id").alias("id")), "id", "left_semi"))
-    return new_rows
 
 
 def outbox_handler(store: TableStore) -> Callable[[DataFrame, int], None]:
@@ -89,14 +94,27 @@ def outbox_handler(store: TableStore) -> Callable[[DataFrame, int], None]:
     return handle
 
 
+UNSETTLED_DAYS = "dm_settlement_unsettled_days"
+
+
 def settlement_handler(store: TableStore) -> Callable[[DataFrame, int], None]:
-    """Turn the batch into sales rows, then recompute every restaurant-day they touch."""
+    """Turn the batch into sales rows, then recompute every restaurant-day they touch.
+
+    Touched days are stored until the mart holds them, so a run stopped at any
+    write leaves them for the next one.
+    """
     def handle(batch: DataFrame, epoch: int) -> None:
-        new_rows = process_outbox_batch(store, batch)
         orders, times, rests = store.read("dm_orders"), store.read("dm_timestamps"), store.read("dm_restaurants")
-        days = touched_days(new_rows, orders, times)
+
+        def remember(new_rows: DataFrame) -> None:
+            days, waiting = touched_days(new_rows, orders, times), store.read(UNSETTLED_DAYS)
+            store.write(UNSETTLED_DAYS, days if waiting is None else days.unionByName(waiting).distinct())
+
+        process_outbox_batch(store, batch, remember)
+        days = store.read(UNSETTLED_DAYS)
         store.write("dm_settlement_report", settle_touched_days(
             store.read("dm_settlement_report"), days, store.read(SALES), orders, times, rests))
+        store.write(UNSETTLED_DAYS, days.limit(0))
     return handle
 
 

@@ -8,7 +8,7 @@ import shutil
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from larder.plans import facts, staging
+from larder.plans import facts, marts, staging
 from larder.plans.dimensions import build_dim_couriers
 from larder.schemas import API_RECORDS, DOC_EXPORT, OUTBOX
 from larder.sources.store import TableStore
@@ -92,3 +92,34 @@ def test_delivery_stream_equals_the_corrected_fact(spark, sf0001, tmp_path):
     got = sorted(tuple(r) for r in store.read("dm_delivery").collect())
     want = sorted(tuple(r) for r in facts.fact_deliveries_corrected(spark, sf0001).collect())
     assert got == want
+
+
+class Stopped(Exception):
+    """Raised in place of a crash."""
+
+
+def test_live_settlement_survives_a_stop_after_any_write(spark, sf0001, tmp_path):
+    outbox = read_table(spark, sf0001, "outbox")
+    middle = outbox.approxQuantile("id", [0.5], 0.0)[0]
+    batches = [outbox.where(F.col("id") <= middle), outbox.where(F.col("id") > middle)]
+    store = TableStore(spark, str(tmp_path / "wh"))
+    jobs._prepare_dims(store, spark, sf0001)
+    handle, write = jobs.settlement_handler(store), store.write
+    for number, batch in enumerate(batches):
+        for allowed in (1, 2, 3, 4, 5, 99):
+            left = [allowed]
+
+            def stopping_write(*args, **kwargs):
+                if not left[0]:
+                    raise Stopped
+                left[0] -= 1
+                return write(*args, **kwargs)
+
+            store.write = stopping_write
+            try:
+                handle(batch, number)
+            except Stopped:
+                assert allowed < 99
+    got = sorted(tuple(r) for r in store.read("dm_settlement_report").select(*marts.SETTLEMENT_COLUMNS).collect())
+    assert got == sorted(tuple(r) for r in marts.mart_restaurant_settlement(spark, sf0001).collect())
+    assert store.read(jobs.UNSETTLED_DAYS).count() == 0
