@@ -25,8 +25,9 @@ def parse_api_ts(text: Column | str) -> Column:
 
 
 def to_second(ts: Column | str) -> Column:
-    """Cut a timestamp_ntz to the second."""
-    return F.date_trunc("second", _c(ts)).cast("timestamp_ntz")
+    """Cut a timestamp_ntz to the second, whatever the session's zone."""
+    fraction = F.date_part(F.lit("SECOND"), _c(ts)) % 1
+    return _c(ts) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), fraction)
 
 
 def calendar_parts(ts: Column | str) -> list[Column]:

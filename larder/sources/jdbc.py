@@ -17,9 +17,9 @@ def scan_keyset(spark: SparkSession, url: str, table: str, cursor: int = -1, lim
     props = dict(properties or {})
     bounds = (spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table} "
                                    f"WHERE {key} > {int(cursor)}) b", properties=props).first())
-    if bounds is None or bounds["LO"] is None:
+    if bounds is None or bounds[0] is None:
         return spark.read.jdbc(url, table, properties=props).where(F.lit(False))
-    lo, hi = int(bounds["LO"]), int(bounds["HI"])
+    lo, hi = map(int, bounds)  # by position: databases differ in the case of the names
     df = spark.read.jdbc(url, table, column=key, lowerBound=lo, upperBound=hi + 1,
                          numPartitions=max(1, min(num_partitions, hi - lo + 1)), properties=props)
     df = df.where(F.col(key) > F.lit(cursor))

@@ -73,3 +73,14 @@ def test_tier_pay_boundaries(spark):
                      F.round(pay_corrected(rate, amount), 2).cast("decimal(14,2)").alias("fix")).collect()
     for (r, s, ref, fix), row in zip(TIER_CASES, rows):
         assert (row["ref"], row["fix"]) == (Decimal(ref), Decimal(fix)), (r, s)
+
+
+def test_cutting_to_the_second_ignores_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:  # 02:30 does not exist in Berlin on this day
+        row = spark.sql("select timestamp_ntz'2025-03-30 02:30:15.987654' as ts").select(
+            to_second("ts").cast("string").alias("cut")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row.cut == "2025-03-30 02:30:15"
