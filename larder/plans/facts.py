@@ -149,18 +149,20 @@ def build_fact_deliveries(deliveries: DataFrame, times: DataFrame, couriers: Dat
     return d.join(c, "courier_key").join(t, "delivery_ts")
 
 
-def build_fact_deliveries_corrected(deliveries: DataFrame, couriers: DataFrame,
+def build_fact_deliveries_corrected(deliveries: DataFrame, couriers: DataFrame | None = None,
                                     times: DataFrame | None = None) -> DataFrame:
     """One row per staged delivery with a parsable time and a known courier; any numeric values accepted.
 
+    Reports per courier leave ``couriers`` out and join them after grouping,
+    so that a busy courier's deliveries are added up before they meet in one task.
     With ``times`` (a time dimension holding every delivery second) the time
     surrogate ``delivery_ts_sid`` is added.
     """
     d = (deliveries.where(F.col("order_id").isNotNull() & F.col("delivery_ts_full").isNotNull()
                           & F.col("numeric_ok"))
          .withColumn("delivery_ts", to_second("delivery_ts_full")))
-    c = reduce_dimension(couriers, "courier_key", "courier_key", "courier_sid")
-    fact = d.join(c, "courier_key")
+    fact = d if couriers is None else d.join(
+        reduce_dimension(couriers, "courier_key", "courier_key", "courier_sid"), "courier_key")
     if times is not None:
         t = times.select(F.col("ts").alias("delivery_ts"), F.col("id").alias("delivery_ts_sid"))
         fact = fact.join(t, "delivery_ts", "left")

@@ -18,9 +18,10 @@ from larder.operators.keys import assign_surrogate_keys
 from larder.operators.merge import append_log, upsert_by_key
 from larder.plans.marts import SINCE, closed_order_sales, restaurant_names, settlement_amounts, settlement_sums
 from larder.functions.json_text import canonical_json
-from larder.plans.staging import (DEFAULT_AS_OF, INITIAL_TS, OUTBOX_HORIZON_DAYS, api_records, latest_documents,
-                                  outbox_window, versions_after)
+from larder.plans.staging import (DEFAULT_AS_OF, INITIAL_TS, OUTBOX_HORIZON_DAYS, api_records, delivery_window_cursor,
+                                  latest_documents, outbox_window, versions_after)
 from larder.schemas import API_RECORDS, COURIER, DELIVERY, DOC_EXPORT
+from larder.session import stored
 from larder.sources.store import TableStore
 
 DOC_STAGING = {"restaurant_docs": "stg_restaurants", "user_docs": "stg_users", "order_docs": "stg_orders"}
@@ -34,7 +35,11 @@ def carry_ids(fresh: DataFrame, previous: DataFrame | None, key: str | Sequence[
     table is recomputed on every run.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    base = fresh.drop(id_col) if id_col in fresh.columns else fresh
+    if id_col in order:  # the builder already ranked the rows in arrival order
+        order = ["_arrival" if column == id_col else column for column in order]
+        ranked = fresh.withColumnRenamed(id_col, "_arrival")
+        return carry_ids(ranked, previous, key, order, id_col).drop("_arrival")
+    base = fresh.drop(id_col)
     if previous is None:
         return assign_surrogate_keys(base, order, id_col=id_col)
     known = previous.select(*keys, id_col)
@@ -135,13 +140,27 @@ def merge_api_records(current: DataFrame | None, records: DataFrame, schema, key
 
 
 def land_api(store: TableStore, records: DataFrame, source: str, as_of=DEFAULT_AS_OF) -> None:
-    """Land one fetch of courier or delivery records; rejects go to ``<source>_rejects``."""
+    """Land the courier or delivery records that the source's log lacks.
+
+    Bodies without a key go to ``<source>_rejects``, each once. The log is
+    written after the tables built from it, so records of a stopped run are
+    taken again. The cursor is the start of the next window to fetch: the
+    latest ``delivery_ts`` for deliveries, ``as_of`` for couriers.
+    """
     schema, key, table = ((COURIER, "_id", "stg_couriers") if source == "courier_records"
                           else (DELIVERY, "order_id", "stg_deliveries"))
-    store.append(f"{source}_log", records.select("fetched_at", "body"))
-    staged, rejects = merge_api_records(store.read(table), records, schema, key, as_of)
+    new = stored(records.select("fetched_at", "body").distinct()
+                 .join(source_log(store, source), ["fetched_at", "body"], "left_anti"), source)
+    if new.isEmpty():
+        return
+    staged, rejects = merge_api_records(store.read(table), new, schema, key, as_of)
     store.write(table, staged)
-    store.append(f"{source}_rejects", rejects)
+    bodies = rejects.groupBy("body").agg(F.min("fetched_at").alias("fetched_at")).select("fetched_at", "body")
+    known = store.read_log(f"{source}_rejects", API_RECORDS)
+    store.append(f"{source}_rejects", bodies if known is None else bodies.join(known, "body", "left_anti"))
+    store.append(f"{source}_log", new)
+    if source == "delivery_records":
+        as_of = delivery_window_cursor(new, store.cursor(table, INITIAL_TS)).first().cursor_ts
     store.save_cursor(table, as_of)
 
 

@@ -249,14 +249,14 @@ def mart_courier_ledger(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 def mart_courier_ledger_corrected(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Monthly courier ledger with floor-inclusive tiers and commission on tips only."""
     deliveries, couriers, _ = delivery_inputs(spark, data_dir)
-    facts = build_fact_deliveries_corrected(deliveries, couriers)
+    facts = build_fact_deliveries_corrected(deliveries)
     return build_ledger_corrected(facts, couriers, as_of).select(*LEDGER_COLUMNS)
 
 
 def courier_ledger_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrected courier ledger for every month with deliveries."""
     deliveries, couriers, _ = delivery_inputs(spark, data_dir)
-    facts = build_fact_deliveries_corrected(deliveries, couriers)
+    facts = build_fact_deliveries_corrected(deliveries)
     return build_ledger_backfill(facts, couriers).select(*LEDGER_COLUMNS)
 
 
@@ -282,14 +282,6 @@ _STAGED_DELIVERIES_SQL = """
         FROM staged
     ), paid AS (
         SELECT *,
-               CASE WHEN rate_exact < 4 AND order_sum * 0.05 > 100 THEN order_sum * 0.05
-                    WHEN rate_exact < 4 AND order_sum * 0.05 < 100 THEN 100
-                    WHEN rate_exact < 4.5 AND order_sum * 0.07 > 150 THEN order_sum * 0.07
-                    WHEN rate_exact < 4.5 AND order_sum * 0.07 < 150 THEN 150
-                    WHEN rate_exact < 4.9 AND order_sum * 0.08 > 175 THEN order_sum * 0.08
-                    WHEN rate_exact < 4.9 AND order_sum * 0.08 < 175 THEN 175
-                    WHEN rate_exact >= 4.9 AND order_sum * 0.10 > 200 THEN order_sum * 0.10
-                    ELSE 200 END AS pay_ref,
                CASE WHEN rate_exact < 4 THEN greatest(coalesce(order_sum * 0.05, 100), 100)
                     WHEN rate_exact < 4.5 THEN greatest(coalesce(order_sum * 0.07, 150), 150)
                     WHEN rate_exact < 4.9 THEN greatest(coalesce(order_sum * 0.08, 175), 175)
@@ -297,10 +289,9 @@ _STAGED_DELIVERIES_SQL = """
         FROM typed
     )"""
 
-# Courier pay of every staged delivery under both tier rules.
-COURIER_DELIVERY_PAY_SQL = "WITH" + _STAGED_DELIVERIES_SQL + """
+# Courier pay of every staged delivery under the floor-inclusive tiers.
+COURIER_CORRECTED_PAY_SQL = "WITH" + _STAGED_DELIVERIES_SQL + """
 SELECT order_id, delivery_id, rate, order_sum,
-       CAST(round(pay_ref, 2) AS DECIMAL(14,2)) AS pay_reference,
        CAST(round(pay_fix, 2) AS DECIMAL(14,2)) AS pay_corrected
 FROM paid
 """

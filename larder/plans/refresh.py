@@ -39,10 +39,11 @@ def land_all(store: TableStore, spark: SparkSession, data_dir: str, as_of=DEFAUL
         land_documents(store, read_table(spark, data_dir, source), source)
     land_by_id(store, read_table(spark, data_dir, "ranks"), "stg_ranks")
     land_by_id(store, read_table(spark, data_dir, "bonus_users"), "stg_bonus_users")
-    land_outbox(store, read_table(spark, data_dir, "outbox"), as_of, outbox_horizon_days)
+    # A new log starts with the whole history: the id cursor would pass older events for good.
+    horizon = outbox_horizon_days if store.exists("stg_outbox") else None
+    land_outbox(store, read_table(spark, data_dir, "outbox"), as_of, horizon)
     for source in ("courier_records", "delivery_records"):
-        if store.cursor("stg_couriers" if source == "courier_records" else "stg_deliveries") != as_of:
-            land_api(store, read_table(spark, data_dir, source), source, as_of)
+        land_api(store, read_table(spark, data_dir, source), source, as_of)
 
 
 def _write_dim(store: TableStore, table: str, fresh: DataFrame, key, order) -> DataFrame:
@@ -96,16 +97,26 @@ def build_marts(store: TableStore, as_of=DEFAULT_AS_OF, strict: bool = False) ->
     mart = store.write("dm_settlement_report", build_settlement(sales, orders, times, rests))
     store.save_cursor("cdm_settlement", mart.agg(F.max("settlement_date")).first()[0])
     couriers, deliveries = store.read("dm_couriers"), store.read("dm_delivery")
-    store.write("dm_courier_ledger", build_ledger_corrected(deliveries, couriers, as_of))
+    write_ledger_month(store, build_ledger_corrected(deliveries, couriers, as_of), as_of)
     return mart
 
 
+def write_ledger_month(store: TableStore, ledger: DataFrame, as_of) -> DataFrame:
+    """Replace the month before ``as_of`` in the stored courier ledger; all other months stay."""
+    stored = store.read("dm_courier_ledger")
+    if stored is not None:
+        month = F.add_months(F.lit(as_of).cast("timestamp_ntz").cast("date"), -1)
+        replaced = (F.col("settlement_year") == F.year(month)) & (F.col("settlement_month") == F.month(month))
+        ledger = stored.where(~replaced).unionByName(ledger)
+    return store.write("dm_courier_ledger", ledger, partition_by=["settlement_year", "settlement_month"])
+
+
 def refresh(spark: SparkSession, data_dir: str, root: str, as_of=DEFAULT_AS_OF, strict: bool = False,
             outbox_horizon_days: int | None = OUTBOX_HORIZON_DAYS) -> DataFrame:
     """Run every load of the warehouse under ``root`` and return the committed settlement mart.
 
-    ``outbox_horizon_days=None`` backfills the whole outbox history on the
-    first run instead of only the look-back window.
+    The first run loads the whole outbox history; later runs take new events
+    of the last ``outbox_horizon_days`` days, or all new ones when it is None.
     """
     prepare(spark)
     store = TableStore(spark, root)

@@ -93,7 +93,8 @@ def versions_after(raw: DataFrame, cursor_ts, cursor_key: str) -> DataFrame:
     """Versions strictly after the cursor pair ``(update_ts, object_id)``, compared at full precision."""
     after = F.struct("update_ts", "object_id") > F.struct(
         F.lit(cursor_ts).cast("timestamp_ntz"), F.lit(cursor_key))
-    return document_versions(raw.where(after))
+    # The comparison of the pair cannot reach the scan; the one of its first part can and skips old row groups.
+    return document_versions(raw.where(F.col("update_ts") >= F.lit(cursor_ts).cast("timestamp_ntz")).where(after))
 
 
 def next_batch(raw: DataFrame, cursor_ts=INITIAL_TS, cursor_key: str = "", n: int = DOC_BATCH_LIMIT) -> DataFrame:

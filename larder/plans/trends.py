@@ -174,7 +174,7 @@ def courier_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly rating trend of every courier over the staged deliveries."""
     couriers = build_dim_couriers(read_table(spark, data_dir, "courier_records"), with_ids=False)
     deliveries = staged_deliveries(read_table(spark, data_dir, "delivery_records"))
-    trend = build_courier_rating_trend(build_fact_deliveries_corrected(deliveries, couriers), couriers)
+    trend = build_courier_rating_trend(build_fact_deliveries_corrected(deliveries), couriers)
     return trend.select(*RATING_TREND_COLUMNS)
 
 

@@ -1,11 +1,12 @@
 """Laws of the incremental loads: split runs equal one load, replays change nothing."""
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
 
-from larder.plans import marts, refresh, staging
-from larder.plans.incremental import land_by_id, land_documents, land_outbox
+from larder.plans import facts, marts, refresh, staging
+from larder.plans.incremental import carry_ids, land_api, land_by_id, land_documents, land_outbox, source_log
 from larder.sources.store import TableStore
 from larder.sources.tables import read_table
 
@@ -72,3 +73,44 @@ def test_reference_cursor_settlement_only_keeps_days_it_could_settle(spark, sf00
     assert keys.subtract(full.select("restaurant_key", "settlement_date")).count() == 0
     joined = frozen.alias("a").join(full.alias("b"), ["restaurant_key", "settlement_date"])
     assert joined.where(F.col("a.orders_count") > F.col("b.orders_count")).count() == 0
+
+
+def test_new_deliveries_are_landed_when_as_of_stays(spark, sf0001, tmp_path):
+    records = read_table(spark, sf0001, "delivery_records").where("get_json_object(body, '$.order_id') is not null")
+    order = F.get_json_object("body", "$.order_id")
+    first, later = (records.where(F.crc32(order) % 2 == part) for part in (0, 1))
+    store = TableStore(spark, str(tmp_path / "wh"))
+    land_api(store, first, "delivery_records")
+    land_api(store, records, "delivery_records")
+    land_api(store, later, "delivery_records")  # nothing new
+    staged = store.read("stg_deliveries")
+    assert staged.count() == records.select(order).distinct().count()
+    assert source_log(store, "delivery_records").count() == records.distinct().count()
+    latest = staging.delivery_window_cursor(records).first().cursor_ts
+    assert store.cursor("stg_deliveries") == latest
+
+
+def test_the_stored_ledger_keeps_other_months(spark, sf0001, tmp_path):
+    deliveries, couriers, _ = facts.delivery_inputs(spark, sf0001)
+    fact = facts.build_fact_deliveries_corrected(deliveries, couriers)
+    store = TableStore(spark, str(tmp_path / "wh"))
+    for as_of in (dt.datetime(2025, 3, 1), dt.datetime(2025, 1, 1), dt.datetime(2025, 3, 1)):
+        refresh.write_ledger_month(store, marts.build_ledger_corrected(fact, couriers, as_of), as_of)
+    months = "(settlement_year, settlement_month) in ((2025, 2), (2024, 12))"
+    got = sorted(tuple(r) for r in store.read("dm_courier_ledger").select(*marts.LEDGER_COLUMNS).collect())
+    assert got and got == sorted(tuple(r) for r in marts.courier_ledger_backfill(spark, sf0001).where(months).collect())
+
+
+def test_new_dimension_rows_get_ids_in_arrival_order(spark):
+    ranked = spark.range(1, 20_001).select("id", F.format_string("k%05d", "id").alias("key"))
+    previous = carry_ids(ranked.where("id <= 100"), None, "key", ["id"])
+    carried = carry_ids(ranked, previous, "key", ["id"])
+    assert carried.where("concat('k', lpad(id, 5, '0')) != key").count() == 0
+    new = carried.where("id > 100").select(F.spark_partition_id().alias("p")).distinct()
+    assert new.count() > 1
+
+
+def test_document_cursor_reaches_the_scan(spark, sf0001):
+    versions = staging.versions_after(read_table(spark, sf0001, "order_docs"), dt.datetime(2025, 1, 1), "")
+    plan = versions._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(update_ts" in plan
