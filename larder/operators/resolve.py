@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.session import stored
+
 
 def lookup_surrogate(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, id_col: str,
                      out_col: str) -> DataFrame:
@@ -23,9 +25,11 @@ def lookup_surrogate(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str,
 def gate_until_first_miss(df: DataFrame, order: Sequence[str], resolved: Column | str) -> tuple[DataFrame, DataFrame]:
     """Accept rows in ``order`` up to the first unresolved one; it and later rows wait.
 
-    Returns ``(accepted, held)``. The stop position is a scalar subquery, so
-    no row leaves the cluster.
+    Returns ``(accepted, held)``. The rows are stored once, because both the
+    stop position and the two results are read from them. The stop position is
+    a scalar subquery, so no row leaves the cluster.
     """
+    df = stored(df, "gate")
     res = F.col(resolved) if isinstance(resolved, str) else resolved
     pos = F.struct(*[F.col(c) for c in order])
     stop = df.where(~res).select(F.min(pos)).scalar()

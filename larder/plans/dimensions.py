@@ -269,7 +269,7 @@ def orders_waiting_for_dimensions(spark: SparkSession, data_dir: str) -> DataFra
     """Final orders the first-miss gate holds back, with whether each could resolve on its own."""
     resolved = _orders_inputs(spark, data_dir, with_ids=False)
     _, held = gate_until_first_miss(resolved, ["first_ingested_at", "order_key"], "resolved")
-    blocking = resolved.where(~F.col("resolved")).select(
+    blocking = held.where(~F.col("resolved")).select(
         F.min(F.struct("first_ingested_at", "order_key"))).scalar()
     return held.select("order_key", "first_ingested_at", F.col("resolved").alias("resolvable"),
                        blocking["order_key"].alias("blocking_order_key"))

@@ -27,6 +27,9 @@ FEE_SHARE = Decimal("0.25")
 BONUS_CAP_SHARE = Decimal("0.75")
 COURIER_SHARE = Decimal("0.95")
 
+#: How many tasks the orders of one restaurant are dealt to when they are matched with its versions.
+RESTAURANT_PARTS = 32
+
 SETTLEMENT_COLUMNS = ["restaurant_key", "restaurant_name", "settlement_date", "orders_count", "orders_total_sum",
                       "orders_bonus_payment_sum", "orders_bonus_granted_sum", "order_processing_fee",
                       "restaurant_reward_sum"]
@@ -100,12 +103,16 @@ def build_settlement_by_version(sales: DataFrame, orders: DataFrame, times: Data
     """Daily settlement per restaurant version valid at the order's second.
 
     The version lookup is an equi-join on the restaurant with a range
-    condition; each restaurant has few versions, and the optimizer may
-    broadcast the history or split a skewed restaurant at runtime.
+    condition. Each restaurant has few versions, so they are repeated for
+    every part of its orders; a busy restaurant's orders then meet in
+    ``RESTAURANT_PARTS`` tasks and are added up there first.
     """
-    per_order = closed_order_sales(sales, orders, times, SINCE)
-    h = history.select(F.col("restaurant_id").alias("h_key"), "active_from", "active_to", "restaurant_name")
-    cond = ((F.col("restaurant_key") == F.col("h_key")) & (F.col("active_from") <= F.col("ts"))
+    per_order = closed_order_sales(sales, orders, times, SINCE).withColumn(
+        "part", F.pmod(F.xxhash64("order_key"), F.lit(RESTAURANT_PARTS)).cast("int"))
+    h = history.select(F.col("restaurant_id").alias("h_key"), "active_from", "active_to", "restaurant_name",
+                       F.explode(F.sequence(F.lit(0), F.lit(RESTAURANT_PARTS - 1))).alias("h_part"))
+    cond = ((F.col("restaurant_key") == F.col("h_key")) & (F.col("part") == F.col("h_part"))
+            & (F.col("active_from") <= F.col("ts"))
             & (F.col("ts") < F.col("active_to")))
     credited = per_order.join(h, cond)
     sums = settlement_sums(credited, ["restaurant_key", "active_from", "restaurant_name", "settlement_date"])

@@ -81,10 +81,11 @@ def build_rank_changes(outbox: DataFrame, ranks: DataFrame, bonus_users: DataFra
     ev = ev.where(F.col("user_id").isNotNull())
     terms = ranks.select(F.col("id").alias("rank_id"), "bonus_percent", "min_payment_threshold")
     owners = bonus_users.select(F.col("id").alias("user_id"), "order_user_id")
-    x = ev.join(terms, "rank_id", "left").join(owners, "user_id", "left")
-    x = with_previous(x, ["user_id"], ["event_ts", "event_id"],
+    x = with_previous(ev.join(terms, "rank_id", "left"), ["user_id"], ["event_ts", "event_id"],
                       ["event_id", "event_ts", "rank_id", "rank_name", "bonus_percent", "min_payment_threshold"],
                       F.to_date("event_ts"))
+    # Owners come last: nothing after this join needs a user's events together, so a busy user can be split.
+    x = x.join(owners, "user_id", "left")
     now, before = F.col("min_payment_threshold"), F.col("previous_min_payment_threshold")
     change = (F.when(F.col("previous_event_id").isNull(), "first")
               .when(now > before, "up").when(now < before, "down").when(now == before, "same"))
