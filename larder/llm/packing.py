@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -36,16 +37,39 @@ SEPARATOR_ID = 0
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 
+#: Runs of white space (as Unicode defines it) that are too long for the split pattern, which backtracks over them.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 PIECE_SCHEMA = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, "
                 "task int, task_rank bigint")
 
 
+class Tokenizer:
+    """The tokenizer of a rank file, which holds one base64 token and its id per line."""
+
+    def __init__(self, rank_lines: bytes):
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
+        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                          special_tokens={END_OF_TEXT: len(ranks)})
+        self.unsplit = tiktoken.Encoding("unsplit", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+    def ids(self, text: str) -> np.ndarray:
+        """The ids of a text of any length."""
+        parts, at = [], 0
+        for run in LONG_BLANK.finditer(text):
+            # A word takes the blank before it, so a run loses its last character to a word that follows.
+            ends = run.end() == len(text) or text.startswith(END_OF_TEXT, run.end())
+            end = run.end() if ends else run.end() - 1
+            parts += [self.encoding.encode_to_numpy(text[at:run.start()], allowed_special="all"),
+                      self.unsplit.encode_to_numpy(text[run.start():end])]
+            at = end
+        return np.concatenate([*parts, self.encoding.encode_to_numpy(text[at:], allowed_special="all")])
+
+
 @lru_cache(maxsize=2)
-def load_encoding(rank_lines: bytes) -> tiktoken.Encoding:
-    """The tokenizer of a rank file: one base64 token and its id per line."""
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={END_OF_TEXT: len(ranks)})
+def load_tokenizer(rank_lines: bytes) -> Tokenizer:
+    """One tokenizer per Python process, since building it takes longer than many a task."""
+    return Tokenizer(rank_lines)
 
 
 def piece_bounds(n_tokens: int, capacity: int) -> Iterator[tuple[int, int]]:
@@ -63,13 +87,13 @@ def tokenize_pieces(docs: DataFrame, rank_lines: bytes, capacity: int) -> DataFr
     ``task_rank`` numbers the pieces of one length within the task ``task``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(rank_lines)
+        tokenizer = load_tokenizer(rank_lines)
         task = TaskContext.get().partitionId()
         seen: dict[int, int] = defaultdict(int)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), text_values(batch.column(1))):
-                ids = np.append(encoding.encode_to_numpy(text, allowed_special="all"), SEPARATOR_ID).astype("<u4")
+                ids = np.append(tokenizer.ids(text), SEPARATOR_ID).astype("<u4")
                 for piece, (start, length) in enumerate(piece_bounds(len(ids), capacity)):
                     rows.append((doc_id, piece, start, length, zlib.crc32(ids[start:start + length]),
                                  task, seen[length]))

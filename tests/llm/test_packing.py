@@ -52,6 +52,12 @@ def test_special_token_in_a_text_is_one_token(spark):
     assert order(tuple(r)[:5] for r in pack(docs, RANKS).collect()) == order(expected_pieces(docs.collect(), 2048))
 
 
+def test_endless_white_space(spark):
+    texts = ["a" + " " * 1_100_000 + "b", "\n" * 1_100_000, "\u3000 " * 10_000 + "<|endoftext|>  c", "x" + "\t" * 10_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert order(tuple(r)[:5] for r in pack(docs, RANKS).collect()) == order(expected_pieces(docs.collect(), 2048))
+
+
 def test_empty_table(no_documents):
     assert pack(no_documents, RANKS).collect() == []
 
