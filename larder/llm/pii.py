@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from larder.llm.text import documents, text_values
 from larder.session import stored
 
-EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
+EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+")
 NUMBER = re.compile(r"(?<![\w@.])\+?[\d(](?:[ ().-]{0,2}\d){6,18}(?![\w@])")
 IBAN = re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b")
 ADDRESS = re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w.])")
@@ -45,9 +45,11 @@ Entity = tuple[int, int, str, str]
 def find_entities(text: str) -> list[Entity]:
     """``start, end, kind, value`` of the personal data in ``text``; the earlier kind wins where two overlap."""
     found: list[Entity] = []
+    taken = bytearray(len(text))
 
     def add(start: int, end: int, kind: str) -> None:
-        if not any(start < f[1] and f[0] < end for f in found):
+        if 1 not in taken[start:end]:
+            taken[start:end] = b"\1" * (end - start)
             found.append((start, end, kind, text[start:end]))
 
     if "@" in text:

@@ -123,9 +123,12 @@ def find_secrets(text: str, model: MarkovRatio) -> list[Span]:
     """All spans by start, then by kind; a random string counts unless a known span overlaps it."""
     known = known_spans(text)
     spans = list(known)
+    taken = bytearray(len(text))
+    for start, end, _ in known:
+        taken[start:end] = b"\1" * (end - start)
     for match in CANDIDATE.finditer(text):
         start, end = match.span()
-        if any(start < k[1] and k[0] < end for k in known) or NUMERIC.fullmatch(match.group()):
+        if 1 in taken[start:end] or NUMERIC.fullmatch(match.group()):
             continue
         if model.score(match.group()) >= MIN_LOG_RATIO:
             spans.append((start, end, "random"))

@@ -18,6 +18,11 @@ def test_entities():
     assert kinds("In 2024 about 300 people bought 12 things; Mr who") == []
 
 
+def test_time_grows_with_the_length_of_a_text():
+    text = "ask a@b.org or Mr Smith at 555 123 4567; " * 50_000 + "x" * 500_000
+    assert len(find_entities(text)) == 150_000
+
+
 def test_surrogates_keep_the_format():
     made = Surrogates(KEY)
     for kind, value in [("phone", "+1 (017) 555-7713"), ("card", "4111-1111-1111-1111"), ("email", "Jo.99@Mail.example.com")]:
