@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.text import documents, utf8_values, window_hashes, word_hashes
+from larder.llm.text import RunningHashes, documents, utf8_values, window_hashes, word_hashes
 from larder.sources.tables import read_table
 
 SEED_WORDS = 5
@@ -30,11 +30,12 @@ def greedy_tiles(item: np.ndarray, text: np.ndarray, shortest: int = SEED_WORDS)
     whose words are all unmarked; each is marked in both sequences.
     """
     tiles = []
+    hashes_of_item, hashes_of_text = RunningHashes(item), RunningHashes(text)
     free_item, free_text = np.ones(len(item), bool), np.ones(len(text), bool)
     for length in range(min(len(item), len(text)), shortest - 1, -1):
         if free_item.sum() < length:
             continue
-        of_item, of_text = window_hashes(item, length), window_hashes(text, length)
+        of_item, of_text = hashes_of_item.of_runs(length), hashes_of_text.of_runs(length)
         for at in np.flatnonzero(np.isin(of_text, of_item)):
             if not free_text[at:at + length].all():
                 continue
@@ -49,6 +50,17 @@ def greedy_tiles(item: np.ndarray, text: np.ndarray, shortest: int = SEED_WORDS)
     return tiles
 
 
+def shared_passages(words: np.ndarray, places: np.ndarray, seed: int) -> np.ndarray:
+    """The words that lie in a shared run of ``seed`` words, the only ones a tile can cover.
+
+    ``places`` are the sorted starts of those runs. A zero, which no word hashes
+    to, parts passages that don't touch.
+    """
+    gaps = np.flatnonzero(np.diff(places) > seed) + 1
+    passages = [words[part[0]:part[-1] + seed] for part in np.split(places, gaps)]
+    return np.concatenate([piece for passage in passages for piece in (passage, np.zeros(1, np.uint64))])
+
+
 class SeedIndex:
     """The items of one block with the hashes of their runs of ``seed`` words, to find shared ones."""
 
@@ -77,7 +89,7 @@ class SeedIndex:
         found = []
         for owner, places in positions.items():
             item_id, item = self.items[owner]
-            passage = words[places[0]:places[-1] + self.seed]
+            passage = shared_passages(words, np.array(places), self.seed)
             tiles = greedy_tiles(item, passage, self.seed)
             coverage = sum(length for _, _, length in tiles) / len(item)
             if coverage >= min_coverage:

@@ -47,3 +47,23 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
         rolled *= HASH_BASE
         rolled += hashes[shift:shift + count]
     return rolled
+
+
+class RunningHashes:
+    """Karp-Rabin hashes of a sequence's runs, at the same cost for every length.
+
+    The hash of a run is the difference of two prefix sums, scaled to start at
+    power zero. An odd base has an inverse modulo 2**64.
+    """
+
+    def __init__(self, hashes: np.ndarray):
+        size = len(hashes) + 1
+        inverse = np.uint64(pow(int(HASH_BASE), -1, 2 ** 64))
+        powers = np.cumprod(np.append(np.uint64(1), np.full(size - 1, HASH_BASE)), dtype=np.uint64)
+        self.scale = np.cumprod(np.append(np.uint64(1), np.full(size - 1, inverse)), dtype=np.uint64)
+        self.sums = np.append(np.uint64(0), np.cumsum(hashes * powers[:-1], dtype=np.uint64))
+
+    def of_runs(self, length: int) -> np.ndarray:
+        """One hash per run of ``length`` consecutive items."""
+        count = max(0, len(self.sums) - length)
+        return (self.sums[length:length + count] - self.sums[:count]) * self.scale[:count]

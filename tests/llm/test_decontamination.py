@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from larder.llm.decontamination import greedy_tiles, with_matches
+from larder.llm.decontamination import SeedIndex, greedy_tiles, with_matches
 
 # Word salad made up for the tests.
 WORDS = [f"w{i}" for i in range(5_000)]
@@ -41,6 +41,16 @@ def test_tiles_match_brute_force():
         assert sorted(t[2] for t in tiles) == brute_tiles(item, text, 3)
 
 
+def test_long_items_and_texts_that_repeat_them():
+    generator = random.Random(7)
+    item = " ".join(sample(generator, 3_000)).encode()
+    text = b" ".join(reversed(item.split(b" w1")))
+    index = SeedIndex([(1, item)], 5)
+    assert [m["item_id"] for m in index.matches(item + b" between " + item, 0.7)] == [1]
+    assert index.matches(b" ".join(item.split()[::-1]), 0.7) == []
+    assert index.matches(text, 0.0)[0]["coverage"] < 1
+
+
 def test_reordered_passages_are_caught_and_clean_ones_left(spark):
     generator = random.Random(5)
     item = sample(generator, 40)
