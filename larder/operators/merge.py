@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.operators.keys import assign_surrogate_keys
-
 
 def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Type-1 upsert: new keys are inserted, known keys take all the batch's values.
@@ -51,28 +49,12 @@ def upsert_columns(target: DataFrame, batch: DataFrame, keys: Sequence[str], col
     return joined.select(*out)
 
 
-def upsert_keep_id(target: DataFrame, batch: DataFrame, key: str, id_col: str,
-                   arrival_order: Sequence[str]) -> DataFrame:
-    """Upsert on ``key`` keeping a known key's id; new keys get ids above the current maximum.
-
-    New keys are numbered in ``arrival_order`` (which must end with ``key``).
-    """
-    known = target.select(key, id_col)
-    with_old = batch.drop(id_col).join(known, key, "left")
-    old = with_old.where(F.col(id_col).isNotNull())
-    start = target.select(F.max(id_col)).scalar()
-    fresh = assign_surrogate_keys(with_old.where(F.col(id_col).isNull()).drop(id_col), arrival_order,
-                                  id_col=id_col, start_after=start)
-    updated = old.unionByName(fresh.select(*old.columns))
-    return upsert_by_key(target, updated.select(*target.columns), [key])
-
-
 class ConflictingAppend(ValueError):
     """An appended row repeats a staged key with different content."""
 
 
-def append_log(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Append rows whose key is new; an equal repeat adds nothing.
+def new_log_rows(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of ``batch`` to append to a log: those whose key is new. An equal repeat adds nothing.
 
     Raises :class:`ConflictingAppend` when a batch row repeats a key with
     different content (the only action this write mode takes on the driver is
@@ -86,8 +68,7 @@ def append_log(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     problems = clash.select(key).unionByName(dup_in_batch.select(key))
     if not problems.isEmpty():
         raise ConflictingAppend(f"rows repeat {key} values with different content")
-    new = batch.dropDuplicates(cols).join(target.select(key), key, "left_anti")
-    return target.unionByName(new.select(*cols))
+    return batch.dropDuplicates(cols).join(target.select(key), key, "left_anti").select(*cols)
 
 
 def conform(df: DataFrame, schema: T.StructType, defaults: dict | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Key resolution against dimensions, and load gates for unresolved rows."""
+"""Load gates for rows that wait for their dimensions."""
 
 from __future__ import annotations
 
@@ -10,18 +10,6 @@ from pyspark.sql import functions as F
 from larder.session import stored
 
 
-def lookup_surrogate(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, id_col: str,
-                     out_col: str) -> DataFrame:
-    """Left-join the dimension's surrogate id for ``left_key``; the smallest id wins a tie.
-
-    The dimension is first reduced to one row per natural key, so the join
-    never multiplies rows. Join strategy (broadcast or shuffle) is left to the
-    optimizer, which checks the reduced side's size at runtime.
-    """
-    reduced = dim.groupBy(F.col(dim_key).alias(left_key)).agg(F.min(id_col).alias(out_col))
-    return df.join(reduced, left_key, "left")
-
-
 def gate_until_first_miss(df: DataFrame, order: Sequence[str], resolved: Column | str) -> tuple[DataFrame, DataFrame]:
     """Accept rows in ``order`` up to the first unresolved one; it and later rows wait.
 

@@ -169,8 +169,8 @@ def typed_deliveries(bodies: DataFrame) -> DataFrame:
     """Delivery bodies decoded: ids, address, parsed delivery_ts, the raw number texts and typed values.
 
     Adds ``reason``: the first failing rule of the strict (whole-number) load
-    or null, and ``numeric_ok``: rate and sum are numbers (or null), tip a
-    number or null.
+    or null, and ``numeric_ok``: rate and sum are numbers or null. A tip that
+    is no number is read as null.
     """
     d = decode("body", DELIVERY)
     x = bodies.select("*", d.alias("d"))
@@ -183,8 +183,7 @@ def typed_deliveries(bodies: DataFrame) -> DataFrame:
               .when(rate.isNull() | ~rate.rlike(WHOLE), "bad_rate")
               .when(total.isNull() | ~total.rlike(WHOLE), "bad_sum")
               .when(tip.isNotNull() & ~tip.rlike(NUMBER), "bad_tip"))
-    numeric_ok = ((rate.isNull() | rate.rlike(NUMBER)) & (total.isNull() | total.rlike(NUMBER))
-                  & (tip.isNull() | tip.rlike(NUMBER)))
+    numeric_ok = (rate.isNull() | rate.rlike(NUMBER)) & (total.isNull() | total.rlike(NUMBER))
     return x.select(
         *[c for c in bodies.columns],
         F.col("d.order_id").alias("order_id"), F.col("d.delivery_id").alias("delivery_id"),

@@ -42,11 +42,6 @@ def build_dim_users(user_docs: DataFrame, with_ids: bool = True) -> DataFrame:
                      with_ids)
 
 
-def rejected_users(user_docs: DataFrame) -> DataFrame:
-    """Staged users the dimension cannot load (null login or name)."""
-    return staged_users(user_docs).where(F.col("user_login").isNull() | F.col("user_name").isNull())
-
-
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """User dimension keyed by login."""
     return build_dim_users(read_table(spark, data_dir, "user_docs"))
@@ -155,7 +150,7 @@ def build_dim_products(restaurant_docs: DataFrame, with_ids: bool = True) -> Dat
 
     Versions apply in update_ts order; a tie goes to the smaller restaurant
     key, then the earlier menu position. Items with a null or out-of-range
-    price are not loaded (see :func:`rejected_menu_items`).
+    price are not loaded.
     """
     items = menu_items_of(restaurant_docs).where(F.col("product_key").isNotNull() & price_ok())
     first = first_per_key(items.select("product_key", "update_ts", "restaurant_key", "position", "product_name",
@@ -167,11 +162,6 @@ def build_dim_products(restaurant_docs: DataFrame, with_ids: bool = True) -> Dat
                      with_ids)
 
 
-def rejected_menu_items(restaurant_docs: DataFrame) -> DataFrame:
-    """Menu items whose price is null or out of range."""
-    return menu_items_of(restaurant_docs).where(~price_ok())
-
-
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product dimension built from restaurant menus."""
     return build_dim_products(read_table(spark, data_dir, "restaurant_docs"))

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from larder.operators.dedup import latest_per_key
 from larder.operators.keys import assign_surrogate_keys
-from larder.operators.merge import append_log, upsert_by_key
+from larder.operators.merge import new_log_rows, upsert_by_key
 from larder.plans.marts import SINCE, closed_order_sales, restaurant_names, settlement_amounts, settlement_sums
 from larder.functions.json_text import canonical_json
 from larder.plans.staging import (DEFAULT_AS_OF, INITIAL_TS, OUTBOX_HORIZON_DAYS, api_records, delivery_window_cursor,
                                   latest_documents, outbox_window, versions_after)
-from larder.schemas import API_RECORDS, COURIER, DELIVERY, DOC_EXPORT
+from larder.schemas import API_RECORDS, COURIER, DELIVERY, DOC_EXPORT, OUTBOX
 from larder.session import stored
 from larder.sources.store import TableStore
 
@@ -117,8 +117,10 @@ def land_outbox(store: TableStore, outbox: DataFrame, as_of=DEFAULT_AS_OF,
     top = batch.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m")).first()
     if top["n"] == 0:
         return 0
-    current = store.read_or("stg_outbox", outbox.limit(0))
-    store.write("stg_outbox", append_log(current, batch, "id"))
+    # Rows past the cursor can only be in the log when a run stopped before it saved the cursor.
+    landed = store.read_log("stg_outbox", OUTBOX)
+    past_cursor = batch.limit(0) if landed is None else landed.where(F.col("id") > F.lit(cursor))
+    store.append("stg_outbox", new_log_rows(past_cursor, batch, "id"))
     store.save_cursor("stg_outbox", int(top["m"]))
     return int(top["n"])
 

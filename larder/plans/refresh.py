@@ -23,7 +23,9 @@ from larder.plans.incremental import (carry_ids, land_api, land_by_id, land_docu
                                       reference_cursor_settlement, settle_touched_days, source_log, touched_days)
 from larder.plans.marts import (SETTLEMENT_COLUMNS, build_bonus_cap_breaches, build_ledger_corrected,
                                 build_settlement)
+from larder.plans.quarantine import REJECT_SOURCES, build_load_rejects, publish_settlement
 from larder.plans.staging import DEFAULT_AS_OF, OUTBOX_HORIZON_DAYS
+from larder.schemas import OUTBOX
 from larder.session import new_workspace, prepare
 from larder.sources.store import TableStore
 from larder.sources.tables import read_table
@@ -73,7 +75,9 @@ def build_star(store: TableStore, spark: SparkSession, data_dir: str) -> None:
     store.write("dm_delivery", fact_d.select(
         "order_id", "delivery_id", "courier_key", "courier_sid", "address", "delivery_ts", "delivery_ts_sid", "rate",
         "rate_exact", "order_sum", "tip_sum"))
-    outbox = store.read("stg_outbox")
+    outbox = store.read_log("stg_outbox", OUTBOX)
+    logs = {source: source_log(store, source) for source in REJECT_SOURCES if source != "outbox"}
+    store.write("load_rejects", build_load_rejects(logs | {"outbox": outbox}, couriers, products, resolved, orders))
     sales, pending = build_fact_product_sales(outbox, orders, products, hold_unresolved=True)
     o_ids = orders.select("order_key", F.col("id").alias("order_id"))
     p_ids = products.select("product_key", F.col("id").alias("product_id"))
@@ -87,7 +91,8 @@ def build_marts(store: TableStore, as_of=DEFAULT_AS_OF, strict: bool = False) ->
 
     With ``strict`` the settlement write fails when a restaurant-day's bonus
     payments exceed 75% of its total (a negative reward); otherwise such days
-    are written to ``quality_settlement_bonus_cap`` beside the mart.
+    are written to ``quality_settlement_bonus_cap`` beside the mart. Days with
+    any row that breaks a constraint are held back from ``settlement_published``.
     """
     sales, orders, times, rests = (store.read("fct_product_sales"), store.read("dm_orders"),
                                    store.read("dm_timestamps"), store.read("dm_restaurants"))
@@ -95,6 +100,7 @@ def build_marts(store: TableStore, as_of=DEFAULT_AS_OF, strict: bool = False) ->
     if strict and not breaches.isEmpty():
         raise ConstraintViolation("settlement rewards would be negative; see quality_settlement_bonus_cap")
     mart = store.write("dm_settlement_report", build_settlement(sales, orders, times, rests))
+    publish_settlement(store, mart)
     store.save_cursor("cdm_settlement", mart.agg(F.max("settlement_date")).first()[0])
     couriers, deliveries = store.read("dm_couriers"), store.read("dm_delivery")
     write_ledger_month(store, build_ledger_corrected(deliveries, couriers, as_of), as_of)

@@ -72,3 +72,7 @@ DELIVERY = T.StructType([_f("order_id"), _f("order_ts"), _f("delivery_id"), _f("
 
 # Warehouse tables.
 STAGED_DOCUMENT = T.StructType([_f("id", T.LongType()), _f("object_id"), _f("object_value"), _f("update_ts", NTZ)])
+SETTLEMENT = T.StructType([
+    _f("restaurant_key"), _f("restaurant_name"), _f("settlement_date", T.DateType()), _f("orders_count", T.IntegerType()),
+    _f("orders_total_sum", MONEY), _f("orders_bonus_payment_sum", MONEY), _f("orders_bonus_granted_sum", MONEY),
+    _f("order_processing_fee", MONEY), _f("restaurant_reward_sum", MONEY)])

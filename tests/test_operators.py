@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.dedup import first_per_key, latest_per_key
 from larder.operators.keys import assign_surrogate_keys
-from larder.operators.merge import ConflictingAppend, append_log, insert_if_absent, upsert_by_key, upsert_columns
+from larder.operators.merge import ConflictingAppend, insert_if_absent, new_log_rows, upsert_by_key, upsert_columns
 from larder.operators.quality import count_violations
 from larder.operators.resolve import gate_until_first_miss
 
@@ -49,13 +49,14 @@ def test_write_modes(spark):
     assert upsert_by_key(upsert_by_key(target, batch, ["id"]), batch, ["id"]).count() == 3
 
 
-def test_append_log_is_idempotent_and_rejects_conflicts(spark):
+def test_appending_to_a_log_is_idempotent_and_rejects_conflicts(spark):
     log = spark.createDataFrame([(1, "a")], "id long, v string")
     batch = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], "id long, v string")
-    once = append_log(log, batch, "id")
-    assert sorted(tuple(r) for r in append_log(once, batch, "id").collect()) == [(1, "a"), (2, "b")]
+    once = log.unionByName(new_log_rows(log, batch, "id"))
+    assert sorted(tuple(r) for r in once.collect()) == [(1, "a"), (2, "b")]
+    assert new_log_rows(once, batch, "id").isEmpty()
     with pytest.raises(ConflictingAppend):
-        append_log(once, spark.createDataFrame([(2, "changed")], "id long, v string"), "id")
+        new_log_rows(once, spark.createDataFrame([(2, "changed")], "id long, v string"), "id")
 
 
 def test_gate_until_first_miss(spark):
