@@ -5,7 +5,8 @@ become digits, letters letters of the same script and case, and a person's name
 another name of the same gender. The same entity gets the same surrogate
 everywhere, so references stay intact. Surrogates of different entities are
 checked against each other and against the real entities of the corpus; those
-that clash are drawn again.
+that clash are drawn again, from more and more surrogates, so any number of
+entities gets different ones.
 """
 
 from __future__ import annotations
@@ -39,6 +40,9 @@ ENDINGS = {("female", "latin"): "na", ("male", "latin"): "n", ("female", "cyrill
 VOWELS = {"latin": "aeiou", "cyrillic": "аеиоу"}
 CONSONANTS = {"latin": "bcdfghjklmnprstvwz", "cyrillic": "бвгджзклмнпрстфхцч"}
 
+#: Attempts that keep an entity's exact format. Later ones get longer, since a short format can run out of surrogates.
+EXACT_ATTEMPTS = 4
+
 Entity = tuple[int, int, str, str]
 
 
@@ -110,14 +114,17 @@ class Surrogates:
             block += 1
 
     def of(self, kind: str, value: str, attempt: int = 0) -> str:
-        """The surrogate of ``value`` in the format of ``value``."""
+        """The surrogate of ``value`` in the format of ``value``; every further attempt has more of them to draw from."""
         draws = self.draws(kind, canonical(kind, value), attempt)
         if kind in ("family", "male", "female"):
             script = script_of(value)
-            name = "".join(SYLLABLES[script][next(draws) % 16] for _ in range(5 if kind == "family" else 3))
+            name = "".join(SYLLABLES[script][next(draws) % 16] for _ in range((5 if kind == "family" else 3) + attempt))
             return (name + ENDINGS.get((kind, script), "")).capitalize()
         if kind == "ip":
-            return "10." + ".".join(str(next(draws)) for _ in range(3))
+            # Private addresses, then reserved ones, then local ones of version 6: none belongs to anybody.
+            if attempt >= EXACT_ATTEMPTS:
+                return "fd" + ":".join(f"{next(draws):02x}{next(draws):02x}" for _ in range(8))[2:]
+            return ".".join(map(str, [240 + next(draws) % 15 if attempt else 10, *(next(draws) for _ in range(3))]))
         last_label = value.rfind(".") if kind == "email" else len(value)
         out = []
         for place, char in enumerate(value):
@@ -137,6 +144,11 @@ class Surrogates:
             original = canonical(kind, value)
             if luhn_digit(original[:-1]) == original[-1]:
                 out[digits[-1]] = luhn_digit("".join(out[i] for i in digits[:-1]))
+        for _ in range(attempt - EXACT_ATTEMPTS + 1):
+            if kind == "email":
+                out.insert(0, CONSONANTS["latin"][next(draws) % len(CONSONANTS["latin"])])
+            elif kind == "phone":
+                out.append(str(next(draws) % 10))
         return "".join(out)
 
 

@@ -59,6 +59,23 @@ def test_clashes_are_drawn_again(spark):
     assert not set(texts) & {r.value for r in found.collect()}
 
 
+def test_more_entities_than_the_shortest_surrogates(spark):
+    # 4,096 given names have three syllables, and addresses of two letters or of signs alone have hardly a surrogate.
+    names = [f"Mr {a}{b}{c}{d} Smith" for a in "BCDFGHJKLM" for b in "aeiouyàéöü" for c in "bcdfghjklm" for d in "aeiou"]
+    mails = [f"{a}@{b}.org" for a in "aeiou" for b in "bcdfghjklmnprstvwz"] + ["_@_.org"]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(names + mails)], "doc_id bigint, text string")
+    texts = [r.private.text for r in pseudonymize(docs, KEY).collect()]
+    assert len(set(texts)) == len(texts) == 5091
+    assert not set(texts) & {*names, *mails}
+
+
+def test_later_attempts_draw_from_more_surrogates():
+    made = Surrogates(KEY)
+    for kind, value in [("male", "Otto"), ("family", "Smith"), ("email", "a@b.org"), ("phone", "555-0100"), ("ip", "8.8.8.8")]:
+        assert len(made.of(kind, value, 9)) > len(made.of(kind, value))
+    assert re.sub(r"\D", "", made.of("phone", "555-0100", 9)) == made.of("phone", "5550100", 9)
+
+
 def test_odd_rows_and_empty_tables(odd_documents, no_documents):
     found = pseudonymize(odd_documents, KEY)
     assert found.columns == [*odd_documents.columns, "private"]
