@@ -2,7 +2,8 @@
 
 Each detected entity is replaced by a keyed pseudonym of the same shape: digits
 become digits, letters letters of the same script and case, and a person's name
-another name of the same gender. The same entity gets the same surrogate
+another name of the same gender. People are found by a title or a common given
+name, and then by any part of their name in the same text. The same entity gets the same surrogate
 everywhere, so references stay intact. Surrogates of different entities are
 checked against each other and against the real entities of the corpus; those
 that clash are drawn again, from more and more surrogates, so any number of
@@ -27,9 +28,51 @@ EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+")
 NUMBER = re.compile(r"(?<![\w@.])\+?[\d(](?:[ ().-]{0,2}\d){6,18}(?![\w@])")
 IBAN = re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b")
 ADDRESS = re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w.])")
-TITLE = r"(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sra|Sr|господин|госпожа)"
-PERSON = re.compile(rf"\b({TITLE})(\.? )([^\W\d_][\w'-]+(?: [A-ZÀ-ÞА-Я][\w'-]+)?)")
-FEMALE_TITLES = {"Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа"}
+UPPER = "".join(c for c in map(chr, range(0x590)) if c.isupper())
+TITLE = (r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Doctor|Professor|Herrn?|Frau|Monsieur|Madame|Mme|Señora|Señor|Sra|Sr|Dra|Doktor"
+         r"|господин|госпожа|доктор|профессор)")
+FEMALE_TITLES = {"Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Dra", "госпожа"}
+MALE_TITLES = {"Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "господин"}
+
+#: Capitalised words that follow or start a sentence but are no part of a name.
+NO_NAMES = (r"(?:The|An?|And|Or|But|He|She|It|They|We|You|In|On|At|To|Of|For|From|With|By|As|If|So|When|Then|This|That|"
+            r"Is|Was|Has|Had|Will|Said|His|Her|My|Our|Their|Not|No|Yes|Der|Die|Das|Und|Oder|Aber|Er|Sie|Es|Wir|Ich|Ist|"
+            r"War|Hat|Im|Am|Von|Mit|Le|La|Les|Et|Ou|Mais|Il|Elle|Nous|Vous|El|Los|Las|Y|Pero|И|А|Но|Он|Она|Они|Мы|Вы|В|На)")
+#: A word of a name, without the ending of "Smith's".
+NAME = rf"[{UPPER}](?<![\w'’-].)(?:\w+|(?=['’](?!s\b)\w))(?:['’-](?!s\b)\w+)*"
+INITIAL = rf"[{UPPER}]\.(?= ?[{UPPER}])"
+FURTHER = rf" (?!{NO_NAMES}\b)(?:{NAME}|{INITIAL})"
+PERSON = re.compile(rf"\b({TITLE}(?:\.? {TITLE})*)\.? ((?:{INITIAL} ?)*(?!{NO_NAMES}\b){NAME}(?:{FURTHER}){{0,3}})")
+SINGLE_NAME = re.compile(NAME)
+SEVERAL_NAMES = re.compile(rf"{NAME}(?:{FURTHER})+")
+
+#: Given names that start a name without a title. Names that are also common words or places are left out.
+GIVEN_NAMES = dict.fromkeys(
+    """Alice Amanda Amy Andrea Angela Anita Ann Anna Anne Annette Antonia Barbara Beatrice Birgit Brenda Camille Carla
+    Carmen Carol Caroline Catherine Cécile Céline Chantal Christina Christine Claire Claudia Cristina Cynthia Deborah
+    Debra Denise Diane Donna Dorothy Elena Elisabeth Elizabeth Emily Emma Esther Eva Evelyn Françoise Frances Gabriele
+    Gisela Hannah Heather Heidi Heike Helen Helena Helga Ines Ingrid Isabel Isabelle Jacqueline Jane Janet Janice
+    Jennifer Jessica Joan Joanna Johanna Josefa Judith Julia Julie Karen Karin Katharina Katherine Kathleen Kimberly
+    Laura Lauren Lea Lena Linda Lisa Lucía Lucy Magdalena Margaret María Maria Marie Marilyn Marina Marta Martha Martina
+    Mary Megan Melissa Mercedes Michelle Mónica Monica Monika Nancy Natalia Nathalie Nicole Nina Olga Olivia Pamela
+    Patricia Petra Pilar Rachel Raquel Rebecca Renate Rosa Ruth Sabine Samantha Sandra Sarah Sharon Silvia Simone Sofia
+    Sophia Sophie Stefanie Stephanie Susan Susanne Sylvie Teresa Theresa Ursula Valérie Véronique Victoria Yvonne
+    Анастасия Анна Валентина Галина Дарья Евгения Екатерина Елена Ирина Ксения Лариса Людмила Марина Мария Наталья
+    Оксана Ольга Светлана Татьяна Юлия""".split(), "female") | dict.fromkeys(
+    """Aaron Adam Alain Alan Albert Alejandro Alexander Alfred Andreas Andrew Anthony Antoine Antonio Arthur Benjamin
+    Bernard Bernd Brian Bruce Bruno Carl Carlos Charles Christian Christoph Christopher Daniel David Dennis Diego
+    Dieter Dirk Donald Douglas Edward Enrique Eric Ernst Fernando Francisco François Frank Franz Frédéric Friedrich
+    Gary George Gérard Gerald Gerhard Gregory Guillaume Günter Hans Harold Heinrich Heinz Helmut Henri Henry Hermann
+    Horst Hugo Ian Jacob Jacques James Javier Jason Jean Jeffrey Jeremy Jerry Jesús Joachim Joaquín Johann Johannes John
+    Jonathan Jorge José Jose Joseph Joshua Juan Julien Jürgen Karl Keith Kenneth Kevin Klaus Kurt Larry Laurent Lawrence
+    Louis Luis Lukas Manfred Manuel Marc Marcel Markus Martin Matthew Matthias Max Michael Michel Miguel Nicholas
+    Nicolas Olivier Oscar Otto Pablo Pascal Patrick Paul Pedro Peter Philip Philippe Pierre Rafael Ralph Raymond Richard
+    Robert Roger Roland Ronald Rudolf Ryan Samuel Scott Sebastian Sergio Simon Stefan Stephen Steven Terry Theodor
+    Thomas Thierry Timothy Tobias Uwe Vincent Walter Werner William Wolfgang Xavier Yves Zachary Александр Алексей
+    Андрей Антон Борис Василий Виктор Владимир Дмитрий Евгений Иван Игорь Константин Максим Михаил Николай Олег Павел
+    Пётр Сергей Юрий""".split(), "male")
+#: Kinds of whole names: ``person`` is one whose gender neither a title nor the given name tells.
+PERSONS = ("male", "female", "person")
 
 #: Names are built from syllables; given names end by gender.
 SYLLABLES = {
@@ -68,18 +111,42 @@ def find_entities(text: str) -> list[Entity]:
         digits = sum(map(str.isdigit, match.group()))
         if digits >= 7:
             add(*match.span(), "card" if digits >= 13 else "phone")
+    known: dict[str, str] = {}  # the parts of the names found so far, with the kind of each
+
+    def add_person(start: int, end: int, kind: str) -> None:
+        add(start, end, kind)
+        for part, name in parts_of(kind, text[start:end]):
+            if not name.endswith("."):
+                known.setdefault(name, part)
+
     for match in PERSON.finditer(text):
-        if match.group(3)[0].isupper():
-            add(*match.span(3), "female" if match.group(1) in FEMALE_TITLES else "male")
+        titles = set(re.findall(r"\w+", match.group(1)))
+        given = match.group(2).split(" ")[0]
+        kind = ("female" if titles & FEMALE_TITLES else "male" if titles & MALE_TITLES
+                else GIVEN_NAMES.get(given) or known.get(given, "person"))
+        add_person(*match.span(2), kind if kind in PERSONS else "person")
+    for match in SEVERAL_NAMES.finditer(text):
+        start, words = match.start(), match.group().split(" ")
+        for place, word in enumerate(words[:-1]):
+            kind = known.get(word) if known.get(word) in PERSONS else GIVEN_NAMES.get(word)
+            if kind:
+                add_person(start, start + len(" ".join(words[place:place + 4])), kind)
+                break
+            start += len(word) + 1
+    if known:
+        for match in SINGLE_NAME.finditer(text):
+            kind = known.get(match.group())
+            if kind:
+                add(*match.span(), kind if kind == "family" else f"{kind} given")
     return sorted(found)
 
 
 def parts_of(kind: str, value: str) -> list[tuple[str, str]]:
     """The parts of an entity that get a surrogate each: given names by gender and the family name, or the whole."""
-    if kind in ("male", "female"):
+    if kind in PERSONS:
         *given, family = value.split(" ")
         return [*((kind, name) for name in given), ("family", family)]
-    return [(kind, value)]
+    return [(kind.removesuffix(" given"), value)]
 
 
 def canonical(kind: str, value: str) -> str:
@@ -116,7 +183,7 @@ class Surrogates:
     def of(self, kind: str, value: str, attempt: int = 0) -> str:
         """The surrogate of ``value`` in the format of ``value``; every further attempt has more of them to draw from."""
         draws = self.draws(kind, canonical(kind, value), attempt)
-        if kind in ("family", "male", "female"):
+        if kind in ("family", *PERSONS):
             script = script_of(value)
             name = "".join(SYLLABLES[script][next(draws) % 16] for _ in range((5 if kind == "family" else 3) + attempt))
             return (name + ENDINGS.get((kind, script), "")).capitalize()

@@ -18,6 +18,22 @@ def test_entities():
     assert kinds("In 2024 about 300 people bought 12 things; Mr who") == []
 
 
+def test_people_are_found_without_a_title():
+    assert kinds("Yesterday John Smith met Dr. Xaver Q. Jones and Prof. Dr. Anna Lee. The man left.") == [
+        ("male", "John Smith"), ("person", "Xaver Q. Jones"), ("female", "Anna Lee")]
+    assert kinds("Smith's car: Mr Otto Smith called. Smith said Otto left. Blacksmith Smithers stayed.") == [
+        ("family", "Smith"), ("male", "Otto Smith"), ("family", "Smith"), ("male given", "Otto")]
+    assert kinds("The New Town Hall opened. John And Mary went. Иван Петров и Петров") == [
+        ("male", "Иван Петров"), ("family", "Петров")]
+
+
+def test_later_mentions_get_the_same_surrogate(spark):
+    rows = [(1, "Mr John Smith called. Smith said: John is here. John Smith left in Smith's car.")]
+    text = pseudonymize(spark.createDataFrame(rows, "doc_id bigint, text string"), KEY).first().private.text
+    given, family = re.match(r"Mr (\w+) (\w+) called", text).groups()
+    assert text == rows[0][1].replace("John", given).replace("Smith", family) and "Smith" not in text
+
+
 def test_time_grows_with_the_length_of_a_text():
     text = "ask a@b.org or Mr Smith at 555 123 4567; " * 50_000 + "x" * 500_000
     assert len(find_entities(text)) == 150_000
