@@ -1,7 +1,7 @@
 """License scanning with ordered signature rules.
 
-Each rule is a regular expression with a keyword that its matches must hold. A
-text is searched with the rules whose keyword it contains, and overlapping
+Each rule is a regular expression with keywords, one of which every match holds. A
+text is searched with the rules that have a keyword in it, and overlapping
 detections are settled by priority: a detection that lies within one of a
 higher or equal priority is dropped, so "GNU General Public License, version 3"
 is not reported as an unversioned license too.
@@ -25,7 +25,7 @@ PHRASES = {b"cc by": "cc-by", b"general public license": "gpl", b"all rights res
 #: A-Z become a-z, every other ASCII character that is no letter or digit a blank.
 NORMAL_FORM = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
-#: License families: label (an SPDX identifier where there is one), keyword, and the name as it is written in
+#: License families: label (an SPDX identifier where there is one), keywords parted by "|", and the name as it is written in
 #: running text once punctuation has become blanks.
 FAMILIES = [
     ("0BSD", "bsd", r"zero clause bsd|0bsd|bsd zero clause"),
@@ -33,60 +33,60 @@ FAMILIES = [
     ("AGPL-3.0", "affero", r"(?:gnu )?affero general public license(?: version | v| )3(?: 0)?"),
     ("Apache-1.1", "apache", r"apache(?: software)? license(?: version | v| )1 1"),
     ("Apache-2.0", "apache", r"apache(?: software)?(?: license)?(?: version | v| )2(?: 0)?"),
-    ("APSL-2.0", "apple", r"apple public source license(?: version | v| )2(?: 0)?"),
+    ("APSL-2.0", "apple public", r"apple public source license(?: version | v| )2(?: 0)?"),
     ("Artistic-1.0", "artistic", r"artistic license(?: version | v| )1(?: 0)?"),
     ("Artistic-2.0", "artistic", r"artistic license(?: version | v| )2(?: 0)?"),
     ("BSD-2-Clause", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd license)"),
     ("BSD-3-Clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)"),
     ("BSD-4-Clause", "bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)"),
-    ("BSL-1.0", "boost", r"boost software license(?:(?: version | v| )1 0)?"),
-    ("BUSL-1.1", "business", r"business source license(?:(?: version | v| )1 1)?"),
-    ("CC-BY-4.0", "by", r"(?:cc by|creative commons attribution)(?: international)? 4 0"),
-    ("CC-BY-3.0", "by", r"(?:cc by|creative commons attribution)(?: unported)? 3 0"),
-    ("CC-BY-NC-4.0", "nc", r"cc by nc 4 0"),
-    ("CC-BY-NC-3.0", "nc", r"cc by nc 3 0"),
-    ("CC-BY-NC-ND-4.0", "nd", r"cc by nc nd 4 0"),
-    ("CC-BY-NC-SA-4.0", "sa", r"cc by nc sa 4 0"),
-    ("CC-BY-ND-4.0", "nd", r"cc by nd 4 0"),
-    ("CC-BY-SA-3.0", "sa", r"(?:cc by sa|creative commons attribution share ?alike)(?: unported)? 3 0"),
-    ("CC-BY-SA-4.0", "sa", r"(?:cc by sa|creative commons attribution share ?alike)(?: international)? 4 0"),
+    ("BSL-1.0", "boost software", r"boost software license(?:(?: version | v| )1 0)?"),
+    ("BUSL-1.1", "business source", r"business source license(?:(?: version | v| )1 1)?"),
+    ("CC-BY-4.0", "cc by|creative commons", r"(?:cc by|creative commons attribution)(?: international)? 4 0"),
+    ("CC-BY-3.0", "cc by|creative commons", r"(?:cc by|creative commons attribution)(?: unported)? 3 0"),
+    ("CC-BY-NC-4.0", "cc by", r"cc by nc 4 0"),
+    ("CC-BY-NC-3.0", "cc by", r"cc by nc 3 0"),
+    ("CC-BY-NC-ND-4.0", "cc by", r"cc by nc nd 4 0"),
+    ("CC-BY-NC-SA-4.0", "cc by", r"cc by nc sa 4 0"),
+    ("CC-BY-ND-4.0", "cc by", r"cc by nd 4 0"),
+    ("CC-BY-SA-3.0", "cc by|creative commons", r"(?:cc by sa|creative commons attribution share ?alike)(?: unported)? 3 0"),
+    ("CC-BY-SA-4.0", "cc by|creative commons", r"(?:cc by sa|creative commons attribution share ?alike)(?: international)? 4 0"),
     ("CC0-1.0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
-    ("CDDL-1.0", "distribution", r"common development and distribution license(?:(?: version | v| )1 0)?"),
+    ("CDDL-1.0", "distribution license", r"common development and distribution license(?:(?: version | v| )1 0)?"),
     ("CECILL-2.1", "cecill", r"cecill(?: free software license)?(?:(?: version | v| )2 1)?"),
-    ("CPL-1.0", "common", r"common public license(?:(?: version | v| )1 0)?"),
-    ("ECL-2.0", "educational", r"educational community license(?:(?: version | v| )2 0)?"),
+    ("CPL-1.0", "common public", r"common public license(?:(?: version | v| )1 0)?"),
+    ("ECL-2.0", "educational community", r"educational community license(?:(?: version | v| )2 0)?"),
     ("EPL-1.0", "eclipse", r"eclipse public license(?: version | v| )1(?: 0)?"),
     ("EPL-2.0", "eclipse", r"eclipse public license(?: version | v| )2(?: 0)?"),
-    ("EUPL-1.2", "european", r"european union public licen[cs]e(?:(?: version | v| )1 2)?"),
+    ("EUPL-1.2", "union public", r"european union public licen[cs]e(?:(?: version | v| )1 2)?"),
     ("FTL", "freetype", r"freetype(?: project)? license"),
-    ("GFDL-1.3", "documentation", r"(?:gnu )?free documentation license(?:(?: version | v| )1 3)?"),
-    ("GPL-1.0", "general", r"(?:gnu )?general public license(?: version | v| )1(?: 0)?"),
-    ("GPL-2.0", "general", r"(?:gnu )?general public license(?: version | v| )2(?: 0)?"),
-    ("GPL-3.0", "general", r"(?:gnu )?general public license(?: version | v| )3(?: 0)?"),
-    ("ISC", "isc", r"isc license"),
-    ("LGPL-2.1", "lesser", r"(?:gnu )?lesser general public license(?: version | v| )2(?: 1)?"),
-    ("LGPL-3.0", "lesser", r"(?:gnu )?lesser general public license(?: version | v| )3(?: 0)?"),
+    ("GFDL-1.3", "documentation license", r"(?:gnu )?free documentation license(?:(?: version | v| )1 3)?"),
+    ("GPL-1.0", "general public", r"(?:gnu )?general public license(?: version | v| )1(?: 0)?"),
+    ("GPL-2.0", "general public", r"(?:gnu )?general public license(?: version | v| )2(?: 0)?"),
+    ("GPL-3.0", "general public", r"(?:gnu )?general public license(?: version | v| )3(?: 0)?"),
+    ("ISC", "isc license", r"isc license"),
+    ("LGPL-2.1", "lesser general", r"(?:gnu )?lesser general public license(?: version | v| )2(?: 1)?"),
+    ("LGPL-3.0", "lesser general", r"(?:gnu )?lesser general public license(?: version | v| )3(?: 0)?"),
     ("LPPL-1.3c", "latex", r"latex project public license(?:(?: version | v| )1 3c?)?"),
-    ("MIT", "mit", r"mit licen[cs]e"),
-    ("MIT-0", "mit", r"mit no attribution"),
+    ("MIT", "mit licen", r"mit licen[cs]e"),
+    ("MIT-0", "mit no", r"mit no attribution"),
     ("MPL-1.1", "mozilla", r"mozilla public license(?: version | v| )1 1"),
     ("MPL-2.0", "mozilla", r"mozilla public license(?: version | v| )2(?: 0)?"),
-    ("MS-PL", "microsoft", r"microsoft public license"),
-    ("MS-RL", "microsoft", r"microsoft reciprocal license"),
+    ("MS-PL", "microsoft public", r"microsoft public license"),
+    ("MS-RL", "microsoft reciprocal", r"microsoft reciprocal license"),
     ("MulanPSL-2.0", "mulan", r"mulan permissive software license(?:(?: version | v| )2)?"),
     ("NCSA", "ncsa", r"(?:university of illinois )?ncsa open source license"),
-    ("ODbL-1.0", "database", r"open database license(?:(?: version | v| )1 0)?"),
-    ("OFL-1.1", "font", r"(?:sil )?open font license(?:(?: version | v| )1 1)?"),
-    ("OSL-3.0", "open", r"open software license(?:(?: version | v| )3 0)?"),
-    ("PHP-3.01", "php", r"php license(?:(?: version | v| )3 01)?"),
+    ("ODbL-1.0", "database license", r"open database license(?:(?: version | v| )1 0)?"),
+    ("OFL-1.1", "font license", r"(?:sil )?open font license(?:(?: version | v| )1 1)?"),
+    ("OSL-3.0", "open software", r"open software license(?:(?: version | v| )3 0)?"),
+    ("PHP-3.01", "php license", r"php license(?:(?: version | v| )3 01)?"),
     ("PostgreSQL", "postgresql", r"postgresql license"),
-    ("PSF-2.0", "python", r"python software foundation license(?:(?: version | v| )2)?"),
-    ("QPL-1.0", "q", r"q public license(?:(?: version | v| )1 0)?"),
-    ("Ruby", "ruby", r"ruby license"),
-    ("SSPL-1.0", "server", r"server side public license(?:(?: version | v| )1)?"),
+    ("PSF-2.0", "python software", r"python software foundation license(?:(?: version | v| )2)?"),
+    ("QPL-1.0", "q public", r"q public license(?:(?: version | v| )1 0)?"),
+    ("Ruby", "ruby license", r"ruby license"),
+    ("SSPL-1.0", "server side", r"server side public license(?:(?: version | v| )1)?"),
     ("Unlicense", "unlicense", r"the unlicense"),
-    ("UPL-1.0", "universal", r"universal permissive license(?:(?: version | v| )1 0)?"),
-    ("Vim", "vim", r"vim license"),
+    ("UPL-1.0", "universal permissive", r"universal permissive license(?:(?: version | v| )1 0)?"),
+    ("Vim", "vim license", r"vim license"),
     ("W3C", "w3c", r"w3c software(?: notice and)? license"),
     ("WTFPL", "wtfpl", r"wtfpl"),
     ("Zlib", "zlib", r"zlib(?: libpng)? license"),
@@ -98,13 +98,14 @@ class Rule(NamedTuple):
     """``priority`` settles overlaps, ``confidence`` is how surely a match states the text's license."""
 
     label: str
-    keyword: bytes
+    keywords: tuple[bytes, ...]
     pattern: re.Pattern[bytes]
     priority: int
     confidence: float
 
 
-#: How a license is stated, from the surest wording to a bare mention: pattern, priority, confidence.
+#: How a license is stated, from the surest wording to a bare mention: pattern, priority, confidence. The first gives
+#: the identifier and need not hold a keyword of the name.
 STATEMENTS = [
     (r"spdx license identifier {identifier}", 5, 0.99),
     (r"(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?(?:{name})", 4, 0.95),
@@ -114,37 +115,44 @@ STATEMENTS = [
 
 #: Wordings that name no single license.
 GENERAL = [
-    ("CC-BY", "by", r"(?:licensed under )?cc by", 1, 0.5),
-    ("CC-BY-NC", "nc", r"(?:licensed under )?cc by nc", 1, 0.5),
-    ("GPL", "general", r"(?:gnu )?general public license", 1, 0.5),
-    ("LGPL", "lesser", r"(?:gnu )?lesser general public license", 1, 0.5),
-    ("public-domain", "domain", r"(?:dedicated to|released into|in) the public domain", 1, 0.5),
-    ("reserved", "reserved", r"(?:c |copyright )?all rights reserved", 1, 0.5),
+    ("CC-BY", "cc by", r"(?:licensed under )?cc by", 1, 0.5),
+    ("CC-BY-NC", "cc by", r"(?:licensed under )?cc by nc", 1, 0.5),
+    ("GPL", "general public", r"(?:gnu )?general public license", 1, 0.5),
+    ("LGPL", "lesser general", r"(?:gnu )?lesser general public license", 1, 0.5),
+    ("public-domain", "public domain", r"(?:dedicated to|released into|in) the public domain", 1, 0.5),
+    ("reserved", "rights reserved", r"(?:c |copyright )?all rights reserved", 1, 0.5),
 ]
 
 
+def make_rule(label: str, keywords: str, pattern: str, priority: int, confidence: float) -> Rule:
+    return Rule(label, tuple(keywords.encode().split(b"|")), re.compile(rf" (?:{pattern}) ".encode()), priority, confidence)
+
+
 @cache
 def rules() -> list[Rule]:
     """Every family in every wording, highest priority first."""
-    found = [Rule(label, keyword.encode(),
-                  re.compile(rf" {statement} (?<= )".format(
-                      name=name, identifier=re.sub(r"\W+", " ", label.lower())).encode()), priority, confidence)
-             for statement, priority, confidence in STATEMENTS for label, keyword, name in FAMILIES]
-    found += [Rule(label, keyword.encode(), re.compile(rf" (?:{name}) ".encode()), priority, confidence)
-              for label, keyword, name, priority, confidence in GENERAL]
+    found = [make_rule(label, "spdx" if "{identifier}" in statement else keywords,
+                       statement.format(name=name, identifier=re.sub(r"\W+", " ", label.lower())), priority, confidence)
+             for statement, priority, confidence in STATEMENTS for label, keywords, name in FAMILIES]
+    found += [make_rule(*general) for general in GENERAL]
     return sorted(found, key=lambda rule: -rule.priority)
 
 
-#: A text without any of these words states no license.
-GATE = re.compile(rb"licen[cs]e|cc by|cc0|wtfpl|public domain|rights reserved|bsd|apache|mit no")
+@cache
+def rules_by_keyword() -> dict[bytes, list[int]]:
+    """Places in :func:`rules` of the rules with each keyword."""
+    found: dict[bytes, list[int]] = {}
+    for place, rule in enumerate(rules()):
+        for keyword in rule.keywords:
+            found.setdefault(keyword, []).append(place)
+    return found
 
 
 def detect(normal: bytes) -> list[tuple[int, int, Rule]]:
     """Detections in a text in normal form that no longer or equal one of at least its priority contains."""
-    if not GATE.search(normal):
-        return []
-    found = [(*match.span(), rule) for rule in rules() if rule.keyword in normal
-             for match in rule.pattern.finditer(normal)]
+    worth_trying = {place for keyword, places in rules_by_keyword().items() if keyword in normal for place in places}
+    found = [(*match.span(), rules()[place]) for place in sorted(worth_trying)
+             for match in rules()[place].pattern.finditer(normal)]
     # By priority, then by length, whatever may contain a detection comes before it.
     found.sort(key=lambda d: (-d[2].priority, d[0] - d[1], d[0]))
     kept: list[tuple[int, int, Rule]] = []

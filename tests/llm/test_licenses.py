@@ -1,4 +1,5 @@
 import re
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -41,5 +42,42 @@ def test_the_more_telling_rule_wins():
     assert labels("A driving license is required to reserve a car.") == ""
 
 
+def wordings(pattern):
+    """Every text that a pattern of words, groups, alternatives and optional parts matches."""
+    def alternatives(at):
+        found = []
+        while True:
+            parts = [[""]]
+            while at < len(pattern) and pattern[at] not in "|)":
+                if pattern.startswith("(?:", at):
+                    part, at = alternatives(at + 3)
+                elif pattern[at] == "[":
+                    part, at = list(pattern[at + 1:pattern.index("]", at)]), pattern.index("]", at) + 1
+                else:
+                    part, at = [pattern[at]], at + 1
+                if pattern[at:at + 1] == "?":
+                    part, at = [*part, ""], at + 1
+                parts.append(part)
+            found += map("".join, product(*parts))
+            if pattern[at:at + 1] != "|":
+                return found, at + 1
+            at += 1
+    return alternatives(0)[0]
+
+
+def test_every_match_holds_a_keyword_of_its_rule():
+    for rule in rules():
+        for wording in wordings(rule.pattern.pattern.decode()):
+            assert rule.pattern.fullmatch(wording.encode()), (rule, wording)
+            assert any(keyword in wording.encode() for keyword in rule.keywords), (rule, wording)
+
+
+def test_statements_without_the_word_license():
+    assert labels("SPDX-License-Identifier: GPL-3.0") == "GPL-3.0"
+    assert labels("// SPDX-License-Identifier: MPL-2.0") == "MPL-2.0"
+    assert labels("Creative Commons Attribution-ShareAlike 4.0") == "CC-BY-SA-4.0"
+    assert labels("CeCILL 2.1") == "CECILL-2.1"
+
+
 def test_empty_table(no_documents):
     assert no_documents.select(licenses(F.col("text"))).collect() == []
