@@ -94,6 +94,88 @@ FAMILIES = [
 ]
 
 
+#: Short forms with a version, which name a license anywhere: label, keyword, pattern.
+SHORT_FORMS = [
+    ("AGPL-3.0", "agpl", r"(?:gnu )?agpl(?: version | ?v ?| )?3(?: 0)?"),
+    ("CDDL-1.0", "cddl", r"cddl(?: version | ?v ?| )?1(?: 0)?"),
+    ("EUPL-1.2", "eupl", r"eupl(?: version | ?v ?| )?1 2"),
+    ("GFDL-1.3", "fdl", r"(?:gfdl|gnu fdl)(?: version | ?v ?| )?1 3"),
+    ("GPL-1.0", "gpl", r"(?:gnu )?gpl(?: version | ?v ?| )?1(?: 0)?"),
+    ("GPL-2.0", "gpl", r"(?:gnu )?gpl(?: version | ?v ?| )?2(?: 0)?"),
+    ("GPL-3.0", "gpl", r"(?:gnu )?gpl(?: version | ?v ?| )?3(?: 0)?"),
+    ("LGPL-2.1", "lgpl", r"(?:gnu )?lgpl(?: version | ?v ?| )?2(?: 1)?"),
+    ("LGPL-3.0", "lgpl", r"(?:gnu )?lgpl(?: version | ?v ?| )?3(?: 0)?"),
+    ("LPPL-1.3c", "lppl", r"lppl(?: version | ?v ?| )?1 3c?"),
+    ("MPL-1.1", "mpl", r"mpl(?: version | ?v ?| )?1 1"),
+    ("MPL-2.0", "mpl", r"mpl(?: version | ?v ?| )?2(?: 0)?"),
+    ("MS-PL", "ms pl", r"ms pl"),
+    ("ODbL-1.0", "odbl", r"odbl(?:(?: version | ?v ?| )?1(?: 0)?)?"),
+    ("SSPL-1.0", "sspl", r"sspl(?:(?: version | ?v ?| )?1(?: 0)?)?"),
+]
+
+#: Short forms that mean other things too, so they only count where something is said to be under them.
+STATED_SHORT_FORMS = [
+    ("0BSD", "0bsd", r"0bsd"),
+    ("AFL-3.0", "afl", r"afl(?: version | ?v ?| )?3(?: 0)?"),
+    ("Apache-2.0", "apache2|asl", r"apache2|asl(?: version | ?v ?| )?2(?: 0)?"),
+    ("APSL-2.0", "apsl", r"apsl(?: version | ?v ?| )?2(?: 0)?"),
+    ("BSL-1.0", "bsl", r"bsl(?: version | ?v ?| )?1 0"),
+    ("BUSL-1.1", "busl|bsl", r"(?:busl|bsl)(?: version | ?v ?| )?1 1"),
+    ("CPL-1.0", "cpl", r"cpl(?: version | ?v ?| )?1(?: 0)?"),
+    ("ECL-2.0", "ecl", r"ecl(?: version | ?v ?| )?2(?: 0)?"),
+    ("EPL-1.0", "epl", r"epl(?: version | ?v ?| )?1(?: 0)?"),
+    ("EPL-2.0", "epl", r"epl(?: version | ?v ?| )?2(?: 0)?"),
+    ("ISC", "isc", r"isc"),
+    ("MIT", "mit|expat", r"mit|expat(?: license)?"),
+    ("OFL-1.1", "ofl", r"(?:sil )?ofl(?:(?: version | ?v ?| )?1 1)?"),
+    ("OSL-3.0", "osl", r"osl(?: version | ?v ?| )?3(?: 0)?"),
+    ("QPL-1.0", "qpl", r"qpl(?:(?: version | ?v ?| )?1(?: 0)?)?"),
+    ("UPL-1.0", "upl", r"upl(?:(?: version | ?v ?| )?1(?: 0)?)?"),
+    ("Zlib", "zlib", r"zlib"),
+    ("ZPL-2.1", "zpl", r"zpl(?: version | ?v ?| )?2 1"),
+]
+
+PUBLISHED = "general public license as published by the free software foundation"
+MIT_GRANT = "permission is hereby granted free of charge to any person obtaining a copy of this software and "
+ISC_GRANT = ("permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is "
+             "hereby granted")
+BSD_GRANT = "redistribution and use in source and binary forms"
+
+#: Sentences of the license texts and of the notices they ask for: label, keyword, pattern. Texts that state their own
+#: name and version are found by it. ``.`` stands for the words between two telling places of one text.
+SENTENCES = [
+    ("0BSD", "without fee is", rf"{ISC_GRANT} the software is provided"),
+    ("ISC", "without fee is", rf"{ISC_GRANT} provided that the above copyright notice"),
+    ("AGPL-3.0", PUBLISHED, rf"(?:gnu )?affero {PUBLISHED} (?:either )?version 3"),
+    ("GPL-1.0", PUBLISHED, rf"(?:gnu )?{PUBLISHED} (?:either )?version 1"),
+    ("GPL-2.0", PUBLISHED, rf"(?:gnu )?{PUBLISHED} (?:either )?version 2"),
+    ("GPL-3.0", PUBLISHED, rf"(?:gnu )?{PUBLISHED} (?:either )?version 3"),
+    ("LGPL-2.1", PUBLISHED, rf"(?:gnu )?(?:lesser|library) {PUBLISHED} (?:either )?version 2(?: 1)?"),
+    ("LGPL-3.0", PUBLISHED, rf"(?:gnu )?lesser {PUBLISHED} (?:either )?version 3"),
+    ("Artistic-1.0", "state the conditions under which a package",
+     "the intent of this document is to state the conditions under which a package may be copied"),
+    ("BSD-2-Clause", BSD_GRANT, rf"{BSD_GRANT}.{{1,700}}? provided with the distribution this software is provided"),
+    ("BSD-3-Clause", BSD_GRANT, rf"{BSD_GRANT}.{{1,700}}? provided with the distribution (?:3 |c )?neither the name"),
+    ("BSD-4-Clause", BSD_GRANT, rf"{BSD_GRANT}.{{1,700}}? provided with the distribution (?:3 |c )?all advertising materials"),
+    ("BSL-1.0", "accompanying documentation covered by",
+     "obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("CC0-1.0", "related or neighboring rights", "waived all copyright and related or neighboring rights"),
+    ("EPL-1.0", "eclipse public", "eclipse public license v 1 0"),
+    ("EPL-2.0", "eclipse public", "eclipse public license v 2 0"),
+    ("MIT", MIT_GRANT, rf"{MIT_GRANT}associated documentation files"),
+    ("MIT-0", MIT_GRANT, rf"{MIT_GRANT}associated documentation files.{{1,400}}? furnished to do so the software is provided"),
+    ("NCSA", MIT_GRANT, rf"{MIT_GRANT}associated documentation files (?:the software )?to deal with the software"),
+    ("PostgreSQL", "without a written agreement",
+     "for any purpose without fee and without a written agreement is hereby granted"),
+    ("Ruby", "source form of the software without", "verbatim copies of the source form of the software without restriction"),
+    ("Unlicense", "free and unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("Vim", "unmodified copies of vim", "there are no restrictions on distributing unmodified copies of vim"),
+    ("WTFPL", "what the fuck you want", "do what the fuck you want to public license"),
+    ("Zlib", "authors be held liable for any damages arising",
+     "in no event will the authors be held liable for any damages arising from the use of this software"),
+]
+
+
 class Rule(NamedTuple):
     """``priority`` settles overlaps, ``confidence`` is how surely a match states the text's license."""
 
@@ -115,6 +197,7 @@ STATEMENTS = [
 
 #: Wordings that name no single license.
 GENERAL = [
+    ("BSD", BSD_GRANT, BSD_GRANT, 1, 0.5),
     ("CC-BY", "cc by", r"(?:licensed under )?cc by", 1, 0.5),
     ("CC-BY-NC", "cc by", r"(?:licensed under )?cc by nc", 1, 0.5),
     ("GPL", "general public", r"(?:gnu )?general public license", 1, 0.5),
@@ -134,6 +217,11 @@ def rules() -> list[Rule]:
     found = [make_rule(label, "spdx" if "{identifier}" in statement else keywords,
                        statement.format(name=name, identifier=re.sub(r"\W+", " ", label.lower())), priority, confidence)
              for statement, priority, confidence in STATEMENTS for label, keywords, name in FAMILIES]
+    found += [make_rule(label, keywords, statement.format(name=name), priority, confidence)
+              for statement, priority, confidence in STATEMENTS[1:] for label, keywords, name in SHORT_FORMS]
+    found += [make_rule(label, keywords, STATEMENTS[1][0].format(name=name), *STATEMENTS[1][1:])
+              for label, keywords, name in STATED_SHORT_FORMS]
+    found += [make_rule(label, keywords, sentence, 4, 0.95) for label, keywords, sentence in SENTENCES]
     found += [make_rule(*general) for general in GENERAL]
     return sorted(found, key=lambda rule: -rule.priority)
 

@@ -3,7 +3,7 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from larder.llm.licenses import licenses, rules, scan
+from larder.llm.licenses import FAMILIES, licenses, rules, scan
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -43,7 +43,8 @@ def test_the_more_telling_rule_wins():
 
 
 def wordings(pattern):
-    """Every text that a pattern of words, groups, alternatives and optional parts matches."""
+    """Every text that a pattern of words, groups, alternatives and optional parts matches, with one word in its gaps."""
+    pattern = re.sub(r"\.\{1,\d+\}\?", " word", pattern)
     def alternatives(at):
         found = []
         while True:
@@ -65,6 +66,67 @@ def wordings(pattern):
     return alternatives(0)[0]
 
 
+WORDINGS = {
+    "0BSD": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            'hereby granted.\n\nTHE SOFTWARE IS PROVIDED "AS IS"',
+    "AFL-3.0": "Licensed under the Academic Free License version 3.0",
+    "AGPL-3.0": "the GNU Affero General Public License as published by the Free Software Foundation, either version 3",
+    "Apache-1.1": "The Apache Software License, Version 1.1", "Apache-2.0": "released under ASL 2.0",
+    "APSL-2.0": "APPLE PUBLIC SOURCE LICENSE Version 2.0 - August 6, 2003",
+    "Artistic-1.0": "The intent of this document is to state the conditions under which a Package may be copied, such",
+    "Artistic-2.0": "The Artistic License 2.0",
+    "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted. "
+                    "* and/or other materials provided with the distribution.\n\nTHIS SOFTWARE IS PROVIDED BY",
+    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted. "
+                    "* and/or other materials provided with the distribution.\n3. Neither the name of the",
+    "BSD-4-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted. "
+                    "* and/or other materials provided with the distribution.\n3. All advertising materials mentioning",
+    "BSL-1.0": "obtaining a copy of the software and accompanying documentation covered by this license (the",
+    "BUSL-1.1": "Business Source License 1.1", "CC-BY-4.0": "Creative Commons Attribution 4.0 International",
+    "CC-BY-3.0": "CC BY 3.0", "CC-BY-NC-4.0": "CC BY-NC 4.0", "CC-BY-NC-3.0": "CC BY-NC 3.0",
+    "CC-BY-NC-ND-4.0": "CC BY-NC-ND 4.0", "CC-BY-NC-SA-4.0": "CC BY-NC-SA 4.0", "CC-BY-ND-4.0": "CC BY-ND 4.0",
+    "CC-BY-SA-3.0": "CC BY-SA 3.0", "CC-BY-SA-4.0": "Creative Commons Attribution-ShareAlike 4.0 International",
+    "CC0-1.0": "has waived all copyright and related or neighboring rights to this work", "CDDL-1.0": "CDDL 1.0",
+    "CECILL-2.1": "CeCILL FREE SOFTWARE LICENSE", "CPL-1.0": "Common Public License Version 1.0",
+    "ECL-2.0": "Educational Community License, Version 2.0", "EPL-1.0": "Eclipse Public License - v 1.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0", "EUPL-1.2": "Licensed under the EUPL-1.2",
+    "FTL": "The FreeType Project LICENSE", "GFDL-1.3": "GNU Free Documentation License, Version 1.3",
+    "GPL-1.0": "GPLv1", "GPL-2.0": "the GNU General Public License as published by the Free Software Foundation; "
+                                   "either version 2 of the License", "GPL-3.0": "licensed under GPLv3",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+           "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "LGPL-2.1": "LGPL 2.1", "LGPL-3.0": "GNU LGPL v3", "LPPL-1.3c": "LaTeX Project Public License 1.3c",
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+           'documentation files (the "Software"), to deal in the Software without restriction',
+    "MIT-0": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+             'documentation files (the "Software"), to deal in the Software without restriction, and to permit persons to '
+             'whom the Software is furnished to do so.\n\nTHE SOFTWARE IS PROVIDED "AS IS"',
+    "MPL-1.1": "MPL 1.1", "MPL-2.0": "MPL 2.0", "MS-PL": "Microsoft Public License (Ms-PL)",
+    "MS-RL": "Microsoft Reciprocal License (Ms-RL)", "MulanPSL-2.0": "Mulan Permissive Software License, Version 2",
+    "NCSA": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            'documentation files (the "Software"), to deal with the Software without restriction',
+    "ODbL-1.0": "ODbL", "OFL-1.1": "SIL OPEN FONT LICENSE Version 1.1", "OSL-3.0": "Open Software License version 3.0",
+    "PHP-3.01": "The PHP License, version 3.01",
+    "PostgreSQL": "for any purpose, without fee, and without a written agreement is hereby granted",
+    "PSF-2.0": "PYTHON SOFTWARE FOUNDATION LICENSE VERSION 2", "QPL-1.0": "THE Q PUBLIC LICENSE version 1.0",
+    "Ruby": "give away verbatim copies of the source form of the software without restriction", "SSPL-1.0": "SSPL",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "UPL-1.0": "The Universal Permissive License (UPL), Version 1.0",
+    "Vim": "There are no restrictions on distributing unmodified copies of Vim except that",
+    "W3C": "W3C SOFTWARE NOTICE AND LICENSE", "WTFPL": "DO WHAT THE FUCK YOU WANT TO PUBLIC LICENSE",
+    "Zlib": "In no event will the authors be held liable for any damages arising from the use of this software.",
+    "ZPL-2.1": "Zope Public License (ZPL) Version 2.1",
+}
+
+
+def test_a_real_wording_of_every_license():
+    assert set(WORDINGS) == {label for label, _, _ in FAMILIES}
+    for label, text in WORDINGS.items():
+        assert set(labels(text).split(",")) - {"gpl", "cc-by"} == {label}, (text, labels(text))
+    assert labels("Redistribution and use in source and binary forms is allowed") == "BSD"
+    assert labels("The EPL 2 0 result; studied at MIT; a BSL 1.0 lab") == ""
+
+
 def test_every_match_holds_a_keyword_of_its_rule():
     for rule in rules():
         for wording in wordings(rule.pattern.pattern.decode()):
