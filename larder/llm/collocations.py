@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +35,9 @@ SHARDS = 4
 BITS_PER_PHRASE = 16
 MAX_FILTER_BITS = 1 << 30
 
-#: Bytes of text that one step works on.
+#: Bytes of text that one step works on, and those whose phrases one range of hashes may hold.
 STEP_BYTES = 1 << 22
+RANGE_BYTES = 1 << 24
 PIECE_END = b"."
 PIECE_ENDS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", PIECE_END * 9)
 
@@ -58,36 +59,70 @@ class Words:
         return starts, hashes[starts]
 
 
+def joined_texts(texts: list[bytes]) -> Iterator[bytes]:
+    """The texts in lower case, joined and cut into steps of about STEP_BYTES where a piece ends."""
+    held, size = [], 0
+    for text in texts:
+        text = text.lower().translate(PIECE_ENDS)
+        start = 0
+        while (cut := text.find(PIECE_END, start + STEP_BYTES)) > 0:
+            yield text[start:cut]
+            start = cut
+        held.append(text[start:])
+        size += len(held[-1])
+        if size >= STEP_BYTES:
+            yield PIECE_END.join(held)
+            held, size = [], 0
+    yield PIECE_END.join(held)
+
+
 def steps(batch: pa.RecordBatch) -> Iterator[tuple[str, Words]]:
-    """The words of ``lang, text`` rows by language, in steps that end where a piece ends."""
+    """The words of ``lang, text`` rows by language, in steps of bounded size."""
     texts: dict[str, list[bytes]] = defaultdict(list)
     for language, text in zip(batch.column(0).to_pylist(), utf8_values(batch.column(1))):
         texts[language].append(text)
     for language, found in texts.items():
-        joined = PIECE_END.join(found).lower().translate(PIECE_ENDS)
-        start = 0
-        while start < len(joined):
-            end = joined.find(PIECE_END, start + STEP_BYTES)
-            end = end if end > 0 else len(joined)
-            yield language, Words(joined[start:end], language)
-            start = end
+        for joined in joined_texts(found):
+            yield language, Words(joined, language)
 
 
 def frequent_somewhere(docs: DataFrame, min_count: int, max_words: int) -> DataFrame:
-    """``phrase``: the hashes of all phrases that are frequent in at least one shard, and perhaps of a few others."""
+    """``phrase``: the hashes of all phrases that are frequent in at least one shard, and perhaps of a few others.
+
+    The hashes are dealt out by range, each range as one sorted array per step
+    instead of one row per hash. Ranges are as many as the corpus needs for one to fit into memory.
+    """
+    size = docs.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    parts = size // RANGE_BYTES + 1
+    in_shard = -(-min_count // SHARDS)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = np.uint64(TaskContext.get().partitionId() % SHARDS)
+        starts = np.array([(part << 64) // parts for part in range(parts)], np.uint64)
         for batch in batches:
             for _, words in steps(batch):
                 found = np.concatenate([words.phrases(size)[1] for size in range(1, max_words + 1)])
                 # The shard takes the place of the lowest bits, so that one number says both.
-                hashes, counts = np.unique(found - found % np.uint64(SHARDS) + shard, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts, pa.int64())],
-                                                 ["in_shard", "n"])
-
-    counted = docs.mapInArrow(run, "in_shard bigint, n bigint").groupBy("in_shard").agg(F.sum("n").alias("n"))
-    phrase = F.col("in_shard") - F.pmod("in_shard", F.lit(SHARDS))
-    return counted.filter(F.col("n") >= -(-min_count // SHARDS)).select(phrase.alias("phrase")).distinct()
+                phrases, counts = np.unique(found - found % np.uint64(SHARDS) + shard, return_counts=True)
+                bounds = [*np.searchsorted(phrases, starts), len(phrases)]
+                rows = [(part, phrases[start:end].tobytes(), counts[start:end].astype(np.uint32).tobytes())
+                        for part, (start, end) in enumerate(pairwise(bounds)) if start < end]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, kind) for column, kind in
+                     zip(zip(*rows) if rows else [()] * 3, [pa.int32(), pa.binary(), pa.binary()])],
+                    ["part", "phrases", "counts"])
+
+    def frequent(rows: pa.Table) -> pa.Table:
+        phrases, counts = (np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
+                           for name, kind in (("phrases", np.uint64), ("counts", np.uint32)))
+        order = np.argsort(phrases)
+        phrases = phrases[order]
+        first = np.flatnonzero(np.append(True, phrases[1:] != phrases[:-1]))
+        found = phrases[first][np.add.reduceat(counts[order], first, dtype=np.int64) >= in_shard]
+        return pa.table({"phrase": np.unique(found - found % np.uint64(SHARDS)).view(np.int64)})
+
+    return (docs.mapInArrow(run, "part int, phrases binary, counts binary")
+            .groupBy("part").applyInArrow(frequent, "phrase bigint"))
 
 
 def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
