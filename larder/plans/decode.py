@@ -113,14 +113,14 @@ def bonus_transactions(outbox: DataFrame) -> DataFrame:
 
 
 def payment_lines_of(outbox: DataFrame) -> DataFrame:
-    """One typed row per payment line of every decodable bonus transaction, with its position."""
+    """One typed row per payment line of every decodable bonus transaction, with its position and event time."""
     ev = bonus_transactions(outbox)
     # Undecodable events explode a null list and give no lines (no filter to push into the scan).
     payments = F.when(F.col("decodes"), F.col("p.product_payments"))
-    lines = ev.select("event_id", "p.order_id", "p.user_id", "p.order_date",
+    lines = ev.select("event_id", "event_ts", "p.order_id", "p.user_id", "p.order_date",
                       F.posexplode(payments).alias("position", "l"))
     return lines.select(
-        "event_id", F.col("position").cast("int").alias("position"), F.col("order_id").alias("order_key"),
+        "event_id", "event_ts", F.col("position").cast("int").alias("position"), F.col("order_id").alias("order_key"),
         F.col("user_id").try_cast("bigint").alias("user_id"),
         parse_api_ts(F.col("order_date")).alias("order_date"),
         F.col("l.product_id").alias("product_key"), F.col("l.product_name").alias("product_name"),
@@ -131,7 +131,7 @@ def payment_lines_of(outbox: DataFrame) -> DataFrame:
 
 def payment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bonus transactions exploded to one typed row per payment line."""
-    return payment_lines_of(read_table(spark, data_dir, "outbox"))
+    return payment_lines_of(read_table(spark, data_dir, "outbox")).drop("event_ts")
 
 
 def _json_number(text: Column, dtype: str) -> Column:
