@@ -19,33 +19,35 @@ from larder.operators.merge import new_log_rows, upsert_by_key
 from larder.plans.marts import SINCE, closed_order_sales, restaurant_names, settlement_amounts, settlement_sums
 from larder.functions.json_text import canonical_json
 from larder.plans.staging import (DEFAULT_AS_OF, INITIAL_TS, OUTBOX_HORIZON_DAYS, api_records, delivery_window_cursor,
-                                  latest_documents, outbox_window, versions_after)
+                                  latest_documents, outbox_window, rows_after)
 from larder.schemas import API_RECORDS, COURIER, DELIVERY, DOC_EXPORT, OUTBOX
 from larder.session import stored
+from larder.sources.parts import upsert
 from larder.sources.store import TableStore
 
 DOC_STAGING = {"restaurant_docs": "stg_restaurants", "user_docs": "stg_users", "order_docs": "stg_orders"}
 
 
 def carry_ids(fresh: DataFrame, previous: DataFrame | None, key: str | Sequence[str], order: Sequence[str],
-              id_col: str = "id") -> DataFrame:
+              id_col: str = "id", taken: DataFrame | None = None) -> DataFrame:
     """Give ``fresh`` rows the id their key had in ``previous``; new keys get ids above its maximum.
 
     New keys are numbered in ``order``. This keeps surrogate ids stable when a
-    table is recomputed on every run.
+    table is recomputed on every run. When ``previous`` is only a part of a
+    table, ``taken`` is the whole one, whose ids new keys must not repeat.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if id_col in order:  # the builder already ranked the rows in arrival order
         order = ["_arrival" if column == id_col else column for column in order]
         ranked = fresh.withColumnRenamed(id_col, "_arrival")
-        return carry_ids(ranked, previous, key, order, id_col).drop("_arrival")
+        return carry_ids(ranked, previous, key, order, id_col, taken).drop("_arrival")
     base = fresh.drop(id_col)
     if previous is None:
         return assign_surrogate_keys(base, order, id_col=id_col)
     known = previous.select(*keys, id_col)
     joined = base.join(known, keys, "left")
     old = joined.where(F.col(id_col).isNotNull())
-    start = previous.select(F.max(id_col)).scalar()
+    start = (previous if taken is None else taken).select(F.max(id_col)).scalar()
     new = assign_surrogate_keys(joined.where(F.col(id_col).isNull()).drop(id_col), order, id_col=id_col,
                                 start_after=start)
     return old.unionByName(new.select(*old.columns))
@@ -53,11 +55,11 @@ def carry_ids(fresh: DataFrame, previous: DataFrame | None, key: str | Sequence[
 
 # --- staging ------------------------------------------------------------------------
 
-def merge_documents(current: DataFrame | None, versions: DataFrame) -> DataFrame:
+def merge_documents(current: DataFrame | None, versions: DataFrame, taken: DataFrame | None = None) -> DataFrame:
     """Staging after a batch of document versions: per object the greater (update_ts, ingested_at, doc).
 
     A version older than the staged one never replaces it; the first id of an
-    object is kept.
+    object is kept. See :func:`carry_ids` for ``taken``.
     """
     cand = latest_documents(versions).withColumn("object_value", canonical_json("doc"))
     if current is None:
@@ -65,7 +67,12 @@ def merge_documents(current: DataFrame | None, versions: DataFrame) -> DataFrame
     both = current.drop("id").unionByName(cand)
     merged = latest_per_key(both, ["object_id"], ["update_ts", "ingested_at", "doc"],
                             extra={"first_ingested_at": F.min("first_ingested_at")})
-    return carry_ids(merged, current, "object_id", ["first_ingested_at", "object_id"])
+    return carry_ids(merged, current, "object_id", ["first_ingested_at", "object_id"], taken=taken)
+
+
+def upsert_documents(store: TableStore, table: str, versions: DataFrame) -> DataFrame:
+    """Merge document versions into their staging table, rewriting only the parts that hold their objects."""
+    return upsert(store, table, versions, ["object_id"], lambda part, whole: merge_documents(part, versions, whole))
 
 
 def land_documents(store: TableStore, raw: DataFrame, source: str, limit: int | None = None) -> int:
@@ -75,14 +82,18 @@ def land_documents(store: TableStore, raw: DataFrame, source: str, limit: int |
     """
     table = DOC_STAGING[source]
     cursor = store.cursor(table, [INITIAL_TS, ""])
-    versions = versions_after(raw, cursor[0], cursor[1])
+    rows = rows_after(raw, cursor[0], cursor[1])
+    versions = rows.select("update_ts", "object_id").distinct()
     if limit is not None:
         versions = versions.orderBy("update_ts", "object_id").limit(limit)
     top = versions.agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("update_ts", "object_id")).alias("c")).first()
     if top["n"] == 0:
         return 0
-    store.append(f"{source}_log", versions.select("object_id", "update_ts", "ingested_at", "doc"))
-    store.write(table, merge_documents(store.read(table), versions))
+    last = F.struct(F.lit(top["c"]["update_ts"]).cast("timestamp_ntz"), F.lit(top["c"]["object_id"]))
+    rows = rows.where(F.struct("update_ts", "object_id") <= last).select("object_id", "update_ts", "ingested_at", "doc")
+    # The log keeps every row, texts that are not JSON included, because the quarantine lists those.
+    store.append(f"{source}_log", rows)
+    upsert_documents(store, table, rows)
     store.save_cursor(table, [top["c"]["update_ts"], top["c"]["object_id"]])
     return int(top["n"])
 
@@ -97,8 +108,7 @@ def land_by_id(store: TableStore, raw: DataFrame, table: str, limit: int | None
     if top["n"] == 0:
         return 0
     batch = batch.dropDuplicates(["id"])
-    current = store.read(table)
-    store.write(table, batch if current is None else upsert_by_key(current, batch, ["id"]))
+    upsert(store, table, batch, ["id"], lambda part, _: batch if part is None else upsert_by_key(part, batch, ["id"]))
     store.save_cursor(table, int(top["m"]))
     return int(top["n"])
 
@@ -125,20 +135,25 @@ def land_outbox(store: TableStore, outbox: DataFrame, as_of=DEFAULT_AS_OF,
     return int(top["n"])
 
 
-def merge_api_records(current: DataFrame | None, records: DataFrame, schema, key_field: str,
-                      as_of) -> tuple[DataFrame, DataFrame]:
-    """Staging after a batch of API records: per key the record fetched last (ties: greater body)."""
-    recs = api_records(records, schema, key_field)
-    good = recs.where(F.col("_key").isNotNull()).select(
-        F.col("_key").alias("object_id"), "fetched_at", "body", F.col("fetched_at").alias("first_fetched_at"))
-    rejects = recs.where(F.col("_key").isNull()).select("fetched_at", "body")
+def merge_api_records(current: DataFrame | None, records: DataFrame, as_of, taken: DataFrame | None = None) -> DataFrame:
+    """Staging after ``object_id, fetched_at, body`` records: per key the record fetched last (ties: greater body)."""
+    good = records.withColumn("first_fetched_at", F.col("fetched_at"))
     if current is not None:
         good = good.unionByName(current.select("object_id", "fetched_at", "body", "first_fetched_at"))
     latest = latest_per_key(good, ["object_id"], ["fetched_at", "body"],
                             extra={"first_fetched_at": F.min("first_fetched_at")})
     staged = (latest.withColumn("object_value", canonical_json("body"))
               .withColumn("update_ts", F.lit(as_of).cast("timestamp_ntz")))
-    return carry_ids(staged, current, "object_id", ["first_fetched_at", "object_id"]), rejects
+    return carry_ids(staged, current, "object_id", ["first_fetched_at", "object_id"], taken=taken)
+
+
+def upsert_api_records(store: TableStore, table: str, records: DataFrame, schema, key_field: str,
+                       as_of) -> tuple[DataFrame, DataFrame]:
+    """Merge API records into their staging table; returns the table and the records without a key."""
+    recs = api_records(records, schema, key_field)
+    keyed = recs.where(F.col("_key").isNotNull()).select(F.col("_key").alias("object_id"), "fetched_at", "body")
+    staged = upsert(store, table, keyed, ["object_id"], lambda part, whole: merge_api_records(part, keyed, as_of, whole))
+    return staged, recs.where(F.col("_key").isNull()).select("fetched_at", "body")
 
 
 def land_api(store: TableStore, records: DataFrame, source: str, as_of=DEFAULT_AS_OF) -> None:
@@ -155,8 +170,7 @@ def land_api(store: TableStore, records: DataFrame, source: str, as_of=DEFAULT_A
                  .join(source_log(store, source), ["fetched_at", "body"], "left_anti"), source)
     if new.isEmpty():
         return
-    staged, rejects = merge_api_records(store.read(table), new, schema, key, as_of)
-    store.write(table, staged)
+    _, rejects = upsert_api_records(store, table, new, schema, key, as_of)
     bodies = rejects.groupBy("body").agg(F.min("fetched_at").alias("fetched_at")).select("fetched_at", "body")
     known = store.read_log(f"{source}_rejects", API_RECORDS)
     store.append(f"{source}_rejects", bodies if known is None else bodies.join(known, "body", "left_anti"))
@@ -195,6 +209,26 @@ def settle_touched_days(mart: DataFrame | None, touched: DataFrame, sales: DataF
     return kept.unionByName(fresh)
 
 
+def upsert_settlement(store: TableStore, days: DataFrame, sales: DataFrame, orders: DataFrame,
+                      times: DataFrame | None, restaurants: DataFrame) -> DataFrame:
+    """Settle the restaurant-days in ``days`` anew; files without any of their dates stay as they are."""
+    return upsert(store, "dm_settlement_report", days, ["settlement_date"],
+                  lambda part, _: settle_touched_days(part, days, sales, orders, times, restaurants))
+
+
+def settle_new_sales(store: TableStore, sales: DataFrame, orders: DataFrame, times: DataFrame | None,
+                     restaurants: DataFrame) -> DataFrame:
+    """Bring the stored settlement up to date with the sales of events past its cursor."""
+    new = sales.where(F.col("event_id") > store.cursor("cdm_settlement_events", -1))
+    last = new.agg(F.max("event_id")).first()[0]
+    if last is None:
+        return store.read("dm_settlement_report")
+    days = stored(touched_days(new, orders, times), "touched-days")
+    mart = upsert_settlement(store, days, sales, orders, times, restaurants)
+    store.save_cursor("cdm_settlement_events", last)
+    return mart
+
+
 def touched_days(new_sales: DataFrame, orders: DataFrame, times: DataFrame | None) -> DataFrame:
     """Restaurant-days of the orders that new or changed sales rows belong to.
 

@@ -20,13 +20,13 @@ from larder.plans.dimensions import (build_dim_couriers, build_dim_orders, build
 from larder.plans.facts import (build_fact_deliveries_corrected, build_fact_product_sales, build_sales_with_orders,
                                 sales_inputs)
 from larder.plans.incremental import (carry_ids, land_api, land_by_id, land_documents, land_outbox,
-                                      reference_cursor_settlement, settle_touched_days, source_log, touched_days)
+                                      reference_cursor_settlement, settle_new_sales, source_log)
 from larder.plans.marts import (SETTLEMENT_COLUMNS, build_bonus_cap_breaches, build_ledger_corrected,
                                 build_settlement)
 from larder.plans.quarantine import REJECT_SOURCES, build_load_rejects, publish_settlement
-from larder.plans.staging import DEFAULT_AS_OF, OUTBOX_HORIZON_DAYS
+from larder.plans.staging import DEFAULT_AS_OF
 from larder.schemas import OUTBOX
-from larder.session import new_workspace, prepare
+from larder.session import new_workspace, prepare, stored
 from larder.sources.store import TableStore
 from larder.sources.tables import read_table
 
@@ -34,16 +34,14 @@ SOURCES = ("restaurant_docs", "user_docs", "order_docs", "outbox", "bonus_users"
            "delivery_records")
 
 
-def land_all(store: TableStore, spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
-             outbox_horizon_days: int | None = OUTBOX_HORIZON_DAYS) -> None:
+def land_all(store: TableStore, spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> None:
     """Landing jobs of every source, each resuming from its own cursor."""
     for source in ("restaurant_docs", "user_docs", "order_docs"):
         land_documents(store, read_table(spark, data_dir, source), source)
     land_by_id(store, read_table(spark, data_dir, "ranks"), "stg_ranks")
     land_by_id(store, read_table(spark, data_dir, "bonus_users"), "stg_bonus_users")
-    # A new log starts with the whole history: the id cursor would pass older events for good.
-    horizon = outbox_horizon_days if store.exists("stg_outbox") else None
-    land_outbox(store, read_table(spark, data_dir, "outbox"), as_of, horizon)
+    # Without a horizon: an event left out here would stay behind the id cursor for good.
+    land_outbox(store, read_table(spark, data_dir, "outbox"), as_of, horizon_days=None)
     for source in ("courier_records", "delivery_records"):
         land_api(store, read_table(spark, data_dir, source), source, as_of)
 
@@ -109,35 +107,29 @@ def build_marts(store: TableStore, as_of=DEFAULT_AS_OF, strict: bool = False) ->
 
 def write_ledger_month(store: TableStore, ledger: DataFrame, as_of) -> DataFrame:
     """Replace the month before ``as_of`` in the stored courier ledger; all other months stay."""
-    stored = store.read("dm_courier_ledger")
-    if stored is not None:
+    ledger, earlier = stored(ledger, "ledger-month"), store.read("dm_courier_ledger")
+    if earlier is not None:
         month = F.add_months(F.lit(as_of).cast("timestamp_ntz").cast("date"), -1)
         replaced = (F.col("settlement_year") == F.year(month)) & (F.col("settlement_month") == F.month(month))
-        ledger = stored.where(~replaced).unionByName(ledger)
-    return store.write("dm_courier_ledger", ledger, partition_by=["settlement_year", "settlement_month"])
+        ledger = earlier.where(~replaced).unionByName(ledger)
+    # Spark writes no file, and so no schema, for a partitioned table without rows.
+    columns = None if ledger.isEmpty() else ["settlement_year", "settlement_month"]
+    return store.write("dm_courier_ledger", ledger, partition_by=columns)
 
 
-def refresh(spark: SparkSession, data_dir: str, root: str, as_of=DEFAULT_AS_OF, strict: bool = False,
-            outbox_horizon_days: int | None = OUTBOX_HORIZON_DAYS) -> DataFrame:
-    """Run every load of the warehouse under ``root`` and return the committed settlement mart.
-
-    The first run loads the whole outbox history; later runs take new events
-    of the last ``outbox_horizon_days`` days, or all new ones when it is None.
-    """
+def refresh(spark: SparkSession, data_dir: str, root: str, as_of=DEFAULT_AS_OF, strict: bool = False) -> DataFrame:
+    """Run every load of the warehouse under ``root`` and return the committed settlement mart."""
     prepare(spark)
     store = TableStore(spark, root)
-    land_all(store, spark, data_dir, as_of, outbox_horizon_days)
+    land_all(store, spark, data_dir, as_of)
     build_star(store, spark, data_dir)
     return build_marts(store, as_of, strict)
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Build a new warehouse from the raw exports in ``data_dir`` and return its settlement mart.
-
-    A new warehouse starts with a backfill of the whole outbox history.
-    """
+    """Build a new warehouse from the raw exports in ``data_dir`` and return its settlement mart."""
     root = new_workspace(spark, "warehouse")
-    return refresh(spark, data_dir, root, as_of, outbox_horizon_days=None).select(*SETTLEMENT_COLUMNS)
+    return refresh(spark, data_dir, root, as_of).select(*SETTLEMENT_COLUMNS)
 
 
 # --- incremental settlement --------------------------------------------------------------
@@ -154,16 +146,10 @@ def incremental_settlement(spark: SparkSession, data_dir: str, runs: int = 2) ->
     bounds = sales.agg(F.min("event_id"), F.max("event_id")).first()
     lo, hi = (bounds[0] or 0), (bounds[1] or 0)
     step = (hi - lo) // runs + 1
-    batches = [sales.where((F.col("event_id") >= lo + i * step) & (F.col("event_id") < lo + (i + 1) * step))
-               for i in range(runs)]
     store = TableStore(spark, new_workspace(spark, "settlement"))
-    mart = None
-    for i, batch in enumerate(batches):
+    for i in range(runs):
         seen = sales.where(F.col("event_id") < lo + (i + 1) * step)
-        days = touched_days(batch, orders, times)
-        mart = store.write("dm_settlement_report",
-                           settle_touched_days(store.read("dm_settlement_report"), days, seen, orders, times, rests))
-        store.save_cursor("cdm_settlement", lo + (i + 1) * step - 1)
+        mart = settle_new_sales(store, seen, orders, times, rests)
     return mart.select(*SETTLEMENT_COLUMNS)
 
 

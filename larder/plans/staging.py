@@ -89,12 +89,21 @@ def version_summary(raw: DataFrame, collection: str) -> DataFrame:
                          "first_ingested_at", "versions", "row_count")
 
 
-def versions_after(raw: DataFrame, cursor_ts, cursor_key: str) -> DataFrame:
-    """Versions strictly after the cursor pair ``(update_ts, object_id)``, compared at full precision."""
+def rows_after(raw: DataFrame, cursor_ts, cursor_key: str) -> DataFrame:
+    """Export rows strictly after the cursor pair ``(update_ts, object_id)``, compared at full precision."""
     after = F.struct("update_ts", "object_id") > F.struct(
         F.lit(cursor_ts).cast("timestamp_ntz"), F.lit(cursor_key))
     # The comparison of the pair cannot reach the scan; the one of its first part can and skips old row groups.
-    return document_versions(raw.where(F.col("update_ts") >= F.lit(cursor_ts).cast("timestamp_ntz")).where(after))
+    return raw.where(F.col("update_ts") >= F.lit(cursor_ts).cast("timestamp_ntz")).where(after)
+
+
+def versions_after(raw: DataFrame, cursor_ts, cursor_key: str) -> DataFrame:
+    """One row per version ``(update_ts, object_id)`` after the cursor: the later ``ingested_at``, then the greater doc.
+
+    A copy takes versions as they are, so texts that are not JSON count too.
+    """
+    rows = rows_after(raw, cursor_ts, cursor_key).select("object_id", "update_ts", "ingested_at", "doc")
+    return latest_per_key(rows, ["object_id", "update_ts"], ["ingested_at", "doc"])
 
 
 def next_batch(raw: DataFrame, cursor_ts=INITIAL_TS, cursor_key: str = "", n: int = DOC_BATCH_LIMIT) -> DataFrame:

@@ -17,6 +17,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Splits a table into parts that are overwritten on their own; not one of its columns to readers.
+PART = "part_no"
+
 
 def _encode(value):
     if isinstance(value, datetime):
@@ -96,7 +99,7 @@ class TableStore:
 
     def read(self, table: str) -> DataFrame | None:
         path = self.table_path(table)
-        return None if path is None else self.spark.read.parquet(path)
+        return None if path is None else self.spark.read.parquet(path).drop(PART)
 
     def read_or(self, table: str, empty: DataFrame) -> DataFrame:
         df = self.read(table)

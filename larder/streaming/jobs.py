@@ -22,11 +22,12 @@ from larder.plans.decode import final_orders_of, typed_deliveries
 from larder.plans.dimensions import (build_dim_couriers, build_dim_orders, build_dim_products, build_dim_restaurants,
                                      build_dim_timestamps, build_dim_users, resolve_orders)
 from larder.plans.facts import DELIVERY_COLUMNS, SALES_COLUMNS, build_fact_deliveries_corrected, build_fact_product_sales
-from larder.plans.incremental import merge_api_records, merge_documents, settle_touched_days, touched_days
+from larder.plans.incremental import touched_days, upsert_api_records, upsert_documents, upsert_settlement
 from larder.plans.marts import SETTLEMENT_COLUMNS
 from larder.plans.staging import DEFAULT_AS_OF, STAGED_COLUMNS
 from larder.schemas import API_RECORDS, DELIVERY, DOC_EXPORT, OUTBOX
 from larder.session import new_workspace, prepare
+from larder.sources.parts import upsert
 from larder.sources.store import TableStore
 from larder.sources.tables import read_table
 
@@ -52,7 +53,7 @@ def run_until_drained(stream: DataFrame, handler: Callable[[DataFrame, int], Non
 def documents_handler(store: TableStore, table: str) -> Callable[[DataFrame, int], None]:
     """Merge each micro-batch of export rows into the document staging table."""
     def handle(batch: DataFrame, epoch: int) -> None:
-        store.write(table, merge_documents(store.read(table), batch))
+        upsert_documents(store, table, batch)
     return handle
 
 
@@ -83,7 +84,7 @@ def process_outbox_batch(store: TableStore, batch: DataFrame,
     sales, held = build_fact_product_sales(events, store.read("dm_orders"), store.read("dm_products"),
                                            hold_unresolved=True)
     new_rows = store.write(f"{SALES}_batch", sales.select(*SALES_COLUMNS, "event_id", "position"))
-    store.write(SALES, merge_sales(store.read(SALES), new_rows))
+    upsert(store, SALES, new_rows, ["order_key"], lambda part, _: merge_sales(part, new_rows))
     on_sales(new_rows)
     store.write(PENDING_EVENTS, events.join(held.select(F.col("event_id").alias("id")), "id", "left_semi"))
 
@@ -112,8 +113,7 @@ def settlement_handler(store: TableStore) -> Callable[[DataFrame, int], None]:
 
         process_outbox_batch(store, batch, remember)
         days = store.read(UNSETTLED_DAYS)
-        store.write("dm_settlement_report", settle_touched_days(
-            store.read("dm_settlement_report"), days, store.read(SALES), orders, times, rests))
+        upsert_settlement(store, days, store.read(SALES), orders, times, rests)
         store.write(UNSETTLED_DAYS, days.limit(0))
     return handle
 
@@ -123,18 +123,15 @@ def settlement_handler(store: TableStore) -> Callable[[DataFrame, int], None]:
 def deliveries_handler(store: TableStore, as_of) -> Callable[[DataFrame, int], None]:
     """Upsert staging by order_id, then replace the fact rows of the orders the batch touched."""
     def handle(batch: DataFrame, epoch: int) -> None:
-        staged, rejects = merge_api_records(store.read("stg_deliveries"), batch, DELIVERY, "order_id", as_of)
-        staged = store.write("stg_deliveries", staged)
+        staged, rejects = upsert_api_records(store, "stg_deliveries", batch, DELIVERY, "order_id", as_of)
         store.append("delivery_records_rejects", rejects)
-        touched = (batch.select(F.get_json_object("body", "$.order_id").alias("object_id"))
-                   .where(F.col("object_id").isNotNull()).distinct())
-        current = typed_deliveries(staged.join(touched, "object_id", "left_semi").select("body"))
+        touched = (batch.select(F.get_json_object("body", "$.order_id").alias("order_id"))
+                   .where(F.col("order_id").isNotNull()).distinct())
+        current = typed_deliveries(staged.withColumnRenamed("object_id", "order_id")
+                                   .join(touched, "order_id", "left_semi").select("body"))
         rows = build_fact_deliveries_corrected(current, store.read("dm_couriers")).select(*DELIVERY_COLUMNS)
-        fact = store.read("dm_delivery")
-        if fact is not None:
-            rows = fact.join(touched.select(F.col("object_id").alias("order_id")), "order_id", "left_anti") \
-                .unionByName(rows)
-        store.write("dm_delivery", rows)
+        upsert(store, "dm_delivery", touched, ["order_id"], lambda part, _: rows if part is None else
+               part.join(touched, "order_id", "left_anti").unionByName(rows))
     return handle
 
 

@@ -3,13 +3,16 @@
 import datetime as dt
 import json
 
+import pandas as pd
 from pyspark.sql import functions as F
 
-from larder.plans import facts, marts, refresh, staging
+from larder.plans import facts, marts, quarantine, refresh, staging
 from larder.plans.incremental import carry_ids, land_api, land_by_id, land_documents, land_outbox, source_log
 from larder.sources.store import TableStore
 from larder.sources.tables import read_table
 
+from tests import golden
+
 
 def staged_map(df):
     return {r.object_id: (json.loads(r.object_value), r.update_ts) for r in df.collect()}
@@ -50,16 +53,34 @@ def test_id_copies_and_outbox_append(spark, sf0001, tmp_path):
 
 def test_refresh_twice_changes_nothing_and_returns_the_settlement(spark, sf0001, tmp_path):
     root = str(tmp_path / "wh")
-    first = refresh.refresh(spark, sf0001, root, outbox_horizon_days=None)
+    first = refresh.refresh(spark, sf0001, root)
     rows = sorted(tuple(r) for r in first.select(*marts.SETTLEMENT_COLUMNS).collect())
     dims_before = {r.order_key: r.id for r in TableStore(spark, root).read("dm_orders").collect()}
-    second = refresh.refresh(spark, sf0001, root, outbox_horizon_days=None)
+    second = refresh.refresh(spark, sf0001, root)
     assert sorted(tuple(r) for r in second.select(*marts.SETTLEMENT_COLUMNS).collect()) == rows
     assert {r.order_key: r.id for r in TableStore(spark, root).read("dm_orders").collect()} == dims_before
     expected = sorted(tuple(r) for r in marts.mart_restaurant_settlement(spark, sf0001).collect())
     assert rows == expected
 
 
+def test_a_later_refresh_takes_old_events_and_lists_unreadable_documents(spark, tmp_path):
+    # Made up for the test: one sale reaches the outbox long after its date, and one order document is broken.
+    tables = golden.tables()
+    late = tables["outbox"].event_value.str.contains('"o3"')
+    orders = tables["order_docs"]
+    broken = orders.iloc[[0]].assign(object_id="o9", update_ts=dt.datetime(2022, 10, 9), doc="{broken")
+    first = {"outbox": tables["outbox"][~late], "order_docs": pd.concat([orders, broken])}
+    second = first | {"outbox": tables["outbox"].assign(id=tables["outbox"].id.mask(late, 99))}
+    root = str(tmp_path / "wh")
+    for name, overrides in (("first", first), ("second", second)):
+        folder = golden.write(spark, str(tmp_path / name), overrides)
+        mart = refresh.refresh(spark, folder, root)
+        assert {r.restaurant_key for r in mart.collect()} == ({"r1"} if name == "first" else {"r1", "r2"})
+    rejects = {tuple(r) for r in TableStore(spark, root).read("load_rejects").collect()}
+    assert ("order_docs", "{broken", "not_json", "{broken") in rejects
+    assert rejects == {tuple(r) for r in quarantine.load_rejects(spark, folder).collect()}
+
+
 def test_incremental_settlement_equals_the_full_mart(spark, sf0001):
     got = sorted(tuple(r) for r in refresh.incremental_settlement(spark, sf0001, runs=3).collect())
     want = sorted(tuple(r) for r in marts.mart_restaurant_settlement(spark, sf0001).collect())
