@@ -1,15 +1,13 @@
-"""Data-quality checks: rule violation counts, duplicate keys and orphans.
+"""Data-quality checks: counts of rows that break declared rules, as a report or during a write.
 
-Each check is a plan that returns violations; :func:`require_no_violations`
-is the only step that brings a number to the driver, to fail a load before
-it writes.
+A rule is a condition that is true for a row that breaks it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -29,20 +27,15 @@ def count_violations(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     return agg.selectExpr(f"stack({len(rules)}, {pairs}) as (rule, violations)")
 
 
-def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Key values held by more than one row, with their row counts."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+def observed(df: DataFrame, rules: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    """``df`` with a count of the rows that break each rule, taken while ``df`` is written."""
+    counts = Observation()
+    return df.observe(counts, *[F.count_if(F.coalesce(broken, F.lit(False))).alias(name)
+                                for name, broken in rules.items()]), counts
 
 
-def orphans(child: DataFrame, parent: DataFrame, child_ref: str, parent_key: str) -> DataFrame:
-    """Child rows whose reference is null or names no parent key."""
-    keys = parent.select(F.col(parent_key).alias("_pk")).distinct()
-    return (child.join(keys, child[child_ref] == keys["_pk"], "left_anti"))
-
-
-def require_no_violations(violations: DataFrame, count_col: str | None = "violations") -> None:
-    """Raise when a violations frame reports anything (a positive count or any row)."""
-    bad = violations.where(F.col(count_col) > 0) if count_col else violations
-    rows = bad.limit(20).collect()
-    if rows:
-        raise ConstraintViolation(f"constraint violations: {[r.asDict() for r in rows]}")
+def require_none(counts: Observation) -> None:
+    """Raise when the finished write has met rows that break a rule."""
+    broken = {name: count for name, count in counts.get.items() if count}
+    if broken:
+        raise ConstraintViolation(f"rows that break a constraint: {broken}")

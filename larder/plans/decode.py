@@ -134,29 +134,34 @@ def payment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_lines_of(read_table(spark, data_dir, "outbox")).drop("event_ts")
 
 
-def _json_number(text: Column, dtype: str) -> Column:
-    # A JSON string value reaches here unquoted, so only true numbers qualify.
-    return F.when(text.rlike(r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$"), text.try_cast(dtype))
+def _payload(spark: SparkSession, data_dir: str, event_type: str) -> DataFrame:
+    """Events of one type whose value is JSON of any kind, with the parsed ``value``."""
+    events = read_table(spark, data_dir, "outbox").where(F.col("event_type") == event_type)
+    return (events.select(F.col("id").alias("event_id"), "event_ts", F.try_parse_json("event_value").alias("value"))
+            .where(F.col("value").isNotNull()))
+
+
+#: The JSON values that a field of each type may hold.
+JSON_KINDS = {"bigint": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)", "string": "^STRING"}
+
+
+def _field(name: str, dtype: str) -> Column:
+    """A field of the parsed ``value``, or null when it is missing or holds another type."""
+    kind = F.schema_of_variant(F.try_variant_get("value", f"$.{name}", "variant"))
+    return F.when(kind.rlike(JSON_KINDS[dtype]), F.try_variant_get("value", f"$.{name}", dtype)).alias(name)
 
 
 def decode_user_balance_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """user_balance events decoded into typed rows."""
-    ev = read_table(spark, data_dir, "outbox").where(F.col("event_type") == "user_balance")
-    p = decode("event_value", USER_BALANCE)
-    return (ev.select(F.col("id").alias("event_id"), "event_ts", p.alias("p")).where(decoded_ok(F.col("p")))
-            .select("event_id", "event_ts", _json_number(F.col("p.user_id"), "bigint").alias("user_id"),
-                    _json_number(F.col("p.balance"), "double").alias("balance")))
+    return _payload(spark, data_dir, "user_balance").select(
+        "event_id", "event_ts", _field("user_id", "bigint"), _field("balance", "double"))
 
 
 def decode_user_rank_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """user_rank events decoded into typed rows."""
-    ev = read_table(spark, data_dir, "outbox").where(F.col("event_type") == "user_rank")
-    p = decode("event_value", USER_RANK)
-    return (ev.select(F.col("id").alias("event_id"), "event_ts", p.alias("p")).where(decoded_ok(F.col("p")))
-            .select("event_id", "event_ts", _json_number(F.col("p.user_id"), "bigint").alias("user_id"),
-                    _json_number(F.col("p.rank_id"), "bigint").alias("rank_id"),
-                    F.col("p.rank_name").alias("rank_name"),
-                    _json_number(F.col("p.rank_award"), "double").alias("rank_award")))
+    return _payload(spark, data_dir, "user_rank").select(
+        "event_id", "event_ts", _field("user_id", "bigint"), _field("rank_id", "bigint"), _field("rank_name", "string"),
+        _field("rank_award", "double"))
 
 
 # --- deliveries --------------------------------------------------------------

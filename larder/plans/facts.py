@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.time import to_second
@@ -80,6 +80,11 @@ def build_sales_with_orders(outbox: DataFrame, orders: DataFrame, products: Data
     return latest_per_key(accepted, ["order_key", "product_key"], ["event_id", "position"])
 
 
+def sales_rules() -> dict[str, Column]:
+    """Conditions that must not hold for a sales row."""
+    return {f"negative {column}": F.col(column) < 0 for column in SALES_COLUMNS[2:]}
+
+
 def build_fact_product_sales(outbox: DataFrame, orders: DataFrame, products: DataFrame,
                              hold_unresolved: bool = True) -> tuple[DataFrame, DataFrame]:
     """The sales fact and the pending (unresolved or gated) events.

@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.money import round_money
 from larder.functions.pay import pay_corrected, pay_reference
+from larder.operators.quality import ConstraintViolation
 from larder.plans.decode import staged_deliveries
 from larder.plans.dimensions import build_dim_restaurants_history, build_dim_couriers, build_dim_timestamps
 from larder.plans.facts import (build_fact_deliveries, build_fact_deliveries_corrected, build_fact_product_sales,
@@ -144,10 +147,19 @@ def settlement_inputs(spark: SparkSession, data_dir: str, with_ids: bool = False
     return sales, orders, times, rests, users
 
 
-def mart_restaurant_settlement(spark: SparkSession, data_dir: str, since=SINCE) -> DataFrame:
-    """Daily restaurant settlement over closed orders."""
+def settlement_rules(strict: bool) -> dict[str, Column]:
+    """Conditions that must not hold for a settlement row; a negative reward is one only when ``strict``."""
+    columns = SETTLEMENT_COLUMNS[3:] if strict else SETTLEMENT_COLUMNS[3:-1]
+    return {f"negative {column}": F.col(column) < 0 for column in columns}
+
+
+def mart_restaurant_settlement(spark: SparkSession, data_dir: str, since=SINCE, strict: bool = False) -> DataFrame:
+    """Daily restaurant settlement over closed orders. With ``strict`` a negative amount raises an error."""
     sales, orders, times, rests, _ = settlement_inputs(spark, data_dir)
-    return build_settlement(sales, orders, times, rests, since)
+    mart = build_settlement(sales, orders, times, rests, since)
+    if strict and not mart.where(reduce(or_, settlement_rules(strict=True).values())).isEmpty():
+        raise ConstraintViolation("the settlement has negative amounts")
+    return mart
 
 
 def mart_restaurant_settlement_by_version(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,17 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.quality import ConstraintViolation
 from larder.plans.decode import final_orders_of, staged_deliveries
 from larder.plans.dimensions import (build_dim_couriers, build_dim_orders, build_dim_products, build_dim_restaurants,
                                      build_dim_timestamps, build_dim_timestamps_with_deliveries, build_dim_users,
                                      resolve_orders)
 from larder.plans.facts import (build_fact_deliveries_corrected, build_fact_product_sales, build_sales_with_orders,
-                                sales_inputs)
+                                sales_inputs, sales_rules)
 from larder.plans.incremental import (carry_ids, land_api, land_by_id, land_documents, land_outbox,
                                       reference_cursor_settlement, settle_new_sales, source_log)
 from larder.plans.marts import (SETTLEMENT_COLUMNS, build_bonus_cap_breaches, build_ledger_corrected,
-                                build_settlement)
+                                build_settlement, settlement_rules)
 from larder.plans.quarantine import REJECT_SOURCES, build_load_rejects, publish_settlement
 from larder.plans.staging import DEFAULT_AS_OF
 from larder.schemas import OUTBOX
@@ -79,7 +78,7 @@ def build_star(store: TableStore, spark: SparkSession, data_dir: str) -> None:
     sales, pending = build_fact_product_sales(outbox, orders, products, hold_unresolved=True)
     o_ids = orders.select("order_key", F.col("id").alias("order_id"))
     p_ids = products.select("product_key", F.col("id").alias("product_id"))
-    store.write("fct_product_sales", sales.join(o_ids, "order_key").join(p_ids, "product_key"))
+    store.write("fct_product_sales", sales.join(o_ids, "order_key").join(p_ids, "product_key"), rules=sales_rules())
     store.write("fct_product_sales_pending", pending.select("event_id", "order_key", "reason", "unknown_products"))
     store.save_cursor("dds_sales", outbox.agg(F.coalesce(F.max("id"), F.lit(-1))).first()[0])
 
@@ -87,17 +86,16 @@ def build_star(store: TableStore, spark: SparkSession, data_dir: str) -> None:
 def build_marts(store: TableStore, as_of=DEFAULT_AS_OF, strict: bool = False) -> DataFrame:
     """Settlement mart and courier ledger from the committed star schema.
 
-    With ``strict`` the settlement write fails when a restaurant-day's bonus
-    payments exceed 75% of its total (a negative reward); otherwise such days
-    are written to ``quality_settlement_bonus_cap`` beside the mart. Days with
+    A negative count, total, bonus or fee stops the settlement before it is
+    committed, and with ``strict`` a negative reward does too. Days whose bonus
+    payments make the reward negative are listed in ``quality_settlement_bonus_cap``. Days with
     any row that breaks a constraint are held back from ``settlement_published``.
     """
     sales, orders, times, rests = (store.read("fct_product_sales"), store.read("dm_orders"),
                                    store.read("dm_timestamps"), store.read("dm_restaurants"))
-    breaches = store.write("quality_settlement_bonus_cap", build_bonus_cap_breaches(sales, orders, times))
-    if strict and not breaches.isEmpty():
-        raise ConstraintViolation("settlement rewards would be negative; see quality_settlement_bonus_cap")
-    mart = store.write("dm_settlement_report", build_settlement(sales, orders, times, rests))
+    store.write("quality_settlement_bonus_cap", build_bonus_cap_breaches(sales, orders, times))
+    mart = store.write("dm_settlement_report", build_settlement(sales, orders, times, rests),
+                       rules=settlement_rules(strict))
     publish_settlement(store, mart)
     store.save_cursor("cdm_settlement", mart.agg(F.max("settlement_date")).first()[0])
     couriers, deliveries = store.read("dm_couriers"), store.read("dm_delivery")

@@ -13,9 +13,12 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Mapping
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from larder.operators.quality import observed, require_none
 
 #: Splits a table into parts that are overwritten on their own; not one of its columns to readers.
 PART = "part_no"
@@ -105,13 +108,22 @@ class TableStore:
         df = self.read(table)
         return empty if df is None else df
 
-    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version of ``table``, commit it and return the committed rows."""
+    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
+              rules: Mapping[str, Column] | None = None) -> DataFrame:
+        """Write ``df`` as the next version of ``table``, commit it and return the committed rows.
+
+        Rows that break one of ``rules`` are counted while they are written; if
+        there are any, the version is not committed and the table stays as it was.
+        """
         version = f"v-{uuid.uuid4().hex}"
+        if rules:
+            df, counts = observed(df, rules)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{table}/{version}")
+        if rules:
+            require_none(counts)
         commits = f"{self.root}/{table}/_commits"
         self._write_text(f"{commits}/{self._next_seq(commits)}", version)
         return self.spark.read.parquet(f"{self.root}/{table}/{version}")
