@@ -32,24 +32,15 @@ FAMILIES = [
     ("AFL-3.0", "academic", r"academic free license(?: version | v| )3 0"),
     ("AGPL-3.0", "affero", r"(?:gnu )?affero general public license(?: version | v| )3(?: 0)?"),
     ("Apache-1.1", "apache", r"apache(?: software)? license(?: version | v| )1 1"),
-    ("Apache-2.0", "apache", r"apache(?: software)?(?: license)?(?: version | v| )2(?: 0)?"),
+    ("Apache-2.0", "apache", r"apache(?: software)? license(?: version | v| )2(?: 0)?|apache(?: version | v| )2 0"),
     ("APSL-2.0", "apple public", r"apple public source license(?: version | v| )2(?: 0)?"),
     ("Artistic-1.0", "artistic", r"artistic license(?: version | v| )1(?: 0)?"),
     ("Artistic-2.0", "artistic", r"artistic license(?: version | v| )2(?: 0)?"),
     ("BSD-2-Clause", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd license)"),
-    ("BSD-3-Clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)"),
+    ("BSD-3-Clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd licen[cs]e)"),
     ("BSD-4-Clause", "bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)"),
     ("BSL-1.0", "boost software", r"boost software license(?:(?: version | v| )1 0)?"),
     ("BUSL-1.1", "business source", r"business source license(?:(?: version | v| )1 1)?"),
-    ("CC-BY-4.0", "cc by|creative commons", r"(?:cc by|creative commons attribution)(?: international)? 4 0"),
-    ("CC-BY-3.0", "cc by|creative commons", r"(?:cc by|creative commons attribution)(?: unported)? 3 0"),
-    ("CC-BY-NC-4.0", "cc by", r"cc by nc 4 0"),
-    ("CC-BY-NC-3.0", "cc by", r"cc by nc 3 0"),
-    ("CC-BY-NC-ND-4.0", "cc by", r"cc by nc nd 4 0"),
-    ("CC-BY-NC-SA-4.0", "cc by", r"cc by nc sa 4 0"),
-    ("CC-BY-ND-4.0", "cc by", r"cc by nd 4 0"),
-    ("CC-BY-SA-3.0", "cc by|creative commons", r"(?:cc by sa|creative commons attribution share ?alike)(?: unported)? 3 0"),
-    ("CC-BY-SA-4.0", "cc by|creative commons", r"(?:cc by sa|creative commons attribution share ?alike)(?: international)? 4 0"),
     ("CC0-1.0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
     ("CDDL-1.0", "distribution license", r"common development and distribution license(?:(?: version | v| )1 0)?"),
     ("CECILL-2.1", "cecill", r"cecill(?: free software license)?(?:(?: version | v| )2 1)?"),
@@ -93,6 +84,14 @@ FAMILIES = [
     ("ZPL-2.1", "zope", r"zope public license(?:(?: version | v| )2 1)?"),
 ]
 
+#: What a Creative Commons license adds to the duty to name the author: part of the label, short and long name.
+CC_TERMS = [("", "", ""), ("-NC", " nc", " non ?commercial"), ("-ND", " nd", " no ?deriv(?:ative)?s(?: works)?"),
+            ("-SA", " sa", " share ?alike"), ("-NC-ND", " nc nd", " non ?commercial no ?deriv(?:ative)?s(?: works)?"),
+            ("-NC-SA", " nc sa", " non ?commercial share ?alike")]
+FAMILIES += [(f"CC-BY{label}-{version}.0", "cc by|creative commons",
+              rf"(?:cc by{short}|creative commons attribution{long})(?: {scope})?(?: license)? {version} 0(?: {scope})?")
+             for label, short, long in CC_TERMS for version, scope in ((3, "unported"), (4, "international"))]
+
 
 #: Short forms with a version, which name a license anywhere: label, keyword, pattern.
 SHORT_FORMS = [
@@ -117,7 +116,7 @@ SHORT_FORMS = [
 STATED_SHORT_FORMS = [
     ("0BSD", "0bsd", r"0bsd"),
     ("AFL-3.0", "afl", r"afl(?: version | ?v ?| )?3(?: 0)?"),
-    ("Apache-2.0", "apache2|asl", r"apache2|asl(?: version | ?v ?| )?2(?: 0)?"),
+    ("Apache-2.0", "apache|asl", r"apache(?: version | ?v ?| )?2(?: 0)?|asl(?: version | ?v ?| )?2(?: 0)?"),
     ("APSL-2.0", "apsl", r"apsl(?: version | ?v ?| )?2(?: 0)?"),
     ("BSL-1.0", "bsl", r"bsl(?: version | ?v ?| )?1 0"),
     ("BUSL-1.1", "busl|bsl", r"(?:busl|bsl)(?: version | ?v ?| )?1 1"),
@@ -284,7 +283,10 @@ SCAN_FIELDS = {"n_words": pa.int64(), "n_base": pa.int64(), "first_word": pa.int
 
 
 def licenses(text: Column) -> Column:
-    """Struct of the license statements of a text; null and empty texts have none and score zero."""
+    """Struct of the license statements of a text; null and empty texts have none and score zero.
+
+    Texts are scanned whole, however long, and repeated rows each get their own result.
+    """
     def run(texts: pa.Array) -> pa.Array:
         columns = list(zip(*map(scan, utf8_values(texts)))) or [()] * len(SCAN_FIELDS)
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, SCAN_FIELDS.values())],

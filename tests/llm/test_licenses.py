@@ -85,6 +85,8 @@ WORDINGS = {
     "BUSL-1.1": "Business Source License 1.1", "CC-BY-4.0": "Creative Commons Attribution 4.0 International",
     "CC-BY-3.0": "CC BY 3.0", "CC-BY-NC-4.0": "CC BY-NC 4.0", "CC-BY-NC-3.0": "CC BY-NC 3.0",
     "CC-BY-NC-ND-4.0": "CC BY-NC-ND 4.0", "CC-BY-NC-SA-4.0": "CC BY-NC-SA 4.0", "CC-BY-ND-4.0": "CC BY-ND 4.0",
+    "CC-BY-ND-3.0": "Creative Commons Attribution-NoDerivs 3.0", "CC-BY-NC-ND-3.0": "CC BY-NC-ND 3.0 Unported",
+    "CC-BY-NC-SA-3.0": "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License",
     "CC-BY-SA-3.0": "CC BY-SA 3.0", "CC-BY-SA-4.0": "Creative Commons Attribution-ShareAlike 4.0 International",
     "CC0-1.0": "has waived all copyright and related or neighboring rights to this work", "CDDL-1.0": "CDDL 1.0",
     "CECILL-2.1": "CeCILL FREE SOFTWARE LICENSE", "CPL-1.0": "Common Public License Version 1.0",
@@ -141,5 +143,17 @@ def test_statements_without_the_word_license():
     assert labels("CeCILL 2.1") == "CECILL-2.1"
 
 
+def test_long_names_of_creative_commons_licenses():
+    assert labels("Creative Commons Attribution-NonCommercial 4.0 International License") == "CC-BY-NC-4.0"
+    assert labels("Creative Commons Attribution-NoDerivatives 4.0") == "CC-BY-ND-4.0"
+    assert labels("Creative Commons Attribution-NonCommercial-NoDerivs 3.0") == "CC-BY-NC-ND-3.0"
+
+
+def test_products_and_places_are_no_licenses():
+    assert labels("Our site runs on Apache 2.4 and Apache 2, next to the New BSD stadium.") == ""
+    assert labels("Licensed under Apache 2") == labels("Apache-2.0") == "Apache-2.0"
+    assert labels("Licensed under the New BSD License") == "BSD-3-Clause"
+
+
 def test_empty_table(no_documents):
     assert no_documents.select(licenses(F.col("text"))).collect() == []
