@@ -18,6 +18,11 @@ from larder.session import stored
 from larder.sources.tables import read_table
 
 
+def set_apart(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` beside a struct of the other columns, whose names then clash with none that a stage adds."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("others"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity model rejects."""
     model = toxicity.train_on(docs, read_table(spark, sf_dir, "labels"))
@@ -26,9 +31,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that ten or more documents share; the documents stay."""
-    found = line_dedup.drop_repeated_lines(docs)
+    found = line_dedup.drop_repeated_lines(set_apart(docs))
     replaced = {"text": F.col("lines.kept"), "n_chars": F.length("lines.kept").cast("bigint")}
-    return found.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in docs.columns])
+    return found.select(*[(replaced[c] if c in replaced else F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +47,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain benchmark items."""
-    found = decontamination.with_matches(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.filter(F.size("matches") == 0).select(docs.columns)
+    found = decontamination.with_matches(set_apart(docs), read_table(spark, sf_dir, "benchmark"))
+    return found.filter(F.size("matches") == 0).select(
+        *[(F.col(c) if c == "text" else F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
