@@ -24,3 +24,11 @@ def test_an_empty_table_passes_every_stage(spark, no_documents, data_root):
 def test_run_packs_most_documents(spark, data_root):
     packed = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     assert packed.select("doc_id").distinct().count() > 100
+
+
+def test_columns_named_like_results_keep_their_values(spark, data_root):
+    rows = [(i, f"a text of its own, number {i}", "kept", i, "too") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lines string, matches int, others string")
+    for stage in (corpus_pipeline.drop_shared_lines, corpus_pipeline.drop_contaminated):
+        found = stage(spark, docs, f"{data_root}/sf0.001")
+        assert found.columns == docs.columns and sorted(map(tuple, found.collect())) == rows
