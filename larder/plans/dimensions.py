@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from larder.functions.time import calendar_parts, to_second
 from larder.operators.dedup import first_per_key, latest_per_key
 from larder.operators.keys import assign_surrogate_keys
+from larder.operators.lookup import lookup_side
 from larder.operators.resolve import gate_until_first_miss
 from larder.plans.decode import (courier_records_typed, final_orders_of, menu_items_of, restaurant_versions,
                                  staged_deliveries, staged_users)
@@ -199,8 +200,8 @@ def resolve_orders(final: DataFrame, users: DataFrame, restaurants: DataFrame,
     time dimension (``times=None``) the time row is the order's own: the time
     dimension holds one row for every final order.
     """
-    u = reduce_dimension(users, "user_id", "user_key", "user_sid")
-    r = reduce_dimension(restaurants, "restaurant_id", "restaurant_key", "restaurant_sid")
+    u = lookup_side(reduce_dimension(users, "user_id", "user_key", "user_sid"))
+    r = lookup_side(reduce_dimension(restaurants, "restaurant_id", "restaurant_key", "restaurant_sid"))
     o = (final.select("order_key", "final_status", "order_ts", "user_key", "restaurant_key", "first_ingested_at")
          .join(u, "user_key", "left").join(r, "restaurant_key", "left"))
     if times is None:

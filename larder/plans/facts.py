@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.time import to_second
 from larder.operators.dedup import latest_per_key
+from larder.operators.lookup import lookup_side
 from larder.operators.resolve import gate_until_first_miss
 from larder.plans.decode import bonus_transactions, payment_lines_of, staged_deliveries
 from larder.plans.decode import final_orders_of
@@ -33,7 +34,7 @@ def resolve_events(outbox: DataFrame, orders: DataFrame, products: DataFrame) ->
     """
     ev = bonus_transactions(outbox).select("event_id", "event_ts", "decodes", F.col("p.order_id").alias("order_key"))
     lines = payment_lines_of(outbox)
-    product_keys = products.select("product_key").distinct().withColumn("_known", F.lit(True))
+    product_keys = lookup_side(products.select("product_key").distinct()).withColumn("_known", F.lit(True))
     unknown = (lines.join(product_keys, "product_key", "left")
                .where(F.col("_known").isNull())
                .groupBy("event_id").agg(F.count_distinct(F.coalesce("product_key", F.lit(""))).alias("unknown_products")))
@@ -71,7 +72,7 @@ def build_sales_with_orders(outbox: DataFrame, orders: DataFrame, products: Data
     """
     lines = payment_lines_of(outbox)
     o = orders.select("order_key", *ORDER_ATTRIBUTES).withColumn("_order_known", F.lit(True))
-    p = products.select("product_key").distinct().withColumn("_product_known", F.lit(True))
+    p = lookup_side(products.select("product_key").distinct()).withColumn("_product_known", F.lit(True))
     x = lines.join(o, "order_key", "left").join(p, "product_key", "left")
     ok = (F.col("_order_known").isNotNull() & F.col("_product_known").isNotNull()).cast("int")
     x = x.withColumn("_event_ok", F.min(ok).over(Window.partitionBy("event_id")))
@@ -147,7 +148,7 @@ def build_fact_deliveries(deliveries: DataFrame, times: DataFrame, couriers: Dat
     d = (deliveries.where(F.col("reason").isNull()
                           & (F.col("delivery_ts_full") > F.lit(cursor).cast("timestamp_ntz")))
          .withColumn("delivery_ts", to_second("delivery_ts_full")))
-    c = reduce_dimension(couriers, "courier_key", "courier_key", "courier_sid")
+    c = lookup_side(reduce_dimension(couriers, "courier_key", "courier_key", "courier_sid"))
     sid = F.col("id") if "id" in times.columns else F.lit(None).cast("bigint")
     t = times.select(F.col("ts").alias("delivery_ts"), F.col("order_key").alias("time_order_key"),
                      sid.alias("delivery_ts_sid"), "year", "month")
@@ -167,7 +168,7 @@ def build_fact_deliveries_corrected(deliveries: DataFrame, couriers: DataFrame |
                           & F.col("numeric_ok"))
          .withColumn("delivery_ts", to_second("delivery_ts_full")))
     fact = d if couriers is None else d.join(
-        reduce_dimension(couriers, "courier_key", "courier_key", "courier_sid"), "courier_key")
+        lookup_side(reduce_dimension(couriers, "courier_key", "courier_key", "courier_sid")), "courier_key")
     if times is not None:
         t = times.select(F.col("ts").alias("delivery_ts"), F.col("id").alias("delivery_ts_sid"))
         fact = fact.join(t, "delivery_ts", "left")
