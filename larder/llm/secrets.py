@@ -4,6 +4,9 @@ Credentials that follow no known format still look random. Two Markov models
 of characters, one of random strings and one of ordinary identifiers, score
 every long token; it is reported when the random model explains it clearly
 better. Both are trained from labelled samples.
+
+Null and empty texts hold no secrets, repeated rows get equal results, and very
+long texts are scanned whole, in time that grows with their length.
 """
 
 from __future__ import annotations
@@ -30,8 +33,16 @@ KINDS = ("assign", "access", "hex", "random")
 #: Tokens long enough to judge by their characters. Numbers alone are no credentials.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 NUMERIC = re.compile(r"[0-9+/_=-]+")
-IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]{7,}")
-MIN_LOG_RATIO = 12.0
+#: The same kind of token, shorter ones included, to train on.
+SAMPLE = re.compile(r"[A-Za-z0-9+/_=-]{4,}")
+#: Characters that join words. To the models each is the end of one word and the start of the next.
+JOINERS = str.maketrans("+/_=-", "\0\0\0\0\0")
+MIN_LOG_RATIO = 15.0
+
+#: Characters that random strings are written in, and the share of all successors that is spread evenly over them. The
+#: share keeps a rare pair from looking more random the more text the ordinary model has seen.
+ALPHABET = 64
+SPREAD = 0.05
 
 Span = tuple[int, int, str]
 
@@ -49,8 +60,9 @@ def known_spans(text: str) -> list[Span]:
 
 
 def count_transitions(values: list[str]) -> np.ndarray:
-    """How often each ASCII character follows each other one; position 0 starts and ends every string."""
-    codes = np.frombuffer(("\0" + "\0".join(values) + "\0").encode("ascii", "replace"), np.uint8).astype(np.int64)
+    """How often each ASCII character follows each other one; position 0 starts and ends every word."""
+    joined = ("\0" + "\0".join(values) + "\0").translate(JOINERS)
+    codes = np.frombuffer(joined.encode("ascii", "replace"), np.uint8).astype(np.int64)
     return np.bincount(codes[:-1] * 128 + codes[1:], minlength=128 * 128)
 
 
@@ -61,12 +73,14 @@ class MarkovRatio:
         self.ratio = self.log_probabilities(random_counts) - self.log_probabilities(ordinary_counts)
 
     @staticmethod
-    def log_probabilities(counts: np.ndarray, smoothing: float = 0.5) -> np.ndarray:
-        table = counts.reshape(128, 128) + smoothing
-        return np.log(table / table.sum(axis=1, keepdims=True))
+    def log_probabilities(counts: np.ndarray) -> np.ndarray:
+        table = counts.reshape(128, 128)
+        totals = table.sum(axis=1, keepdims=True)
+        seen = np.where(totals > 0, table / np.maximum(totals, 1), 1 / ALPHABET)
+        return np.log((1 - SPREAD) * seen + SPREAD / ALPHABET)
 
     def score(self, value: str) -> float:
-        codes = np.frombuffer(("\0" + value).encode("ascii"), np.uint8)
+        codes = np.frombuffer(f"\0{value}\0".translate(JOINERS).encode("ascii"), np.uint8)
         return float(self.ratio[codes[:-1], codes[1:]].sum())
 
 
@@ -83,8 +97,8 @@ def random_strings(count: int = 2_000) -> list[str]:
 def labelled_samples(docs: DataFrame) -> DataFrame:
     """Character transitions of the corpus's own samples: ``label, transition, n``.
 
-    Values in a known credential format are labelled random, all other
-    identifiers of eight characters or more ordinary. Every document counts.
+    Values in a known credential format are labelled random, all other tokens
+    of four characters or more ordinary. Every document counts.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, 128 * 128), np.int64)
@@ -94,7 +108,7 @@ def labelled_samples(docs: DataFrame) -> DataFrame:
                 if spans:
                     totals[1] += count_transitions([text[start:end] for start, end, kind in spans if kind != "assign"])
                     text = cut_out(text, spans)
-                totals[0] += count_transitions(IDENTIFIER.findall(text))
+                totals[0] += count_transitions([t for t in SAMPLE.findall(text) if not NUMERIC.fullmatch(t)])
         labels, transitions = np.nonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(labels), pa.array(transitions), pa.array(totals[labels, transitions])],
                                          ["label", "transition", "n"])
