@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import os
 import re
 from collections.abc import Iterator
 
@@ -27,12 +28,16 @@ from larder.session import stored
 EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+")
 NUMBER = re.compile(r"(?<![\w@.])\+?[\d(](?:[ ().-]{0,2}\d){6,18}(?![\w@])")
 IBAN = re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b")
+#: Dates, with a time or not, and ranges of years. They look like telephone numbers but are no personal data.
+YEAR, MONTH, DAY = r"(?:1[5-9]|20)\d\d", r"(?:0?[1-9]|1[0-2])", r"(?:0?[1-9]|[12]\d|3[01])"
+DATE = re.compile(rf"(?<![\w+(./-])(?:{YEAR}([-./]){MONTH}\1{DAY}|{DAY}([-./]){MONTH}\2{YEAR}|{MONTH}/{DAY}/{YEAR}"
+                  rf"|(?<!\d ){YEAR} ?- ?{YEAR}(?! ?\d))(?:[T ]\d\d?:\d\d(?::\d\d(?:\.\d+)?)?)?(?![\w/-]|\.\d)")
 ADDRESS = re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w.])")
 UPPER = "".join(c for c in map(chr, range(0x590)) if c.isupper())
 TITLE = (r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Doctor|Professor|Herrn?|Frau|Monsieur|Madame|Mme|Señora|Señor|Sra|Sr|Dra|Doktor"
-         r"|господин|госпожа|доктор|профессор)")
-FEMALE_TITLES = {"Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Dra", "госпожа"}
-MALE_TITLES = {"Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "господин"}
+         r"|господин|госпожа|доктор|профессор|κύριος|κύριο|κυρία|δρ|καθηγητής)")
+FEMALE_TITLES = {"Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Dra", "госпожа", "κυρία"}
+MALE_TITLES = {"Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "господин", "κύριος", "κύριο", "καθηγητής"}
 
 #: Capitalised words that follow or start a sentence but are no part of a name.
 NO_NAMES = (r"(?:The|An?|And|Or|But|He|She|It|They|We|You|In|On|At|To|Of|For|From|With|By|As|If|So|When|Then|This|That|"
@@ -78,10 +83,12 @@ PERSONS = ("male", "female", "person")
 SYLLABLES = {
     "latin": ["ba", "de", "fi", "go", "ha", "ke", "li", "mo", "na", "pe", "ri", "so", "ta", "ve", "wi", "zo"],
     "cyrillic": ["ба", "ве", "ги", "до", "за", "ке", "ли", "мо", "на", "пе", "ри", "со", "та", "фе", "хи", "цо"],
+    "greek": ["βα", "γε", "δι", "ζο", "θα", "κε", "λι", "μο", "να", "πε", "ρι", "σο", "τα", "φε", "χι", "ξο"],
 }
-ENDINGS = {("female", "latin"): "na", ("male", "latin"): "n", ("female", "cyrillic"): "на", ("male", "cyrillic"): "н"}
-VOWELS = {"latin": "aeiou", "cyrillic": "аеиоу"}
-CONSONANTS = {"latin": "bcdfghjklmnprstvwz", "cyrillic": "бвгджзклмнпрстфхцч"}
+ENDINGS = {("female", "latin"): "na", ("male", "latin"): "n", ("female", "cyrillic"): "на", ("male", "cyrillic"): "н",
+           ("female", "greek"): "να", ("male", "greek"): "ς"}
+VOWELS = {"latin": "aeiou", "cyrillic": "аеиоу", "greek": "αειου"}
+CONSONANTS = {"latin": "bcdfghjklmnprstvwz", "cyrillic": "бвгджзклмнпрстфхцч", "greek": "βγδζθκλμνπρστφχξ"}
 
 #: Attempts that keep an entity's exact format. Later ones get longer, since a short format can run out of surrogates.
 EXACT_ATTEMPTS = 4
@@ -107,7 +114,7 @@ def find_entities(text: str) -> list[Entity]:
     for match in ADDRESS.finditer(text):
         if all(int(part) < 256 for part in match.group().split(".")):
             add(*match.span(), "ip")
-    for match in NUMBER.finditer(text):
+    for match in NUMBER.finditer(DATE.sub(lambda date: "/" * len(date.group()), text)):
         digits = sum(map(str.isdigit, match.group()))
         if digits >= 7:
             add(*match.span(), "card" if digits >= 13 else "phone")
@@ -157,6 +164,8 @@ def canonical(kind: str, value: str) -> str:
 
 
 def script_of(value: str) -> str:
+    if any("\u0370" <= c <= "\u03ff" or "\u1f00" <= c <= "\u1fff" for c in value):
+        return "greek"
     return "cyrillic" if any("Ѐ" <= c <= "ӿ" for c in value) else "latin"
 
 
@@ -305,7 +314,11 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     return replaced.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != "private"], "private")
 
 
-def pseudonymized_documents(spark: SparkSession, data_dir: str, key: bytes = b"corpus") -> DataFrame:
-    """Every document with surrogates in place of personal data. Pass a secret ``key`` for data that leaves the house."""
-    found = pseudonymize(documents(spark, data_dir).select("doc_id", "text"), key)
+def pseudonymized_documents(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Every document with surrogates in place of personal data.
+
+    Each run draws a key of its own, so that nobody can compute the surrogates
+    again. Pass a secret ``key`` to get the same surrogates in several runs.
+    """
+    found = pseudonymize(documents(spark, data_dir).select("doc_id", "text"), key or os.urandom(32))
     return found.select("doc_id", "private.text", "private.n_entities")

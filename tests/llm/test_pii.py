@@ -1,6 +1,7 @@
 import re
 
-from larder.llm.pii import Surrogates, clashing, find_entities, luhn_digit, mentions, pseudonymize, redrawn
+from larder.llm.pii import (Surrogates, clashing, find_entities, luhn_digit, mentions, pseudonymize, redrawn,
+                            replace_entities)
 
 # All personal data in this file is made up for the tests.
 KEY = b"test key"
@@ -97,3 +98,20 @@ def test_odd_rows_and_empty_tables(odd_documents, no_documents):
     assert found.columns == [*odd_documents.columns, "private"]
     assert all(r.private.text == (r.text or "") and r.private.n_entities == 0 for r in found.collect())
     assert pseudonymize(no_documents, KEY).collect() == []
+
+
+def test_dates_stay_and_numbers_beside_them_go():
+    # Made-up numbers and dates.
+    surrogates = Surrogates(b"key")
+    text = ("order 2024-01-15 at 2024-01-15 10:30:05, from 15.01.2024 or 1/15/2024, 1998-2004, 2019 - 2021; "
+            "call 030 1234567, 15.01.2024 030 7654321 or 555-2019-2020")
+    replaced, count = replace_entities(text, surrogates, {})
+    assert replaced.startswith(text[:text.index("030")]) and "15.01.2024 " in replaced[90:]
+    assert count == 3 and not any(number in replaced for number in ("1234567", "7654321", "555-2019-2020"))
+
+
+def test_greek_names_stay_greek():
+    # A made-up person.
+    replaced, count = replace_entities("Η κυρία Ελένη Παππά ήρθε. Παππά είπε ναι.", Surrogates(b"key"), {})
+    assert count == 2 and "Παππά" not in replaced and "Ελένη" not in replaced
+    assert not any("a" <= c.lower() <= "z" for c in replaced)
