@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.lookup import lookup_side
 from larder.session import stored
 
 
@@ -31,12 +32,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = edges.agg(F.count(F.lit(1)), total).first()
     while True:
         both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
-        large = (both.join(_smallest_neighbour(both), "node").filter("other > node and other != low")
+        large = (both.join(lookup_side(_smallest_neighbour(both)), "node").filter("other > node and other != low")
                  .select(F.col("other").alias("node"), F.col("low").alias("other")))
         # A node that is its own smallest neighbour keeps its larger ones.
         large = large.distinct()
         low = _smallest_neighbour(large)
-        small = (large.join(low, "node").filter("other != low")
+        small = (large.join(lookup_side(low), "node").filter("other != low")
                  .select(F.col("other").alias("node"), F.col("low").alias("other"))
                  .unionByName(low.select("node", F.col("low").alias("other"))).distinct())
         edges = stored(small, "links")

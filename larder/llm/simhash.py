@@ -23,6 +23,7 @@ from xxhash import xxh64_intdigest
 
 from larder.llm.components import connected_components
 from larder.llm.text import documents, utf8_values
+from larder.operators.lookup import lookup_side
 from larder.session import stored
 
 SHINGLE_WORDS = 3
@@ -154,7 +155,7 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, rad
     members = smallest.join(roots, smallest.fingerprint == roots.node, "left").select(
         "fingerprint", "first_doc", F.coalesce("root", "fingerprint").alias("root"))
     firsts = members.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    labelled = members.join(firsts, "root").select("fingerprint", "component_id")
+    labelled = members.join(lookup_side(firsts), "root").select("fingerprint", "component_id")
     return marked.join(labelled, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
