@@ -46,13 +46,22 @@ def decode_orders(docs: DataFrame) -> DataFrame:
 
 def staged_orders(order_docs: DataFrame) -> DataFrame:
     """Typed current version of every staged order, with its staging position ``first_ingested_at``."""
-    latest = latest_documents(order_docs).select("object_id", "update_ts", "doc", "first_ingested_at")
-    return decode_orders(latest)
+    return current_orders(latest_documents(order_docs))
+
+
+def current_orders(current: DataFrame) -> DataFrame:
+    """Typed orders of current documents, one row per order, as staging keeps them."""
+    return decode_orders(current.select("object_id", "update_ts", "doc", "first_ingested_at"))
 
 
 def final_orders_of(order_docs: DataFrame) -> DataFrame:
     """Staged orders whose current status is exactly CLOSED or CANCELLED."""
-    return staged_orders(order_docs).where(F.col("final_status").isin(*FINAL_STATUSES))
+    return only_final(staged_orders(order_docs))
+
+
+def only_final(orders: DataFrame) -> DataFrame:
+    """Orders whose status is exactly CLOSED or CANCELLED."""
+    return orders.where(F.col("final_status").isin(*FINAL_STATUSES))
 
 
 def shred_order_docs(spark: SparkSession, data_dir: str) -> DataFrame:

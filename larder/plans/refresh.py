@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.plans.decode import final_orders_of, staged_deliveries
+from larder.plans.decode import current_orders, only_final, typed_deliveries
 from larder.plans.dimensions import (build_dim_couriers, build_dim_orders, build_dim_products, build_dim_restaurants,
                                      build_dim_timestamps, build_dim_timestamps_with_deliveries, build_dim_users,
                                      resolve_orders)
@@ -23,7 +23,7 @@ from larder.plans.incremental import (carry_ids, land_api, land_by_id, land_docu
 from larder.plans.marts import (SETTLEMENT_COLUMNS, build_bonus_cap_breaches, build_ledger_corrected,
                                 build_settlement, settlement_rules)
 from larder.plans.quarantine import REJECT_SOURCES, build_load_rejects, publish_settlement
-from larder.plans.staging import DEFAULT_AS_OF
+from larder.plans.staging import DEFAULT_AS_OF, latest_deliveries, latest_documents
 from larder.schemas import OUTBOX
 from larder.session import new_workspace, prepare, stored
 from larder.sources.store import TableStore
@@ -55,8 +55,10 @@ def build_star(store: TableStore, spark: SparkSession, data_dir: str) -> None:
     users = _write_dim(store, "dm_users", build_dim_users(source_log(store, "user_docs")), "user_login",
                        ["id"])
     rests = _write_dim(store, "dm_restaurants", build_dim_restaurants(restaurants_log), "restaurant_id", ["id"])
+    # Staging holds each order and delivery once, so their logs of all versions are not reduced again.
+    orders_now = store.read_or("stg_orders", latest_documents(source_log(store, "order_docs")))
     # Decoded once and written: the time, order and delivery-time dimensions all read it back.
-    final = store.write("stg_final_orders", final_orders_of(source_log(store, "order_docs")))
+    final = store.write("stg_final_orders", only_final(current_orders(orders_now)))
     times = _write_dim(store, "dm_timestamps", build_dim_timestamps(final), "order_key", ["id"])
     couriers = _write_dim(store, "dm_couriers", build_dim_couriers(source_log(store, "courier_records")),
                           "courier_key", ["id"])
@@ -65,7 +67,9 @@ def build_star(store: TableStore, spark: SparkSession, data_dir: str) -> None:
     orders, held = build_dim_orders(resolved, hold_unresolved=True)
     orders = _write_dim(store, "dm_orders", orders, "order_key", ["id"])
     store.write("dm_orders_pending", held.select("order_key", "first_ingested_at"))
-    deliveries = store.write("stg_typed_deliveries", staged_deliveries(source_log(store, "delivery_records")))
+    deliveries_now = store.read_or("stg_deliveries", latest_deliveries(source_log(store, "delivery_records")))
+    deliveries = store.write("stg_typed_deliveries", typed_deliveries(
+        deliveries_now.select("object_id", "fetched_at", "body")))
     delivery_times = _write_dim(store, "dm_delivery_timestamps",
                                 build_dim_timestamps_with_deliveries(final, deliveries), "ts", ["id"])
     fact_d = build_fact_deliveries_corrected(deliveries, couriers, delivery_times)

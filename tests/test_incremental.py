@@ -6,7 +6,7 @@ import json
 import pandas as pd
 from pyspark.sql import functions as F
 
-from larder.plans import facts, marts, quarantine, refresh, staging
+from larder.plans import decode, facts, marts, quarantine, refresh, staging
 from larder.plans.incremental import carry_ids, land_api, land_by_id, land_documents, land_outbox, source_log
 from larder.sources.store import TableStore
 from larder.sources.tables import read_table
@@ -57,6 +57,12 @@ def test_refresh_twice_changes_nothing_and_returns_the_settlement(spark, sf0001,
     rows = sorted(tuple(r) for r in first.select(*marts.SETTLEMENT_COLUMNS).collect())
     dims_before = {r.order_key: r.id for r in TableStore(spark, root).read("dm_orders").collect()}
     second = refresh.refresh(spark, sf0001, root)
+    store = TableStore(spark, root)
+    for table, source, build in (("stg_final_orders", "order_docs", decode.final_orders_of),
+                                 ("stg_typed_deliveries", "delivery_records", decode.staged_deliveries)):
+        expected = build(read_table(spark, sf0001, source))
+        kept = store.read(table).select(*expected.columns)
+        assert sorted(kept.collect(), key=str) == sorted(expected.collect(), key=str)
     assert sorted(tuple(r) for r in second.select(*marts.SETTLEMENT_COLUMNS).collect()) == rows
     assert {r.order_key: r.id for r in TableStore(spark, root).read("dm_orders").collect()} == dims_before
     expected = sorted(tuple(r) for r in marts.mart_restaurant_settlement(spark, sf0001).collect())
