@@ -25,7 +25,7 @@ from larder.plans.facts import DELIVERY_COLUMNS, SALES_COLUMNS, build_fact_deliv
 from larder.plans.incremental import touched_days, upsert_api_records, upsert_documents, upsert_settlement
 from larder.plans.marts import SETTLEMENT_COLUMNS
 from larder.plans.staging import DEFAULT_AS_OF, STAGED_COLUMNS
-from larder.schemas import API_RECORDS, DELIVERY, DOC_EXPORT, OUTBOX
+from larder.schemas import DELIVERY, DOC_EXPORT, OUTBOX, RAW_TABLES
 from larder.session import new_workspace, prepare
 from larder.sources.parts import upsert
 from larder.sources.store import TableStore
@@ -41,6 +41,12 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glo
     return reader.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One raw table of ``data_dir`` as a stream, whether it is a single file or a folder of part files."""
+    # A pattern, because Spark takes a plain path for the base of a partitioned table and refuses a single file there.
+    return spark.readStream.schema(RAW_TABLES[name]).parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
+
+
 def run_until_drained(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now in micro-batches, then stop."""
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -185,6 +191,6 @@ def stream_deliveries_to_fact(spark: SparkSession, data_dir: str, as_of=DEFAULT_
     root = new_workspace(spark, "stream-deliveries")
     store = TableStore(spark, root)
     store.write("dm_couriers", build_dim_couriers(read_table(spark, data_dir, "courier_records")))
-    run_until_drained(read_stream(spark, data_dir, API_RECORDS, "delivery_records.parquet"),
-                      deliveries_handler(store, as_of), f"{root}/_checkpoint")
+    run_until_drained(read_table_stream(spark, data_dir, "delivery_records"), deliveries_handler(store, as_of),
+                      f"{root}/_checkpoint")
     return store.read("dm_delivery").select(*DELIVERY_COLUMNS)

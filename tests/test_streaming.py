@@ -14,6 +14,7 @@ from larder.schemas import API_RECORDS, DOC_EXPORT, OUTBOX
 from larder.sources.store import TableStore
 from larder.sources.tables import read_table
 from larder.streaming import jobs
+from tests import golden
 
 
 def split_into_files(spark, df, folder, name, parts, order_col):
@@ -123,3 +124,21 @@ def test_live_settlement_survives_a_stop_after_any_write(spark, sf0001, tmp_path
     got = sorted(tuple(r) for r in store.read("dm_settlement_report").select(*marts.SETTLEMENT_COLUMNS).collect())
     assert got == sorted(tuple(r) for r in marts.mart_restaurant_settlement(spark, sf0001).collect())
     assert store.read(jobs.UNSETTLED_DAYS).count() == 0
+
+
+def golden_folders(spark, tmp_path):
+    """The hand-built exports, each table a folder of part files, as Spark writes them."""
+    data = golden.write(spark, str(tmp_path / "data"))
+    assert os.path.isdir(f"{data}/outbox.parquet")
+    return data
+
+
+def rows_of(frame, *columns):
+    return sorted(tuple(r) for r in frame.select(*columns).collect())
+
+
+def test_deliveries_stream_from_a_folder_of_part_files(spark, tmp_path):
+    data = golden_folders(spark, tmp_path)
+    got = rows_of(jobs.stream_deliveries_to_fact(spark, data), *facts.DELIVERY_COLUMNS)
+    assert len(got) == 4
+    assert got == rows_of(facts.fact_deliveries_corrected(spark, data), *facts.DELIVERY_COLUMNS)
