@@ -25,7 +25,7 @@ from larder.plans.facts import DELIVERY_COLUMNS, SALES_COLUMNS, build_fact_deliv
 from larder.plans.incremental import touched_days, upsert_api_records, upsert_documents, upsert_settlement
 from larder.plans.marts import SETTLEMENT_COLUMNS
 from larder.plans.staging import DEFAULT_AS_OF, STAGED_COLUMNS
-from larder.schemas import DELIVERY, DOC_EXPORT, OUTBOX, RAW_TABLES
+from larder.schemas import DELIVERY, OUTBOX, RAW_TABLES
 from larder.session import new_workspace, prepare
 from larder.sources.parts import upsert
 from larder.sources.store import TableStore
@@ -158,8 +158,8 @@ def stream_documents_to_staging(spark: SparkSession, data_dir: str) -> DataFrame
     prepare(spark)
     root = new_workspace(spark, "stream-docs")
     store = TableStore(spark, root)
-    run_until_drained(read_stream(spark, data_dir, DOC_EXPORT, "order_docs.parquet"),
-                      documents_handler(store, "stg_orders"), f"{root}/_checkpoint")
+    run_until_drained(read_table_stream(spark, data_dir, "order_docs"), documents_handler(store, "stg_orders"),
+                      f"{root}/_checkpoint")
     return store.read("stg_orders").select(*STAGED_COLUMNS)
 
 

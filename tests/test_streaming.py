@@ -142,3 +142,11 @@ def test_deliveries_stream_from_a_folder_of_part_files(spark, tmp_path):
     got = rows_of(jobs.stream_deliveries_to_fact(spark, data), *facts.DELIVERY_COLUMNS)
     assert len(got) == 4
     assert got == rows_of(facts.fact_deliveries_corrected(spark, data), *facts.DELIVERY_COLUMNS)
+
+
+def test_documents_stream_from_a_folder_of_part_files(spark, tmp_path):
+    data = golden_folders(spark, tmp_path)
+    columns = ["object_id", "object_value", "update_ts"]
+    got = rows_of(jobs.stream_documents_to_staging(spark, data), *columns)
+    assert len(got) == 5
+    assert got == rows_of(staging.stage_documents(read_table(spark, data, "order_docs")), *columns)
