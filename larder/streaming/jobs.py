@@ -169,8 +169,7 @@ def stream_outbox_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_workspace(spark, "stream-sales")
     store = TableStore(spark, root)
     _prepare_dims(store, spark, data_dir)
-    run_until_drained(read_stream(spark, data_dir, OUTBOX, "outbox.parquet"), outbox_handler(store),
-                      f"{root}/_checkpoint")
+    run_until_drained(read_table_stream(spark, data_dir, "outbox"), outbox_handler(store), f"{root}/_checkpoint")
     return store.read(SALES).select(*SALES_COLUMNS)
 
 

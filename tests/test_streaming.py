@@ -150,3 +150,10 @@ def test_documents_stream_from_a_folder_of_part_files(spark, tmp_path):
     got = rows_of(jobs.stream_documents_to_staging(spark, data), *columns)
     assert len(got) == 5
     assert got == rows_of(staging.stage_documents(read_table(spark, data, "order_docs")), *columns)
+
+
+def test_sales_stream_from_a_folder_of_part_files(spark, tmp_path):
+    data = golden_folders(spark, tmp_path)
+    got = rows_of(jobs.stream_outbox_to_facts(spark, data), *facts.SALES_COLUMNS)
+    assert len(got) == 5
+    assert got == rows_of(facts.fact_product_sales_hold_unresolved(spark, data), *facts.SALES_COLUMNS)
