@@ -25,7 +25,7 @@ from larder.plans.facts import DELIVERY_COLUMNS, SALES_COLUMNS, build_fact_deliv
 from larder.plans.incremental import touched_days, upsert_api_records, upsert_documents, upsert_settlement
 from larder.plans.marts import SETTLEMENT_COLUMNS
 from larder.plans.staging import DEFAULT_AS_OF, STAGED_COLUMNS
-from larder.schemas import DELIVERY, OUTBOX, RAW_TABLES
+from larder.schemas import DELIVERY, RAW_TABLES
 from larder.session import new_workspace, prepare
 from larder.sources.parts import upsert
 from larder.sources.store import TableStore
@@ -179,8 +179,7 @@ def stream_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_workspace(spark, "stream-settlement")
     store = TableStore(spark, root)
     _prepare_dims(store, spark, data_dir)
-    run_until_drained(read_stream(spark, data_dir, OUTBOX, "outbox.parquet"), settlement_handler(store),
-                      f"{root}/_checkpoint")
+    run_until_drained(read_table_stream(spark, data_dir, "outbox"), settlement_handler(store), f"{root}/_checkpoint")
     return store.read("dm_settlement_report").select(*SETTLEMENT_COLUMNS)
 
 

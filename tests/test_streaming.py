@@ -157,3 +157,10 @@ def test_sales_stream_from_a_folder_of_part_files(spark, tmp_path):
     got = rows_of(jobs.stream_outbox_to_facts(spark, data), *facts.SALES_COLUMNS)
     assert len(got) == 5
     assert got == rows_of(facts.fact_product_sales_hold_unresolved(spark, data), *facts.SALES_COLUMNS)
+
+
+def test_settlement_streams_from_a_folder_of_part_files(spark, tmp_path):
+    data = golden_folders(spark, tmp_path)
+    got = rows_of(jobs.stream_settlement(spark, data), *marts.SETTLEMENT_COLUMNS)
+    assert len(got) == 2
+    assert got == rows_of(marts.mart_restaurant_settlement(spark, data), *marts.SETTLEMENT_COLUMNS)
