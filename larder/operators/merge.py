@@ -57,18 +57,21 @@ def new_log_rows(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of ``batch`` to append to a log: those whose key is new. An equal repeat adds nothing.
 
     Raises :class:`ConflictingAppend` when a batch row repeats a key with
-    different content (the only action this write mode takes on the driver is
-    that one count).
+    different content.
     """
     cols = target.columns
     clash = (batch.alias("b").join(target.alias("t"), key, "inner")
              .where(~F.struct(*[F.col(f"b.{c}") for c in cols if c != key])
                     .eqNullSafe(F.struct(*[F.col(f"t.{c}") for c in cols if c != key]))))
-    dup_in_batch = batch.groupBy(key).agg(F.count_distinct(F.struct(*cols)).alias("n")).where("n > 1")
-    problems = clash.select(key).unionByName(dup_in_batch.select(key))
+    # Keys alone tell whether any repeats, so that a batch without repeats is not shuffled with its texts.
+    if batch.groupBy(key).count().where("count > 1").isEmpty():
+        problems, once = clash.select(key), batch
+    else:
+        dup_in_batch = batch.groupBy(key).agg(F.count_distinct(F.struct(*cols)).alias("n")).where("n > 1")
+        problems, once = clash.select(key).unionByName(dup_in_batch.select(key)), batch.dropDuplicates(cols)
     if not problems.isEmpty():
         raise ConflictingAppend(f"rows repeat {key} values with different content")
-    return batch.dropDuplicates(cols).join(target.select(key), key, "left_anti").select(*cols)
+    return once.join(target.select(key), key, "left_anti").select(*cols)
 
 
 def conform(df: DataFrame, schema: T.StructType, defaults: dict | None = None) -> DataFrame:

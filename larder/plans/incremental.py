@@ -19,7 +19,7 @@ from larder.operators.merge import new_log_rows, upsert_by_key
 from larder.plans.marts import SINCE, closed_order_sales, restaurant_names, settlement_amounts, settlement_sums
 from larder.functions.json_text import canonical_json
 from larder.plans.staging import (DEFAULT_AS_OF, INITIAL_TS, OUTBOX_HORIZON_DAYS, api_records, delivery_window_cursor,
-                                  latest_documents, outbox_window, rows_after)
+                                  document_arrivals, latest_documents, outbox_window, rows_after)
 from larder.schemas import API_RECORDS, COURIER, DELIVERY, DOC_EXPORT, OUTBOX
 from larder.session import stored
 from larder.sources.parts import upsert
@@ -37,6 +37,8 @@ def carry_ids(fresh: DataFrame, previous: DataFrame | None, key: str | Sequence[
     table, ``taken`` is the whole one, whose ids new keys must not repeat.
     """
     keys = [key] if isinstance(key, str) else list(key)
+    if previous is None and list(order) == [id_col]:
+        return fresh
     if id_col in order:  # the builder already ranked the rows in arrival order
         order = ["_arrival" if column == id_col else column for column in order]
         ranked = fresh.withColumnRenamed(id_col, "_arrival")
@@ -55,16 +57,28 @@ def carry_ids(fresh: DataFrame, previous: DataFrame | None, key: str | Sequence[
 
 # --- staging ------------------------------------------------------------------------
 
+def number_objects(staged: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Give the first rows of a staging table ids in order of arrival.
+
+    ``arrivals`` holds each staged ``object_id`` and its first time. Only
+    these are ranked; the texts stay where they were grouped.
+    """
+    ids = assign_surrogate_keys(arrivals, [arrivals.columns[1], "object_id"])
+    without_key = ids.where(F.col("object_id").isNull()).select(F.max("id")).scalar()
+    return (staged.join(ids.select("object_id", "id"), "object_id", "left")
+            .withColumn("id", F.coalesce("id", without_key)))
+
+
 def merge_documents(current: DataFrame | None, versions: DataFrame, taken: DataFrame | None = None) -> DataFrame:
     """Staging after a batch of document versions: per object the greater (update_ts, ingested_at, doc).
 
     A version older than the staged one never replaces it; the first id of an
     object is kept. See :func:`carry_ids` for ``taken``.
     """
-    cand = latest_documents(versions).withColumn("object_value", canonical_json("doc"))
+    cand = latest_documents(versions)
     if current is None:
-        return assign_surrogate_keys(cand, ["first_ingested_at", "object_id"])
-    both = current.drop("id").unionByName(cand)
+        return number_objects(cand, document_arrivals(versions))
+    both = current.drop("id", "object_value").unionByName(cand)
     merged = latest_per_key(both, ["object_id"], ["update_ts", "ingested_at", "doc"],
                             extra={"first_ingested_at": F.min("first_ingested_at")})
     return carry_ids(merged, current, "object_id", ["first_ingested_at", "object_id"], taken=taken)
@@ -72,7 +86,8 @@ def merge_documents(current: DataFrame | None, versions: DataFrame, taken: DataF
 
 def upsert_documents(store: TableStore, table: str, versions: DataFrame) -> DataFrame:
     """Merge document versions into their staging table, rewriting only the parts that hold their objects."""
-    return upsert(store, table, versions, ["object_id"], lambda part, whole: merge_documents(part, versions, whole))
+    return upsert(store, table, versions, ["object_id"], lambda part, whole: merge_documents(part, versions, whole),
+                  {"object_value": canonical_json("doc")})
 
 
 def land_documents(store: TableStore, raw: DataFrame, source: str, limit: int | None = None) -> int:
@@ -142,8 +157,9 @@ def merge_api_records(current: DataFrame | None, records: DataFrame, as_of, take
         good = good.unionByName(current.select("object_id", "fetched_at", "body", "first_fetched_at"))
     latest = latest_per_key(good, ["object_id"], ["fetched_at", "body"],
                             extra={"first_fetched_at": F.min("first_fetched_at")})
-    staged = (latest.withColumn("object_value", canonical_json("body"))
-              .withColumn("update_ts", F.lit(as_of).cast("timestamp_ntz")))
+    staged = latest.withColumn("update_ts", F.lit(as_of).cast("timestamp_ntz"))
+    if current is None:
+        return number_objects(staged, staged.select("object_id", "first_fetched_at"))
     return carry_ids(staged, current, "object_id", ["first_fetched_at", "object_id"], taken=taken)
 
 
@@ -152,7 +168,8 @@ def upsert_api_records(store: TableStore, table: str, records: DataFrame, schema
     """Merge API records into their staging table; returns the table and the records without a key."""
     recs = api_records(records, schema, key_field)
     keyed = recs.where(F.col("_key").isNotNull()).select(F.col("_key").alias("object_id"), "fetched_at", "body")
-    staged = upsert(store, table, keyed, ["object_id"], lambda part, whole: merge_api_records(part, keyed, as_of, whole))
+    staged = upsert(store, table, keyed, ["object_id"], lambda part, whole: merge_api_records(part, keyed, as_of, whole),
+                    {"object_value": canonical_json("body")})
     return staged, recs.where(F.col("_key").isNull()).select("fetched_at", "body")
 
 

@@ -50,11 +50,13 @@ def unreadable_texts(sources: Mapping[str, DataFrame]) -> list[DataFrame]:
 
 
 def build_load_rejects(sources: Mapping[str, DataFrame], couriers: DataFrame, products: DataFrame,
-                       resolved_orders: DataFrame, orders: DataFrame) -> DataFrame:
+                       resolved_orders: DataFrame, orders: DataFrame,
+                       deliveries: DataFrame | None = None) -> DataFrame:
     """``load, item_key, reason, source_text`` of every item that no load takes, with its first reason.
 
     The dimensions tell what was loaded, so an entry is gone from the next
-    quarantine once its item has been repaired and loaded.
+    quarantine once its item has been repaired and loaded. ``deliveries`` are
+    the staged ones, typed, when they are stored already.
     """
     users = latest_documents(sources["user_docs"]).select("object_id", "doc", decode("doc", USER_DOC).alias("d"))
     unnamed = F.when(_missing("d.login"), "null_login").when(_missing("d.name"), "null_name")
@@ -74,7 +76,9 @@ def build_load_rejects(sources: Mapping[str, DataFrame], couriers: DataFrame, pr
     order_text = F.to_json(F.struct("order_key", "restaurant_key", "user_key", "order_ts", "final_status"))
 
     known_couriers = couriers.select("courier_key", F.lit(True).alias("known")).distinct()
-    deliveries = (staged_deliveries(sources["delivery_records"]).join(known_couriers, "courier_key", "left")
+    if deliveries is None:
+        deliveries = staged_deliveries(sources["delivery_records"])
+    deliveries = (deliveries.join(known_couriers, "courier_key", "left")
                   .withColumn("d", decode("body", DELIVERY)))
     no_fact = (F.when(_missing("delivery_ts_full"), "bad_delivery_ts")
                .when(F.col("d.rate").isNotNull() & _missing("rate"), "bad_rate")

@@ -78,7 +78,8 @@ def build_star(store: TableStore, spark: SparkSession, data_dir: str) -> None:
         "rate_exact", "order_sum", "tip_sum"))
     outbox = store.read_log("stg_outbox", OUTBOX)
     logs = {source: source_log(store, source) for source in REJECT_SOURCES if source != "outbox"}
-    store.write("load_rejects", build_load_rejects(logs | {"outbox": outbox}, couriers, products, resolved, orders))
+    store.write("load_rejects", build_load_rejects(logs | {"outbox": outbox}, couriers, products, resolved, orders,
+                                                   deliveries))
     sales, pending = build_fact_product_sales(outbox, orders, products, hold_unresolved=True)
     o_ids = orders.select("order_key", F.col("id").alias("order_id"))
     p_ids = products.select("product_key", F.col("id").alias("product_id"))

@@ -20,6 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from larder.operators.quality import observed, require_none
 
+#: Takes a third less room than Spark's usual compression for the JSON texts that staging and logs keep.
+COMPRESSION = "zstd"
+
 #: Splits a table into parts that are overwritten on their own; not one of its columns to readers.
 PART = "part_no"
 
@@ -118,21 +121,25 @@ class TableStore:
         version = f"v-{uuid.uuid4().hex}"
         if rules:
             df, counts = observed(df, rules)
-        writer = df.write.mode("errorifexists")
+        path = f"{self.root}/{table}/{version}"
+        writer = df.write.mode("errorifexists").option("compression", COMPRESSION)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{table}/{version}")
+        writer.parquet(path)
+        if partition_by and not any("=" in name for name in self._list(path)):
+            # Spark writes no file, and so no schema, for a partitioned table without rows.
+            df.limit(0).write.mode("append").parquet(path)
         if rules:
             require_none(counts)
         commits = f"{self.root}/{table}/_commits"
         self._write_text(f"{commits}/{self._next_seq(commits)}", version)
-        return self.spark.read.parquet(f"{self.root}/{table}/{version}")
+        return self.spark.read.parquet(path)
 
     # -- append-only logs ---------------------------------------------------------
     def append(self, table: str, df: DataFrame) -> None:
         """Add ``df`` as one more part of an append-only log table."""
         part = f"p-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/{table}/{part}")
+        df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(f"{self.root}/{table}/{part}")
         commits = f"{self.root}/{table}/_commits"
         self._write_text(f"{commits}/{self._next_seq(commits)}", part)
 

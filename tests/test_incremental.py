@@ -141,3 +141,15 @@ def test_document_cursor_reaches_the_scan(spark, sf0001):
     versions = staging.versions_after(read_table(spark, sf0001, "order_docs"), dt.datetime(2025, 1, 1), "")
     plan = versions._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(update_ts" in plan
+
+
+def test_a_new_staging_table_is_written_once(spark, tmp_path):
+    data = golden.write(spark, str(tmp_path / "data"))
+    store = TableStore(spark, str(tmp_path / "wh"))
+    land_documents(store, read_table(spark, data, "order_docs"), "order_docs")
+    land_api(store, read_table(spark, data, "delivery_records"), "delivery_records")
+    for table, rows in (("stg_orders", 5), ("stg_deliveries", 4)):
+        assert len(list((tmp_path / "wh" / table).glob("v-*"))) == 1
+        staged = store.read(table)
+        assert sorted(r.id for r in staged.collect()) == list(range(1, rows + 1))
+        assert staged.where("object_value is null").isEmpty()
