@@ -139,7 +139,9 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
 
 def outbox_and_settlement_inputs(spark: SparkSession, data_dir: str):
     outbox, orders, products, users, rests, times = sales_inputs(spark, data_dir, hold_unresolved=True)
-    return outbox, build_sales_with_orders(outbox, orders, products), orders, times, rests
+    # Every run reads the sales several times, so they are resolved once.
+    sales = stored(build_sales_with_orders(outbox, orders, products), "sales")
+    return outbox, sales, orders, times, rests
 
 
 def incremental_settlement(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:

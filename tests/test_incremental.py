@@ -153,3 +153,10 @@ def test_a_new_staging_table_is_written_once(spark, tmp_path):
         staged = store.read(table)
         assert sorted(r.id for r in staged.collect()) == list(range(1, rows + 1))
         assert staged.where("object_value is null").isEmpty()
+
+
+def test_settlement_runs_read_sales_that_are_resolved_once(spark, tmp_path):
+    data = golden.write(spark, str(tmp_path / "data"))
+    _, sales, *_ = refresh.outbox_and_settlement_inputs(spark, data)
+    assert sales.count() == 5
+    assert "Exchange" not in sales._jdf.queryExecution().executedPlan().toString()
