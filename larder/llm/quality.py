@@ -1,20 +1,20 @@
 """Quality rules: counts of words and repetition, and perplexity under a language model of the corpus itself.
 
 The model is a modified Kneser-Ney model of characters, one per language.
-Spark counts its 4-grams over every document. Characters fall into 64 classes, so a
-language never has more than 64**4 entries and the model's size has a bound
-that no corpus exceeds. Documents whose perplexity lies outside their
-language's band are rejected: noise lies above it, boilerplate below.
+Spark counts the 4-grams of every document, works out their probabilities and
+keeps them as a table that grows with the corpus. Tasks hold the frequent
+4-grams; the others are joined to the documents they occur in. Documents whose
+perplexity lies outside their language's band are rejected: noise lies above
+it, boilerplate below.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.llm.text import documents, text_values, window_hashes, word_hashes
@@ -35,34 +35,20 @@ UPPER_WIDTH = 5.0
 STEADY_CHARS = 2_000
 
 ORDER = 4
-CLASSES = 64
 
+#: Most 4-grams that every task holds in memory, 16 bytes each. The rarer ones are looked up by a join.
+HELD_GRAMS = 1 << 20
 
-def class_table() -> np.ndarray:
-    """Class of every character: letters a-z apart, digits together, white space together, the rest spread out."""
-    codes = np.arange(0x110000)
-    classes = (37 + codes % 27).astype(np.uint8)
-    classes[:128] = 29 + codes[:128] % 8
-    classes[[9, 10, 11, 12, 13, 32]] = 28
-    classes[48:58] = 27
-    classes[97:123] = np.arange(1, 27)
-    return classes
-
-
-CLASS_OF = class_table()
+#: Bits of a character. Those beyond U+FFFF count as the two halves that UTF-16 writes them in.
+BITS = 16
 
 
 def gram_codes(texts: list[str]) -> np.ndarray:
-    """All 4-grams of the texts as numbers, oldest character first; class 0 stands before a text."""
-    joined = ("\0" * (ORDER - 1)).join(["", *texts]).lower()
-    codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-    classes = CLASS_OF[codes].astype(np.uint32)
-    classes[codes == 0] = 0
-    count = max(0, len(classes) - ORDER + 1)
-    grams = np.zeros(count, np.uint32)
-    for place in range(ORDER):
-        grams = grams * np.uint32(CLASSES) + classes[place:place + count]
-    return grams[classes[ORDER - 1:] > 0]
+    """All 4-grams of the lower-cased texts, their characters side by side in 64 bits; zeros stand before a text."""
+    units = ("\0" * (ORDER - 1)).join(["", *texts]).lower().encode("utf-16-be")
+    count = max(0, len(units) // 2 - ORDER + 1)
+    grams = np.ndarray(count, ">i8", units, strides=(2,)).astype(np.int64)
+    return grams[grams & (2 ** BITS - 1) > 0]
 
 
 def slices(texts: list[str], chars: int = 1 << 20) -> Iterator[list[str]]:
@@ -81,7 +67,6 @@ def slices(texts: list[str], chars: int = 1 << 20) -> Iterator[list[str]]:
 def count_grams(docs: DataFrame) -> DataFrame:
     """``lang, gram, n``: how often each 4-gram occurs in the documents of each language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
             by_language: dict[str, list[str]] = {}
             for lang, text in zip(batch.column(0).to_pylist(), text_values(batch.column(1))):
@@ -89,72 +74,78 @@ def count_grams(docs: DataFrame) -> DataFrame:
             for lang, texts in by_language.items():
                 for part in slices(texts):
                     grams, n = np.unique(gram_codes(part), return_counts=True)
-                    if lang in counted:
-                        both = np.concatenate([counted[lang][0], grams])
-                        grams, where = np.unique(both, return_inverse=True)
-                        n = np.bincount(where, np.concatenate([counted[lang][1], n])).astype(np.int64)
-                    counted[lang] = grams, n
-        for lang, (grams, n) in counted.items():
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams, pa.int64()),
-                                              pa.array(n, pa.int64())], ["lang", "gram", "n"])
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams),
+                                                      pa.array(n, pa.int64())], ["lang", "gram", "n"])
 
     partial = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), "text").mapInArrow(
         run, "lang string, gram bigint, n bigint")
     return partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def discounted(counts: np.ndarray, context: np.ndarray, contexts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Modified Kneser-Ney estimates: each gram's own share, and the share its context leaves to shorter ones."""
-    n1, n2, n3, n4 = (max(1, int((counts == k).sum())) for k in (1, 2, 3, 4))
+def discount() -> Column:
+    """What modified Kneser-Ney takes off the count ``n``, given how many grams occur one to four times."""
+    n1, n2, n3, n4 = (F.greatest(f"n{k}", F.lit(1)) for k in (1, 2, 3, 4))
     y = n1 / (n1 + 2 * n2)
-    discounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.95, 1.9, 2.85])
-    discount = discounts[np.minimum(counts, 3)]
-    total = np.bincount(context, counts, contexts)
-    left = np.bincount(context, discount, contexts)
-    safe = np.maximum(total, 1)
-    return (counts - discount) / safe[context], np.where(total > 0, left / safe, 1.0)
-
-
-class LanguageModel(NamedTuple):
-    """Sorted 4-gram hashes with their log-probabilities, and what a 4-gram never seen falls back to."""
-
-    grams: np.ndarray
-    log_probability: np.ndarray
-    log_backoff: np.ndarray
-    log_shorter: np.ndarray
-
-    @classmethod
-    def fit(cls, grams: np.ndarray, counts: np.ndarray) -> LanguageModel:
-        """``grams`` are sorted and distinct. Shorter grams count the different characters seen before them."""
-        shorter = np.full(CLASSES, 1 / CLASSES)
-        for length in range(1, ORDER):
-            longer = np.unique(grams % CLASSES ** (length + 1))
-            found, seen = np.unique(longer % CLASSES ** length, return_counts=True)
-            own, rest = discounted(seen, found // CLASSES, CLASSES ** (length - 1))
-            shorter = np.repeat(rest, CLASSES) * np.tile(shorter, len(rest) * CLASSES // len(shorter))
-            shorter[found] += own
-        own, rest = discounted(counts, grams // CLASSES, CLASSES ** (ORDER - 1))
-        probability = own + rest[grams // CLASSES] * shorter[grams % CLASSES ** (ORDER - 1)]
-        return cls(grams, np.log(probability), np.log(np.maximum(rest, 1e-9)), np.log(shorter))
-
-    def log_perplexity(self, text: str) -> float | None:
-        """Mean surprise per character; None for a text without characters."""
-        grams = gram_codes([text])
-        if not len(grams):
-            return None
-        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
-        unseen = self.log_backoff[grams // CLASSES] + self.log_shorter[grams % CLASSES ** (ORDER - 1)]
-        return float(-np.where(self.grams[at] == grams, self.log_probability[at], unseen).mean())
-
-
-def fit_models(docs: DataFrame) -> dict[str, LanguageModel]:
-    """One model per value of ``lang``, from the counts of all documents."""
-    counts = count_grams(docs).orderBy("lang", "gram").toArrow()
-    langs = counts.column("lang").combine_chunks().dictionary_encode()
-    names, codes = langs.dictionary.to_pylist(), langs.indices.to_numpy()
-    grams, n = (counts.column(c).to_numpy() for c in ("gram", "n"))
-    return {name: LanguageModel.fit(grams[codes == i].astype(np.uint32), n[codes == i])
-            for i, name in enumerate(names)}
+
+    def within(value: Column, most: float) -> Column:
+        return F.least(F.greatest(value, F.lit(0.1)), F.lit(most))
+
+    return (F.when(F.col("n") == 1, within(1 - 2 * y * n2 / n1, 0.95))
+            .when(F.col("n") == 2, within(2 - 3 * y * n3 / n2, 1.9))
+            .otherwise(within(3 - 4 * y * n4 / n3, 2.85)))
+
+
+def with_probability(grams: DataFrame, length: int = ORDER) -> DataFrame:
+    """``grams`` (``lang, gram, n``) with ``probability`` of the last character after the others.
+
+    ``left`` is the share that the characters before it leave to shorter
+    grams, which count the different characters seen before them.
+    """
+    # One row per language.
+    rare = grams.groupBy("lang").agg(*(F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)))
+    # As many rows as different characters follow the same beginning.
+    same_start = Window.partitionBy("lang", F.shiftrightunsigned("gram", BITS))
+    shares = (grams.join(F.broadcast(rare), "lang").withColumn("discount", discount())
+              .withColumn("total", F.sum("n").over(same_start))
+              .withColumn("left", F.sum("discount").over(same_start) / F.col("total")))
+    if length == 1:
+        shares = shares.withColumn("shorter", 1 / F.count("*").over(same_start))
+    else:
+        ending = F.col("gram").bitwiseAND(F.lit(2 ** (BITS * (length - 1)) - 1))
+        endings = grams.groupBy("lang", ending.alias("gram")).agg(F.count("*").alias("n"))
+        shorter = with_probability(endings, length - 1).select(
+            "lang", F.col("gram").alias("ending"), F.col("probability").alias("shorter"))
+        shares = shares.withColumn("ending", ending).join(shorter, ["lang", "ending"])
+    own = (F.col("n") - F.col("discount")) / F.col("total")
+    return shares.select(*grams.columns, "left", (own + F.col("left") * F.col("shorter")).alias("probability"))
+
+
+def fit_model(docs: DataFrame) -> DataFrame:
+    """``lang, gram, n, log_probability`` of every 4-gram in the documents."""
+    counts = stored(count_grams(docs), "grams")
+    return stored(with_probability(counts).select("lang", "gram", "n", F.log("probability").alias("log_probability")),
+                  "language-model")
+
+
+def frequent_grams(model: DataFrame, most: int) -> tuple[int, dict[str, tuple[np.ndarray, np.ndarray]]]:
+    """The count from which on 4-grams are held, and per language their sorted codes and log-probabilities.
+
+    The count is the least power of two that leaves at most ``most`` of them.
+    """
+    digits = model.groupBy(F.length(F.bin("n")).alias("digits")).count().orderBy(F.desc("digits")).collect()
+    least, held = 1 << (digits[0].digits if digits else 0), 0
+    for row in digits:
+        held += row["count"]
+        if held > most:
+            break
+        least = 1 << (row.digits - 1)
+    table = model.filter(F.col("n") >= least).select("lang", "gram", "log_probability").toArrow()
+    langs = table.column("lang").combine_chunks().dictionary_encode()
+    codes, grams, logs = langs.indices.to_numpy(), table.column("gram").to_numpy(), table.column(2).to_numpy()
+    order = np.lexsort((grams, codes))
+    ends = np.searchsorted(codes[order], np.arange(len(langs.dictionary) + 1))
+    return least, {lang: (grams[order[a:b]], logs[order[a:b]])
+                   for lang, a, b in zip(langs.dictionary.to_pylist(), ends, ends[1:])}
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW_WORDS) -> int:
@@ -183,16 +174,48 @@ def count_features(text: bytes) -> tuple[int, int, int, int, int]:
 FEATURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def features(text: Column, lang: Column, models: dict[str, LanguageModel]) -> Column:
-    """Struct of the counted features and ``log_perplexity``."""
+def features(text: Column, lang: Column, held: dict[str, tuple[np.ndarray, np.ndarray]]) -> Column:
+    """Struct of the counted features, ``n_grams``, the summed ``log_probability`` of held 4-grams and the ``rest``."""
+    nothing = np.zeros(1, np.int64), np.zeros(1)  # no 4-gram has the code 0
+
     def run(texts: pa.Array, langs: pa.Array) -> pa.Array:
         values = text_values(texts)
         counts = np.array([count_features(t.encode()) for t in values], np.int64).reshape(-1, len(FEATURES))
-        surprise = [models[lang or ""].log_perplexity(t) for t, lang in zip(values, langs.to_pylist())]
-        return pa.StructArray.from_arrays([*map(pa.array, counts.T), pa.array(surprise, pa.float64())],
-                                          [*FEATURES, "log_perplexity"])
-
-    return F.arrow_udf(run, ", ".join(f"{f} bigint" for f in FEATURES) + ", log_perplexity double")(text, lang)
+        n_grams, known, rest = [], [], []
+        for value, lang in zip(values, langs.to_pylist()):
+            # Sorted, because neighbours are then found near each other.
+            grams = np.sort(gram_codes([value]))
+            codes, logs = held.get(lang, nothing)
+            at = np.minimum(np.searchsorted(codes, grams), len(codes) - 1)
+            found = codes[at] == grams
+            n_grams.append(len(grams))
+            known.append(float(logs[at[found]].sum()))
+            rest.append(grams[~found])
+        return pa.StructArray.from_arrays(
+            [*map(pa.array, counts.T), pa.array(n_grams, pa.int64()), pa.array(known, pa.float64()),
+             pa.array(rest, pa.list_(pa.int64()))], [*FEATURES, "n_grams", "log_probability", "rest"])
+
+    return F.arrow_udf(run, ", ".join(f"{f} bigint" for f in FEATURES)
+                       + ", n_grams bigint, log_probability double, rest array<bigint>")(text, lang)
+
+
+def measure(docs: DataFrame, held_grams: int = HELD_GRAMS) -> DataFrame:
+    """``doc_id, lang``, the counted features and ``log_perplexity``: the mean surprise per character, null without any.
+
+    ``held_grams`` changes how 4-grams are looked up, not the result.
+    """
+    model = fit_model(docs)
+    least, held = frequent_grams(model, held_grams)
+    looked_up = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "lang",
+                                   features(F.col("text"), F.col("lang"), held).alias("f"))
+                       .select("row", "doc_id", "lang", "f.*"), "quality")
+    rare = model.filter(F.col("n") < least).select("lang", "gram", F.col("log_probability").alias("rare"))
+    joined = (looked_up.select("row", "lang", F.explode("rest").alias("gram")).join(rare, ["lang", "gram"])
+              .groupBy("row").agg(F.sum("rare").alias("rare")))
+    total = F.col("log_probability") + F.coalesce("rare", F.lit(0.0))
+    return stored(looked_up.join(joined, "row", "left").select(
+        "doc_id", "lang", *FEATURES, F.when(F.col("n_grams") > 0, -total / F.col("n_grams")).alias("log_perplexity")),
+        "perplexity")
 
 
 def with_deviation(measured: DataFrame) -> DataFrame:
@@ -200,7 +223,7 @@ def with_deviation(measured: DataFrame) -> DataFrame:
 
     Lengths are allowed for, and each side of the median has its own scale.
     """
-    # One row per language, each of which has a far larger model in every task already.
+    # One row per language.
     medians = measured.groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("median"))
     shifted = measured.join(F.broadcast(medians), "lang").withColumn(
         "shift", (F.col("log_perplexity") - F.col("median")) * F.sqrt(F.least("word_chars", F.lit(STEADY_CHARS))))
@@ -221,8 +244,7 @@ def judge(docs: DataFrame) -> DataFrame:
     repeated rows are judged alike.
     """
     docs = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
-    measured = stored(docs.select("doc_id", "lang", features(F.col("text"), F.col("lang"), fit_models(docs)).alias("f"))
-                      .select("doc_id", "lang", "f.*"), "quality")
+    measured = measure(docs)
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     usual = F.col("deviation").between(-LOWER_WIDTH, UPPER_WIDTH)

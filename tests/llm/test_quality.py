@@ -2,10 +2,9 @@ import re
 from collections import Counter
 from random import Random
 
-import numpy as np
 from pyspark.sql import functions as F
 
-from larder.llm.quality import CLASSES, LanguageModel, count_grams, gram_codes, judge
+from larder.llm.quality import count_grams, gram_codes, judge, measure, with_probability
 
 
 def brute(text):
@@ -21,6 +20,10 @@ def brute(text):
             len(covered))
 
 
+def characters(gram, length=4):
+    return (gram % 2 ** 64).to_bytes(8, "big").decode("utf-16-be")[-length:]
+
+
 def test_counts_match_brute_force(corpus, odd_documents):
     docs = corpus.select("doc_id", "text", "lang").unionByName(odd_documents.select("doc_id", "text", "lang"))
     rows = judge(docs).collect()
@@ -37,17 +40,44 @@ def test_grams_are_counted_over_all_documents(corpus):
     assert counted == expected
 
 
-def test_probabilities_of_each_context_sum_to_one():
-    grams, counts = np.unique(gram_codes(["the cat sat on the mat, the hat and the rat"] * 3 + ["a thin man"]),
-                              return_counts=True)
-    model = LanguageModel.fit(grams, counts)
-    for context in np.unique(grams // CLASSES):
-        every = context * CLASSES + np.arange(CLASSES)
-        unseen = model.log_backoff[context] + model.log_shorter[every % CLASSES ** 3]
-        probabilities = np.exp(unseen)
-        seen = np.isin(every, grams)
-        probabilities[seen] = np.exp(model.log_probability[np.isin(grams, every)])
-        assert abs(probabilities.sum() - 1) < 1e-6
+def test_probabilities_of_each_context_sum_to_one(spark):
+    docs = spark.createDataFrame([("en", "the cat sat on the mat, the hat and the rat")] * 3 + [("en", "a thin man")],
+                                 "lang string, text string")
+    grams, seen, left = count_grams(docs), {}, {}
+    for length in (4, 3, 2, 1):
+        for r in with_probability(grams, length).collect():
+            chars = characters(r.gram, length)
+            seen[chars], left[chars[:-1]] = r.probability, r.left
+        ending = F.col("gram").bitwiseAND(F.lit(2 ** (16 * (length - 1)) - 1))
+        grams = grams.groupBy("lang", ending.alias("gram")).agg(F.count("*").alias("n"))
+    alphabet = [chars for chars in seen if len(chars) == 1]
+
+    def probability(chars):
+        if chars in seen:
+            return seen[chars]
+        return left.get(chars[:-1], 1) * (probability(chars[1:]) if len(chars) > 1 else 1 / len(alphabet))
+
+    for context in left:
+        assert abs(sum(probability(context + char) for char in alphabet) - 1) < 1e-6
+
+
+def test_every_character_counts_as_itself(spark):
+    # Made up: letters of four scripts, 27 and 64 code points apart.
+    chars = [chr(start + step) for start in (0xE0, 0x3B1, 0x430, 0x9E00) for step in (0, 27, 64)]
+    docs = spark.createDataFrame([("xx", char * 5) for char in chars], "lang string, text string")
+    counted = {characters(r.gram): r.n for r in count_grams(docs).collect()}
+    assert counted == {"\0" * (4 - k) + c.lower() * k: n for c in chars for k, n in ((1, 1), (2, 1), (3, 1), (4, 2))}
+
+
+def test_grams_that_no_task_holds_are_joined(corpus, odd_documents):
+    docs = corpus.select("doc_id", "text", "lang").unionByName(odd_documents.select("doc_id", "text", "lang"))
+    docs = docs.fillna("", "lang")
+
+    def perplexities(held_grams):
+        rows = measure(docs, held_grams).collect()
+        return sorted((str(r.doc_id), r.n_words, round(r.log_perplexity or 0, 9)) for r in rows)
+
+    assert perplexities(0) == perplexities(2_000) == perplexities(1 << 20)
 
 
 def test_noise_falls_outside_the_band(spark, corpus):
